@@ -3,49 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tierflow.functions.codec import all_payload_null, decode_value, parse_record, unparsed_reason
-from tierflow.functions.time import utc_wall_clock
-from tierflow.operators import feed
-from tierflow.schema import PAYLOAD, TS
+from tierflow.operators import feed, messages
 from tierflow.sources.tables import TableFolder
 
 
-def decode(envelopes: DataFrame) -> DataFrame:
-    """Keep the message text and time (P1)."""
-    return envelopes.select(decode_value("value").alias("value_text"), "timestamp")
-
-
-def parse(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Envelopes -> the five payload fields beside ``keep`` columns and the UTC message time (F1, F2, P2)."""
-    return envelopes.select(
-        *keep,
-        parse_record(decode_value("value")).alias("record"),
-        utc_wall_clock("timestamp").alias(TS),
-    ).select(*keep, *[F.col(f"record.{c}").alias(c) for c in PAYLOAD], TS)
-
-
 def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Each envelope's message text and time."""
-    return decode(TableFolder(spark, folder).feed)
+    return messages.decode(TableFolder(spark, folder).feed)
 
 
 def parse_decision_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every envelope parsed into the five decision fields beside its partition, offset and time."""
-    return parse(TableFolder(spark, folder).feed, keep=("partition", "offset"))
-
-
-def unparsed_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Envelopes whose parse gives five NULLs, with the reason."""
-    parsed = envelopes.select(
-        "topic", "partition", "offset", "timestamp", "value",
-        parse_record(decode_value("value")).alias("record"),
-    ).select("*", *[F.col(f"record.{c}").alias(c) for c in PAYLOAD])
-    return parsed.where(all_payload_null()).select(
-        "topic", "partition", "offset", "timestamp", "value",
-        unparsed_reason("value", decode_value("value")).alias("reason"),
-    )
+    return messages.parse(TableFolder(spark, folder).feed, keep=("partition", "offset"))
 
 
 REDELIVERED_ENVELOPES_SQL = """

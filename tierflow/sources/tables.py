@@ -9,7 +9,10 @@ and pushes filters into each scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 FEED = "decision_feed"
 STAGING = "decision_staging"
@@ -26,6 +29,28 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """A glob naming exactly one table, for ``readStream`` (which only accepts folders and globs)."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
+def append_by_name(df: DataFrame, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    """Append rows to a Parquet table, binding columns by name (S4).
+
+    The rows are arranged in the table's column order first, so columns that
+    arrive in another order are never swapped, even between columns of the
+    same type. A missing or extra column is an error.
+    """
+    names = [f.name for f in schema.fields]
+    missing = set(names) - set(df.columns)
+    extra = set(df.columns) - set(names)
+    if missing or extra:
+        raise ValueError(f"columns do not match the table: missing {sorted(missing)}, extra {sorted(extra)}")
+    df.select(*[df[n].cast(f.dataType).alias(n) for n, f in zip(names, schema.fields)]).write.mode("append").partitionBy(
+        *partition_by
+    ).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one table (S3). Every row and column, until the plan prunes them."""
     return spark.read.parquet(table_path(folder, name))
