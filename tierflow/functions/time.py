@@ -30,10 +30,22 @@ def utc_instant(wall_clock: Column | str) -> Column:
 
 
 def ts_literal(value: datetime.datetime) -> Column:
-    """A ``timestamp_ntz`` literal (Python datetimes without tzinfo map to NTZ)."""
+    """A ``timestamp_ntz`` literal for a naive UTC wall-clock time.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
     if value.tzinfo is not None:
         raise ValueError("layer stamps are naive UTC wall-clock times")
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def instant_literal(value: datetime.datetime) -> Column:
+    """A ``timestamp`` literal for an aware datetime, independent of any time zone setting."""
+    if value.tzinfo is None:
+        raise ValueError("an instant needs a time zone")
+    micros = round(value.timestamp() * 1_000_000)
+    return F.timestamp_micros(F.lit(micros))
 
 
 def floor_literal(floor: datetime.datetime = FLOOR) -> Column:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tierflow.jobs import DEFAULT_LOAD_TS
 from tierflow.operators import decisions, quality
+from tierflow.operators.increments import increment, mark_of, restamp
+from tierflow.schema import TS
 from tierflow.sources.tables import TableFolder
 
 _FLAG = "CASE WHEN decision IN ('A', 'a') THEN 'true' WHEN decision IS NULL THEN NULL ELSE 'false' END"
@@ -132,3 +137,25 @@ WHERE len(problems) > 0
 def validate_staging_records(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows breaking the record definition the loaders rely on, with every rule broken."""
     return quality.invalid_records(TableFolder(spark, folder).staging)
+
+
+PRESENTATION_INCREMENT_SQL = """
+WITH m AS (SELECT coalesce(max(create_ts), TIMESTAMP '2001-01-01 00:00:00') AS mark FROM decision_presentation)
+SELECT uid, decision,
+       CASE WHEN decision IN ('A', 'a') THEN 'true' WHEN decision IS NULL THEN NULL ELSE 'false' END AS is_good_decision,
+       TIMESTAMP '2024-01-24 00:00:00' AS create_ts
+FROM decision_raw, m WHERE create_ts > m.mark AND create_ts <= TIMESTAMP '2024-01-24 00:00:00'
+"""
+
+
+def presentation_increment(spark: SparkSession, folder: str, load_ts: datetime.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Which decisions arrived since the last presentation load, and which of them are good? Writes nothing.
+
+    The raw rows the next presentation load would take (newer than
+    presentation's mark, up to ``load_ts``), flagged and restamped. The plan
+    reads only uid, decision and create_ts from raw and pushes the mark into
+    the scan.
+    """
+    t = TableFolder(spark, folder)
+    rows = increment(t.raw.select("uid", "decision", TS), mark_of(t.presentation), load_ts)
+    return decisions.present(restamp(rows, load_ts, cols=("uid", "decision")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierflow.functions.time import ts_literal
 from tierflow.jobs import DEFAULT_LOAD_TS
 from tierflow.jobs.layers import STAGING_INCREMENT_SQL, _F, _L
 from tierflow.plans import cycle as cycles
@@ -43,7 +44,7 @@ ALL_LAYERS = ("staging", "raw", "duplicate_log", "presentation", "production")
 def _written(store: LayerStore, layer: str, metrics: LoadMetrics, schema: T.StructType) -> DataFrame:
     if metrics.written == 0:
         return store.spark.createDataFrame([], schema)
-    return store.read(layer).where(F.col(TS) == F.lit(metrics.load_ts))
+    return store.read(layer).where(F.col(TS) == ts_literal(metrics.load_ts))
 
 
 LOAD_STAGING_TO_RAW_SQL = STAGING_INCREMENT_SQL

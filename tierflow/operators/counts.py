@@ -15,12 +15,12 @@ from tierflow.schema import COUNT_REPORT_COLUMNS, PRESENTATION_COLUMNS, TS
 
 
 def row_count(df: DataFrame) -> Column:
-    """Row count of a table as a scalar subquery (A4)."""
+    """Row count of a table as a scalar subquery."""
     return df.agg(F.count(F.lit(1))).scalar()
 
 
 def side_by_side(spark: SparkSession, values: Mapping[str, Column]) -> DataFrame:
-    """Independent one-value results in one row (J2)."""
+    """Independent one-value results in one row."""
     return spark.range(1).select(*[v.alias(k) for k, v in values.items()])
 
 
@@ -32,13 +32,13 @@ def layer_counts(
     staging: DataFrame,
     duplicate_log: DataFrame,
 ) -> DataFrame:
-    """One row with the row count of every table (A6)."""
+    """One row with the row count of every table."""
     tables = (production, presentation, raw, staging, duplicate_log)
     return side_by_side(spark, {name: row_count(t) for name, t in zip(COUNT_REPORT_COLUMNS, tables)})
 
 
 def reconcile(spark: SparkSession, source: DataFrame, target: DataFrame) -> DataFrame:
-    """Source and target row counts and whether they agree (A5). Contents are not compared."""
+    """Source and target row counts and whether they agree. Contents are not compared."""
     counts = side_by_side(spark, {"source_count": row_count(source), "target_count": row_count(target)})
     return counts.withColumn("matches", F.col("source_count") == F.col("target_count"))
 

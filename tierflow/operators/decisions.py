@@ -10,7 +10,7 @@ from tierflow.schema import TS
 
 
 def present(df: DataFrame, ts: str = TS) -> DataFrame:
-    """Flag every row's decision and narrow to the presentation columns (U1 + P7).
+    """Flag every row's decision and narrow to the presentation columns.
 
     Rows are flagged, never filtered; address, city and zipcode are dropped,
     so a scan feeding this reads only uid, decision and the stamp.

@@ -23,7 +23,7 @@ from tierflow.schema import PAYLOAD, TS
 
 
 def duplicate_groups(df: DataFrame, keys: Sequence[str] = PAYLOAD + (TS,)) -> DataFrame:
-    """Groups of two or more equal rows, with their size in ``count`` (A2 + P5).
+    """Groups of two or more equal rows, with their size in ``count``.
 
     Over a restamped increment the stamp is constant, so grouping on all six
     columns groups on the payload.
@@ -32,7 +32,7 @@ def duplicate_groups(df: DataFrame, keys: Sequence[str] = PAYLOAD + (TS,)) -> Da
 
 
 def duplicate_total(groups: DataFrame) -> DataFrame:
-    """One row: number of groups and of surplus rows (A3). Zeros when there are none."""
+    """One row: number of groups and of surplus rows. Zeros when there are none."""
     return groups.agg(
         F.count(F.lit(1)).alias("duplicate_groups"),
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("surplus_rows"),
@@ -40,12 +40,12 @@ def duplicate_total(groups: DataFrame) -> DataFrame:
 
 
 def log_rows(groups: DataFrame, ts: str = TS) -> DataFrame:
-    """Duplicate-log rows: one (uid, stamp) per group, no distinct (P6)."""
+    """Duplicate-log rows: one (uid, stamp) per group, no distinct."""
     return groups.select("uid", ts)
 
 
 def worst_first(groups: DataFrame, n: int = 20, keys: Sequence[str] = PAYLOAD) -> DataFrame:
-    """The ``n`` largest groups, largest first, ties broken by the keys (O1 + O2).
+    """The ``n`` largest groups, largest first, ties broken by the keys.
 
     Strings order by Unicode code points with NULL first. The limit runs as a
     distributed top-k; only ``n`` rows reach the final ranking.

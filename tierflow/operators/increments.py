@@ -21,12 +21,12 @@ from tierflow.schema import FLOOR, PAYLOAD, TS
 
 
 def mark_frame(target: DataFrame, ts: str = TS, floor: datetime.datetime = FLOOR) -> DataFrame:
-    """One row, one column ``mark``: ``coalesce(max(ts), floor)`` (A1)."""
+    """One row, one column ``mark``: ``coalesce(max(ts), floor)``."""
     return target.agg(F.coalesce(F.max(ts), floor_literal(floor)).alias("mark"))
 
 
 def mark_of(target: DataFrame, ts: str = TS, floor: datetime.datetime = FLOOR) -> Column:
-    """The mark as a scalar subquery, for use inside a lazy plan (J1)."""
+    """The mark as a scalar subquery, for use inside a lazy plan."""
     return mark_frame(target, ts, floor).scalar()
 
 
@@ -42,12 +42,12 @@ def as_ts_col(v: Column | datetime.datetime) -> Column:
 def increment(
     source: DataFrame, mark: Column | datetime.datetime, upto: Column | datetime.datetime, ts: str = TS
 ) -> DataFrame:
-    """Source rows with ``mark < ts <= upto`` (P3). Pushed into the Parquet scan."""
+    """Source rows with ``mark < ts <= upto``. Pushed into the Parquet scan."""
     return source.where((F.col(ts) > as_ts_col(mark)) & (F.col(ts) <= as_ts_col(upto)))
 
 
 def restamp(df: DataFrame, load_ts: Column | datetime.datetime, cols: Sequence[str] = PAYLOAD, ts: str = TS) -> DataFrame:
-    """Keep ``cols`` and replace the stamp with one load time for the whole load (P4)."""
+    """Keep ``cols`` and replace the stamp with one load time for the whole load."""
     return df.select(*[F.col(c) for c in cols], as_ts_col(load_ts).alias(ts))
 
 

@@ -13,12 +13,12 @@ from tierflow.schema import PAYLOAD, TS
 
 
 def decode(envelopes: DataFrame) -> DataFrame:
-    """Keep the message text and time (P1)."""
+    """Keep the message text and time."""
     return envelopes.select(decode_value("value").alias("value_text"), "timestamp")
 
 
 def parse(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Envelopes -> ``keep`` columns, the five payload fields and the UTC message time (F1, F2, P2).
+    """Envelopes -> ``keep`` columns, the five payload fields and the UTC message time.
 
     One row per envelope: repeated envelopes give repeated rows, and a
     message that cannot be parsed gives five NULLs.
@@ -48,5 +48,5 @@ def unparsed(envelopes: DataFrame) -> DataFrame:
 
 
 def encode(records: DataFrame) -> DataFrame:
-    """Records -> envelopes ``(value, timestamp)``: JSON bytes and the stamp as a UTC instant (F3)."""
+    """Records -> envelopes ``(value, timestamp)``: JSON bytes and the stamp as a UTC instant."""
     return records.select(encode_record().alias("value"), utc_instant(TS).alias("timestamp"))

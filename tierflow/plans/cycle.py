@@ -1,4 +1,4 @@
-"""Load cycles: every layer brought up to date for one load time (C5), and replays of the schedule."""
+"""Load cycles: every layer brought up to date for one load time, and replays of the schedule."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierflow.functions.time import ts_literal
 from tierflow.operators.counts import layer_counts
 from tierflow.plans.loads import LoadMetrics, load_presentation, load_raw
 from tierflow.plans.publish import Reconciliation, publish_production
@@ -49,7 +50,7 @@ def run_cycle(store: LayerStore, load_ts: datetime.datetime, floor: datetime.dat
 
 
 def count_report(store: LayerStore) -> DataFrame:
-    """One row of counts over the five tables of the store (A6)."""
+    """One row of counts over the five tables of the store."""
     return layer_counts(
         store.spark,
         store.production(),
@@ -74,7 +75,7 @@ CYCLE_REPORT_SCHEMA = T.StructType(
 
 def scheduled_after(cycles: DataFrame, mark: datetime.datetime) -> list[tuple[int, datetime.datetime]]:
     """Scheduled (cycle_id, load_ts) after ``mark``, in load order. The schedule is a few rows a day."""
-    rows = cycles.where(F.col("load_ts") > F.lit(mark)).orderBy("load_ts", "cycle_id").select("cycle_id", "load_ts").collect()
+    rows = cycles.where(F.col("load_ts") > ts_literal(mark)).orderBy("load_ts", "cycle_id").select("cycle_id", "load_ts").collect()
     return [(r["cycle_id"], r["load_ts"]) for r in rows]
 
 

@@ -32,7 +32,7 @@ from tierflow.schema import FLOOR, TS
 
 @dataclasses.dataclass(frozen=True)
 class LoadMetrics:
-    """What one load step read and wrote (A7)."""
+    """What one load step read and wrote."""
 
     step: str
     load_ts: datetime.datetime
@@ -52,7 +52,7 @@ def staging_window(store: LayerStore, mark: datetime.datetime, load_ts: datetime
 
 
 def load_raw(store: LayerStore, load_ts: datetime.datetime, floor: datetime.datetime = FLOOR) -> LoadMetrics:
-    """Load new staging rows into raw, logging the increment's duplicate groups first (C2).
+    """Load new staging rows into raw, logging the increment's duplicate groups first.
 
     Duplicates are logged and still loaded. The log is written before raw,
     so a crash between the two leaves log partitions newer than raw's mark;
@@ -78,7 +78,7 @@ def load_raw(store: LayerStore, load_ts: datetime.datetime, floor: datetime.date
 
 
 def load_presentation(store: LayerStore, load_ts: datetime.datetime, floor: datetime.datetime = FLOOR) -> LoadMetrics:
-    """Load new raw rows into presentation, flagging each decision (C3).
+    """Load new raw rows into presentation, flagging each decision.
 
     Reads only uid, decision and create_ts from raw; rows are flagged and
     never filtered.

@@ -1,4 +1,4 @@
-"""Publishing production: a checked full copy of presentation, and backups (C4, M1-M5).
+"""Publishing production: a checked full copy of presentation, and backups.
 
 Production is never emptied in place. A publish writes presentation to a
 new copy, counts the source and the copy independently, and only when they
@@ -21,7 +21,7 @@ from tierflow.schema import PRESENTATION_COLUMNS, PRESENTATION_SCHEMA
 
 @dataclasses.dataclass(frozen=True)
 class Reconciliation:
-    """Outcome of a publish: both counts and whether production was switched (A5)."""
+    """Outcome of a publish: both counts and whether production was switched."""
 
     version: int
     source_count: int | None
@@ -83,7 +83,7 @@ def publish_production(store: LayerStore, copy_rows: DataFrame | None = None) ->
 
 
 def snapshot_production(store: LayerStore, label: str = "production") -> str:
-    """Copy production to a new backup table in the store and return the backup's name (M1).
+    """Copy production to a new backup table in the store and return the backup's name.
 
     The backup is an ordinary Parquet table: it outlives the session and is
     untouched by later publishes.
@@ -98,7 +98,7 @@ def read_backup(store: LayerStore, name: str) -> DataFrame:
 
 
 def restore_production(store: LayerStore, backup: str, drop_backup: bool = False) -> Reconciliation:
-    """Put production back to a backup, replacing whatever it holds (M5).
+    """Put production back to a backup, replacing whatever it holds.
 
     The backup is published like any copy, so the restore is checked and
     switched atomically. With ``drop_backup`` the backup is removed, and only

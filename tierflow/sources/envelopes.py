@@ -33,7 +33,7 @@ def kafka_source_options(
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest", **extra: str) -> DataFrame:
-    """Kafka stream of envelopes (S1). Needs the spark-sql-kafka connector on the classpath."""
+    """Kafka stream of envelopes. Needs the spark-sql-kafka connector on the classpath."""
     return spark.readStream.format("kafka").options(**kafka_source_options(servers, topic, starting_offsets, **extra)).load()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_query(spark: SparkSession, url: str, sql: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Have the database run ``sql`` and expose its result (S2).
+    """Have the database run ``sql`` and expose its result.
 
     Use ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions`` in
     ``options`` to read a large result in parallel; a single query reads
@@ -31,5 +31,5 @@ def increment_query(source_table: str, target_table: str, floor: str = "2001-01-
 
 
 def append_table(df: DataFrame, url: str, table: str, options: Mapping[str, str] | None = None) -> None:
-    """Append rows to a database table (S4). At-least-once: a retried write can repeat rows."""
+    """Append rows to a database table. At-least-once: a retried write can repeat rows."""
     df.write.format("jdbc").option("url", url).option("dbtable", table).options(**dict(options or {})).mode("append").save()

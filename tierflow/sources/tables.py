@@ -35,7 +35,7 @@ def stream_path(folder: str, name: str) -> str:
 
 
 def append_by_name(df: DataFrame, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-    """Append rows to a Parquet table, binding columns by name (S4).
+    """Append rows to a Parquet table, binding columns by name.
 
     The rows are arranged in the table's column order first, so columns that
     arrive in another order are never swapped, even between columns of the
@@ -52,7 +52,7 @@ def append_by_name(df: DataFrame, path: str, schema: StructType, partition_by: S
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one table (S3). Every row and column, until the plan prunes them."""
+    """Scan one table. Every row and column, until the plan prunes them."""
     return spark.read.parquet(table_path(folder, name))
 
 

@@ -1,4 +1,4 @@
-"""Publishing records to the topic (S6): one JSON message per record."""
+"""Publishing records to the topic: one JSON message per record."""
 
 from __future__ import annotations
 
