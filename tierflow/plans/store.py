@@ -94,12 +94,15 @@ class LayerStore:
 
     # ---- creation --------------------------------------------------------
     def create(self) -> "LayerStore":
-        """Create every table empty (an existing table is an error)."""
-        for layer, schema in _SCHEMAS.items():
-            self.spark.createDataFrame([], schema).write.mode("errorifexists").partitionBy(_PARTITION[layer]).parquet(
-                self.path(layer)
-            )
-        self.spark.createDataFrame([], PUBLISH_LOG_SCHEMA).write.mode("errorifexists").parquet(self.publish_log_path)
+        """Create every table empty: an empty folder, read with its declared schema.
+
+        The root must not exist yet, so a store is never created over data.
+        """
+        if files.exists(self.spark, self.root):
+            raise FileExistsError(f"{self.root} already exists")
+        for layer in _SCHEMAS:
+            files.make_dirs(self.spark, self.path(layer))
+        files.make_dirs(self.spark, self.publish_log_path)
         return self
 
     def seed(
