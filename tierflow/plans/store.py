@@ -69,6 +69,17 @@ PUBLISH_LOG_SCHEMA = T.StructType(
 )
 
 
+def clustered(df: DataFrame, key: str) -> DataFrame:
+    """Rows spread over many partition values, clustered by ``key`` before a partitioned write.
+
+    Without it every task writes a file into every partition it meets. The
+    rebalance hint groups rows by key so each partition gets few files, and
+    adaptive execution still splits a partition value that is much larger
+    than the rest, so a hot day or load is written by several tasks.
+    """
+    return df.hint("rebalance", key)
+
+
 def with_create_date(df: DataFrame) -> DataFrame:
     """Staging rows with their UTC message date, the staging partition key."""
     return df.select(*PAYLOAD, TS, F.to_date(TS).alias("create_date"))
@@ -80,6 +91,7 @@ class LayerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: tuple[int | None, int] | None = None
 
     # ---- locations -------------------------------------------------------
     def path(self, layer: str) -> str:
@@ -192,15 +204,22 @@ class LayerStore:
     def publish_log(self) -> DataFrame:
         return self.spark.read.schema(PUBLISH_LOG_SCHEMA).parquet(self.publish_log_path)
 
-    def versions(self) -> tuple[int | None, int]:
-        """(newest accepted copy, next free version number), from one tiny aggregate over the publish log."""
-        row = self.publish_log().agg(
-            F.max(F.when(F.col("matches"), F.col("version"))).alias("current"), F.max("version").alias("last")
-        ).first()
-        return row["current"], (row["last"] or 0) + 1
+    def versions(self, refresh: bool = False) -> tuple[int | None, int]:
+        """(newest accepted copy, next free version number).
+
+        Read from the publish log (one row per publish attempt, so a handful
+        a day) the first time, then kept up to date by this object's own
+        publishes: a store has a single writer.
+        """
+        if self._versions is None or refresh:
+            rows = self.publish_log().select("version", "matches").collect()
+            accepted = [r["version"] for r in rows if r["matches"]]
+            self._versions = (max(accepted) if accepted else None, max((r["version"] for r in rows), default=0) + 1)
+        return self._versions
 
     def current_version(self) -> int | None:
-        return self.versions()[0]
+        """The copy readers see now, always read from the publish log."""
+        return self.versions(refresh=True)[0]
 
     def production(self) -> DataFrame:
         """Production as readers see it: the newest accepted copy, or empty."""
@@ -212,11 +231,14 @@ class LayerStore:
     # ---- writes ----------------------------------------------------------
     def append_staging(self, records: DataFrame) -> None:
         """Append records (six columns, bound by name) to staging."""
-        with_create_date(records).write.mode("append").partitionBy("create_date").parquet(self.path(STAGING))
+        clustered(with_create_date(records), "create_date").write.mode("append").partitionBy("create_date").parquet(
+            self.path(STAGING)
+        )
 
     def _append(self, layer: str, df: DataFrame) -> None:
         cols = [f.name for f in _SCHEMAS[layer].fields]
-        df.select(*cols).write.mode("append").partitionBy(_PARTITION[layer]).parquet(self.path(layer))
+        key = _PARTITION[layer]
+        clustered(df.select(*cols), key).write.mode("append").partitionBy(key).parquet(self.path(layer))
 
     def write_load(self, layer: str, df: DataFrame) -> None:
         """Write one load's rows, replacing only the load-stamp partitions they carry.
@@ -239,6 +261,8 @@ class LayerStore:
         """Append one row to the publish log. An accepted row is the switch readers see."""
         row = (int(version), action, source_count, target_count, bool(matches), detail, _utc_now())
         self.spark.createDataFrame([row], PUBLISH_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.publish_log_path)
+        current, following = self.versions()
+        self._versions = (version if matches else current, max(following, version + 1))
 
     # ---- housekeeping of folders the store wrote -----------------------------
     def discard_copy(self, version: int) -> None:
