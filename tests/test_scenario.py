@@ -77,3 +77,27 @@ def test_empty_store_counts_zero(spark, store):
     counts = count_report(store).first()
     assert tuple(counts) == (0, 0, 0, 0, 0)
     assert store.mark(RAW, D(2001, 1, 1)) == D(2001, 1, 1)
+
+
+def test_truncate_snapshot_restore(spark, store):
+    from tierflow.plans.publish import remove_backup, restore_production, snapshot_production, truncate_production
+    from tierflow.plans.store import STAGING
+    from tierflow.plans.files import exists
+
+    store.append_staging(spark.createDataFrame([r for c, r in ROWS if c == 1], RECORD_TABLE_SCHEMA))
+    run_cycle(store, CYCLES[0])
+    before = sorted(map(tuple, store.production().collect()), key=repr)
+    backup = snapshot_production(store)
+    truncate_production(store)
+    assert store.production().count() == 0 and store.read(STAGING).count() == 12
+    restore_production(store, backup)
+    assert sorted(map(tuple, store.production().collect()), key=repr) == before
+    remove_backup(store, backup)
+    assert not exists(spark, store.backup_path(backup))
+
+
+def test_parse_stamp(spark):
+    from tierflow.functions.time import parse_stamp
+
+    row = spark.range(1).select(parse_stamp("2001-01-01 00:00:00").alias("a"), parse_stamp("01/01/2001").alias("b")).first()
+    assert row["a"] == D(2001, 1, 1) and row["b"] is None

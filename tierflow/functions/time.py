@@ -50,3 +50,13 @@ def instant_literal(value: datetime.datetime) -> Column:
 
 def floor_literal(floor: datetime.datetime = FLOOR) -> Column:
     return ts_literal(floor)
+
+
+# Pattern of stamps given as text in settings, such as a floor.
+STAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
+
+
+def parse_stamp(text: Column | str, pattern: str = STAMP_PATTERN) -> Column:
+    """Text -> ``timestamp_ntz`` with an explicit pattern; NULL when the text does not match."""
+    col = F.lit(text) if isinstance(text, str) else text
+    return F.try_to_timestamp(col, F.lit(pattern)).cast("timestamp_ntz")

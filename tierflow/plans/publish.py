@@ -106,5 +106,16 @@ def restore_production(store: LayerStore, backup: str, drop_backup: bool = False
     """
     result = _publish_copy(store, "restore", read_backup(store, backup), None)
     if drop_backup:
-        files.remove_tree(store.spark, store.backup_path(backup))
+        remove_backup(store, backup)
     return result
+
+
+def truncate_production(store: LayerStore) -> Reconciliation:
+    """Switch production to an empty copy with the same columns; earlier copies stay restorable from backups."""
+    empty = store.spark.createDataFrame([], PRESENTATION_SCHEMA)
+    return _publish_copy(store, "truncate", empty, None)
+
+
+def remove_backup(store: LayerStore, backup: str) -> None:
+    """Remove a backup made by ``snapshot_production``."""
+    files.remove_tree(store.spark, store.backup_path(backup))
