@@ -53,5 +53,6 @@ def test_loads_read_only_their_window(spark):
     assert window.inputFiles() == []  # nothing newer than the mark yet
     older = store.read_window(RAW, dt.datetime(2024, 1, 14), mark)
     assert older.inputFiles() and all("create_ts=2024-01-1" in f for f in older.inputFiles())
-    staged = store.read_window(STAGING, mark, dt.datetime(2024, 1, 17))
-    assert all(("create_date=2024-01-16" in f) or ("create_date=2024-01-17" in f) for f in staged.inputFiles())
+    staged = formatted(store.read_window(STAGING, mark, dt.datetime(2024, 1, 17)))
+    assert "PartitionFilters: [isnotnull(create_date" in staged
+    assert "(create_date#" in staged and ">= 2024-01-16" in staged and "<= 2024-01-17" in staged

@@ -43,7 +43,8 @@ def _publish_copy(store: LayerStore, action: str, source: DataFrame, rows: DataF
 
     When copying the source itself, its row count is observed while it is
     read for the copy; otherwise the source is counted on its own. The copy
-    is always counted from the written files.
+    is counted from its written files by the same job that appends its
+    publish-log row, so the reconciliation and the switch are one step.
     """
     previous, version = store.versions()
     observed = Observation("source") if rows is None else None
@@ -58,14 +59,10 @@ def _publish_copy(store: LayerStore, action: str, source: DataFrame, rows: DataF
         raise PublishError(result) from err
 
     source_count = int(observed.get["rows"]) if observed is not None else source.count()
-    target_count = store.read_copy(version).count()
-    if source_count != target_count:
+    target_count, matches = store.record_reconciled(version, action, source_count)
+    if not matches:
         store.discard_copy(version)
-        result = Reconciliation(version, source_count, target_count, False, "row counts differ")
-        store.record_publish(version, action, source_count, target_count, False, result.detail)
-        raise PublishError(result)
-
-    store.record_publish(version, action, source_count, target_count, True)
+        raise PublishError(Reconciliation(version, source_count, target_count, False, "row counts differ"))
     if previous is not None and previous != version:
         store.discard_copy(previous)
     return Reconciliation(version, source_count, target_count, True)

@@ -2,7 +2,10 @@
 
 Layout under ``root``:
 
-* ``staging/``          message-time records, partitioned by ``create_date``
+* ``staging/``          message-time records, partitioned by ``create_date``;
+                        written by batch appends or by the ingest stream
+                        (``streaming.ingest.ingest_to_staging`` on this path),
+                        not by both
 * ``raw/``              partitioned by ``create_ts`` (the load time)
 * ``duplicate_log/``    partitioned by ``create_ts``
 * ``presentation/``     partitioned by ``create_ts``
@@ -25,12 +28,14 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierflow.functions.time import ts_literal
 from tierflow.plans import files
 from tierflow.schema import (
     DUPLICATE_LOG_SCHEMA,
@@ -127,21 +132,28 @@ class LayerStore:
     ) -> "LayerStore":
         """Create the store holding existing tables, e.g. when moving a warehouse onto it.
 
-        Columns are bound by name, never by position.
+        Columns are bound by name, never by position. The tables are
+        independent, so their copies are submitted as concurrent Spark jobs.
         """
         self.create()
+        writes = []
         if staging is not None:
-            self.append_staging(staging)
+            writes.append(lambda: self.append_staging(staging))
         for layer, df in ((RAW, raw), (DUPLICATE_LOG, duplicate_log), (PRESENTATION, presentation)):
             if df is not None:
-                self._append(layer, df)
+                writes.append(lambda layer=layer, df=df: self._append(layer, df))
         if production is not None:
-            prod = production.select(*PRESENTATION_COLUMNS)
-            prod.write.mode("errorifexists").parquet(self.copy_path(1))
-            n = self.read_copy(1).count()
-            self.record_publish(1, "seed", n, n, True)
+            writes.append(lambda: self._seed_production(production))
+        with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+            for done in [pool.submit(w) for w in writes]:
+                done.result()
         return self
 
+    def _seed_production(self, production: DataFrame) -> None:
+        production.select(*PRESENTATION_COLUMNS).write.mode("errorifexists").parquet(self.copy_path(1))
+        n = self.read_copy(1).count()
+        self.record_publish(1, "seed", n, n, True)
+
     # ---- reads -----------------------------------------------------------
     def read(self, layer: str) -> DataFrame:
         """The whole table."""
@@ -161,7 +173,16 @@ class LayerStore:
         A load thus lists and opens the files of its own window, not of the
         whole table. Rows are not filtered here; callers apply the exact
         stamp condition (for load-stamped layers every chosen row meets it).
+
+        Staging is read from its root with a date filter that Spark turns
+        into partition pruning: when the ingest stream writes staging, only
+        the files in the sink's commit log are valid, and a root read honours it.
         """
+        if layer == STAGING:
+            return self.read(STAGING).where(
+                (F.col("create_date") >= F.lit(lower.date().isoformat()).cast("date"))
+                & (F.col("create_date") <= F.lit(upper.date().isoformat()).cast("date"))
+            )
         chosen = self.window_partitions(layer, lower, upper)
         if not chosen:
             return self.spark.createDataFrame([], _SCHEMAS[layer])
@@ -264,6 +285,35 @@ class LayerStore:
         current, following = self.versions()
         self._versions = (version if matches else current, max(following, version + 1))
 
+    def record_reconciled(self, version: int, action: str, source_count: int) -> tuple[int, bool]:
+        """Count copy ``version`` and append its publish-log row in one job.
+
+        The row is accepted (the switch) exactly when the copy's row count
+        equals ``source_count``. Returns the copy's count and the outcome.
+        """
+        observed = Observation("copy")
+        target = F.col("target_count")
+        row = (
+            self.read_copy(version)
+            .agg(F.count(F.lit(1)).alias("target_count"))
+            .select(
+                F.lit(int(version)).cast("long").alias("version"),
+                F.lit(action).alias("action"),
+                F.lit(int(source_count)).cast("long").alias("source_count"),
+                target,
+                (target == F.lit(int(source_count))).alias("matches"),
+                F.when(target != F.lit(int(source_count)), F.lit("row counts differ")).alias("detail"),
+                ts_literal(_utc_now()).alias("recorded_at"),
+            )
+            .observe(observed, F.max("target_count").alias("target_count"))
+        )
+        row.coalesce(1).write.mode("append").parquet(self.publish_log_path)
+        target_count = int(observed.get["target_count"])
+        matches = target_count == source_count
+        current, following = self.versions()
+        self._versions = (version if matches else current, max(following, version + 1))
+        return target_count, matches
+
     # ---- housekeeping of folders the store wrote -----------------------------
     def discard_copy(self, version: int) -> None:
         files.remove_tree(self.spark, self.copy_path(version))
