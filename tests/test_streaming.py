@@ -83,3 +83,22 @@ def test_stream_partition_progress(spark):
 def test_ingest_odd_rows_kept(spark, folder):
     got = streams.ingest_feed_to_staging(spark, data_folder(folder))
     assert got.count() == spark.read.parquet(f"{data_folder(folder)}/decision_feed.parquet").count()
+
+
+def test_stream_quarantine_equals_batch_routing(spark):
+    folder = data_folder("odd")
+    got = streams.stream_quarantine_ingest(spark, folder)
+    want = streams.quarantine_unparsed_messages(spark, folder)
+    assert_same_rows(got.collect(), want.collect(), "stream quarantine")
+
+
+def test_stream_quarantine_splits_every_envelope(spark):
+    from tierflow.sources.tables import FEED, stream_path
+    from tierflow.streaming.ingest import ingest_with_quarantine, read_quarantine, read_staging
+
+    folder = data_folder(FOLDER)
+    run = new_run_dir(spark, "quarantine-split")
+    stream = read_envelope_stream(spark, stream_path(folder, FEED))
+    wait(ingest_with_quarantine(stream, f"{run}/staging", f"{run}/quarantine", f"{run}/checkpoint", DRAIN_TRIGGER))
+    staged, quarantined = read_staging(spark, f"{run}/staging").count(), read_quarantine(spark, f"{run}/quarantine").count()
+    assert staged + quarantined == _feed(spark).count() and quarantined > 0

@@ -16,8 +16,9 @@ from tierflow.sources.tables import TableFolder
 # Upper end of the whole traffic span, for the all-at-once duplicate audit.
 SPAN_END = datetime.datetime(2024, 2, 1, 0, 0, 0)
 
-_L = "TIMESTAMP '2024-01-24 00:00:00'"
-_F = "TIMESTAMP '2001-01-01 00:00:00'"
+# SQL literals of the default load time and of the floor, for the SQL statements below.
+LOAD_TS_SQL = "TIMESTAMP '2024-01-24 00:00:00'"
+FLOOR_SQL = "TIMESTAMP '2001-01-01 00:00:00'"
 
 
 LAYER_COUNT_REPORT_SQL = """
@@ -103,9 +104,9 @@ def uid_layer_trail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HIGH_WATER_MARK_SQL = f"""
-SELECT 'raw' AS layer, coalesce(max(create_ts), {_F}) AS mark FROM decision_raw
-UNION ALL SELECT 'presentation', coalesce(max(create_ts), {_F}) FROM decision_presentation
-UNION ALL SELECT 'production', coalesce(max(create_ts), {_F}) FROM decision_production
+SELECT 'raw' AS layer, coalesce(max(create_ts), {FLOOR_SQL}) AS mark FROM decision_raw
+UNION ALL SELECT 'presentation', coalesce(max(create_ts), {FLOOR_SQL}) FROM decision_presentation
+UNION ALL SELECT 'production', coalesce(max(create_ts), {FLOOR_SQL}) FROM decision_production
 """
 
 
@@ -120,9 +121,9 @@ def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _INCREMENT_CTE = f"""
-m AS (SELECT coalesce(max(create_ts), {_F}) AS mark FROM decision_raw),
-inc AS (SELECT s.uid, s.address, s.city, s.zipcode, s.decision, {_L} AS create_ts
-        FROM decision_staging s, m WHERE s.create_ts > m.mark AND s.create_ts <= {_L})"""
+m AS (SELECT coalesce(max(create_ts), {FLOOR_SQL}) AS mark FROM decision_raw),
+inc AS (SELECT s.uid, s.address, s.city, s.zipcode, s.decision, {LOAD_TS_SQL} AS create_ts
+        FROM decision_staging s, m WHERE s.create_ts > m.mark AND s.create_ts <= {LOAD_TS_SQL})"""
 
 STAGING_INCREMENT_SQL = f"WITH {_INCREMENT_CTE} SELECT * FROM inc"
 
@@ -181,7 +182,7 @@ def worst_duplicate_groups(spark: SparkSession, folder: str, load_ts: datetime.d
 DUPLICATES_ALL_AT_ONCE_SQL = f"""
 SELECT uid, address, city, zipcode, decision, count(*) AS count, min(create_ts) AS first_ts, max(create_ts) AS last_ts
 FROM decision_staging
-WHERE create_ts > {_F} AND create_ts <= TIMESTAMP '2024-02-01 00:00:00'
+WHERE create_ts > {FLOOR_SQL} AND create_ts <= TIMESTAMP '2024-02-01 00:00:00'
 GROUP BY uid, address, city, zipcode, decision HAVING count(*) > 1
 """
 
@@ -250,18 +251,18 @@ def approx_distinct_uids_by_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PENDING_INCREMENT_COUNTS_SQL = f"""
-WITH m AS (SELECT (SELECT coalesce(max(create_ts), {_F}) FROM decision_raw) AS raw_mark,
-                  (SELECT coalesce(max(create_ts), {_F}) FROM decision_presentation) AS pres_mark)
+WITH m AS (SELECT (SELECT coalesce(max(create_ts), {FLOOR_SQL}) FROM decision_raw) AS raw_mark,
+                  (SELECT coalesce(max(create_ts), {FLOOR_SQL}) FROM decision_presentation) AS pres_mark)
 SELECT 'staging_to_raw' AS hop, m.raw_mark AS target_mark,
-       count(*) FILTER (WHERE create_ts > m.raw_mark AND create_ts <= {_L}) AS pending_rows,
-       count(*) FILTER (WHERE create_ts > {_L}) AS future_rows,
+       count(*) FILTER (WHERE create_ts > m.raw_mark AND create_ts <= {LOAD_TS_SQL}) AS pending_rows,
+       count(*) FILTER (WHERE create_ts > {LOAD_TS_SQL}) AS future_rows,
        count(*) FILTER (WHERE create_ts <= m.raw_mark) AS behind_rows,
        count(*) FILTER (WHERE create_ts IS NULL) AS null_rows
 FROM decision_staging, m GROUP BY m.raw_mark
 UNION ALL
 SELECT 'raw_to_presentation', m.pres_mark,
-       count(*) FILTER (WHERE create_ts > m.pres_mark AND create_ts <= {_L}),
-       count(*) FILTER (WHERE create_ts > {_L}),
+       count(*) FILTER (WHERE create_ts > m.pres_mark AND create_ts <= {LOAD_TS_SQL}),
+       count(*) FILTER (WHERE create_ts > {LOAD_TS_SQL}),
        count(*) FILTER (WHERE create_ts <= m.pres_mark),
        count(*) FILTER (WHERE create_ts IS NULL)
 FROM decision_raw, m GROUP BY m.pres_mark
@@ -277,7 +278,7 @@ def pending_increment_counts(spark: SparkSession, folder: str, load_ts: datetime
 
 
 UNLOADED_STAGING_ROWS_SQL = f"""
-WITH m AS (SELECT coalesce(max(create_ts), {_F}) AS mark FROM decision_raw),
+WITH m AS (SELECT coalesce(max(create_ts), {FLOOR_SQL}) AS mark FROM decision_raw),
 u AS (SELECT uid, address, city, zipcode, decision, 1 AS s, 0 AS r FROM decision_staging, m
       WHERE create_ts IS NOT NULL AND create_ts <= m.mark
       UNION ALL SELECT uid, address, city, zipcode, decision, 0, 1 FROM decision_raw),

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tierflow.functions.time import ts_literal
 from tierflow.jobs import DEFAULT_LOAD_TS
-from tierflow.jobs.layers import STAGING_INCREMENT_SQL, _F, _L
+from tierflow.jobs.layers import FLOOR_SQL, LOAD_TS_SQL, STAGING_INCREMENT_SQL
 from tierflow.plans import cycle as cycles
 from tierflow.plans.loads import LoadMetrics, load_presentation, load_raw
 from tierflow.plans.publish import publish_production as publish, read_backup, snapshot_production as snapshot
@@ -60,9 +60,9 @@ def load_staging_to_raw(spark: SparkSession, folder: str, load_ts: datetime.date
 _FLAG = "CASE WHEN decision IN ('A', 'a') THEN 'true' WHEN decision IS NULL THEN NULL ELSE 'false' END"
 
 LOAD_RAW_TO_PRESENTATION_SQL = f"""
-WITH m AS (SELECT coalesce(max(create_ts), {_F}) AS mark FROM decision_presentation)
-SELECT uid, decision, {_FLAG} AS is_good_decision, {_L} AS create_ts
-FROM decision_raw, m WHERE create_ts > m.mark AND create_ts <= {_L}
+WITH m AS (SELECT coalesce(max(create_ts), {FLOOR_SQL}) AS mark FROM decision_presentation)
+SELECT uid, decision, {_FLAG} AS is_good_decision, {LOAD_TS_SQL} AS create_ts
+FROM decision_raw, m WHERE create_ts > m.mark AND create_ts <= {LOAD_TS_SQL}
 """
 
 
@@ -84,16 +84,16 @@ METRICS_SCHEMA = T.StructType(
 )
 
 LOAD_METRICS_SQL = f"""
-WITH rm AS (SELECT coalesce(max(create_ts), {_F}) AS mark FROM decision_raw),
-pm AS (SELECT coalesce(max(create_ts), {_F}) AS mark FROM decision_presentation),
-inc AS (SELECT s.* FROM decision_staging s, rm WHERE s.create_ts > rm.mark AND s.create_ts <= {_L}),
+WITH rm AS (SELECT coalesce(max(create_ts), {FLOOR_SQL}) AS mark FROM decision_raw),
+pm AS (SELECT coalesce(max(create_ts), {FLOOR_SQL}) AS mark FROM decision_presentation),
+inc AS (SELECT s.* FROM decision_staging s, rm WHERE s.create_ts > rm.mark AND s.create_ts <= {LOAD_TS_SQL}),
 g AS (SELECT 1 FROM inc GROUP BY uid, address, city, zipcode, decision HAVING count(*) > 1),
-pinc AS (SELECT r.create_ts FROM decision_raw r, pm WHERE r.create_ts > pm.mark AND r.create_ts <= {_L}
-         UNION ALL SELECT {_L} FROM inc)
-SELECT 'raw' AS step, {_L} AS load_ts, (SELECT count(*) FROM inc) AS fetched, (SELECT count(*) FROM inc) AS written,
+pinc AS (SELECT r.create_ts FROM decision_raw r, pm WHERE r.create_ts > pm.mark AND r.create_ts <= {LOAD_TS_SQL}
+         UNION ALL SELECT {LOAD_TS_SQL} FROM inc)
+SELECT 'raw' AS step, {LOAD_TS_SQL} AS load_ts, (SELECT count(*) FROM inc) AS fetched, (SELECT count(*) FROM inc) AS written,
        (SELECT count(*) FROM g) AS duplicate_groups
 UNION ALL
-SELECT 'presentation', {_L}, (SELECT count(*) FROM pinc), (SELECT count(*) FROM pinc), NULL
+SELECT 'presentation', {LOAD_TS_SQL}, (SELECT count(*) FROM pinc), (SELECT count(*) FROM pinc), NULL
 """
 
 
@@ -125,12 +125,12 @@ def snapshot_production(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _CYCLE_COUNTS_SQL = f"""
-WITH rm AS (SELECT coalesce(max(create_ts), {_F}) AS mark FROM decision_raw),
-pm AS (SELECT coalesce(max(create_ts), {_F}) AS mark FROM decision_presentation),
-inc AS (SELECT s.* FROM decision_staging s, rm WHERE s.create_ts > rm.mark AND s.create_ts <= {_L}),
+WITH rm AS (SELECT coalesce(max(create_ts), {FLOOR_SQL}) AS mark FROM decision_raw),
+pm AS (SELECT coalesce(max(create_ts), {FLOOR_SQL}) AS mark FROM decision_presentation),
+inc AS (SELECT s.* FROM decision_staging s, rm WHERE s.create_ts > rm.mark AND s.create_ts <= {LOAD_TS_SQL}),
 g AS (SELECT 1 FROM inc GROUP BY uid, address, city, zipcode, decision HAVING count(*) > 1),
 pres AS (SELECT (SELECT count(*) FROM decision_presentation)
-              + (SELECT count(*) FROM decision_raw r, pm WHERE r.create_ts > pm.mark AND r.create_ts <= {_L})
+              + (SELECT count(*) FROM decision_raw r, pm WHERE r.create_ts > pm.mark AND r.create_ts <= {LOAD_TS_SQL})
               + (SELECT count(*) FROM inc) AS n)
 SELECT (SELECT n FROM pres) AS prod_count, (SELECT n FROM pres) AS prese_count,
        (SELECT count(*) FROM decision_raw) + (SELECT count(*) FROM inc) AS raw_count,
@@ -160,8 +160,8 @@ def rerun_load_cycle_idempotent(spark: SparkSession, folder: str, load_ts: datet
 
 
 REPLAY_LOAD_CYCLES_SQL = f"""
-WITH rm AS (SELECT coalesce(max(create_ts), {_F}) AS mark FROM decision_raw),
-pm AS (SELECT coalesce(max(create_ts), {_F}) AS mark FROM decision_presentation),
+WITH rm AS (SELECT coalesce(max(create_ts), {FLOOR_SQL}) AS mark FROM decision_raw),
+pm AS (SELECT coalesce(max(create_ts), {FLOOR_SQL}) AS mark FROM decision_presentation),
 c AS (SELECT l.cycle_id, l.load_ts,
              coalesce(lag(l.load_ts) OVER (ORDER BY l.load_ts, l.cycle_id), rm.mark) AS lo,
              row_number() OVER (ORDER BY l.load_ts, l.cycle_id) AS k
@@ -189,7 +189,7 @@ def replay_load_cycles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BACKFILL_FROM_EMPTY_LAYERS_SQL = f"""
-WITH c AS (SELECT cycle_id, load_ts, coalesce(lag(load_ts) OVER (ORDER BY load_ts, cycle_id), {_F}) AS lo FROM load_cycles),
+WITH c AS (SELECT cycle_id, load_ts, coalesce(lag(load_ts) OVER (ORDER BY load_ts, cycle_id), {FLOOR_SQL}) AS lo FROM load_cycles),
 a AS (SELECT c.cycle_id, s.uid, s.address, s.city, s.zipcode, s.decision
       FROM c JOIN decision_staging s ON s.create_ts > c.lo AND s.create_ts <= c.load_ts),
 grp AS (SELECT count(*) AS n FROM (SELECT 1 FROM a GROUP BY cycle_id, uid, address, city, zipcode, decision HAVING count(*) > 1))
