@@ -102,3 +102,13 @@ def test_stream_quarantine_splits_every_envelope(spark):
     wait(ingest_with_quarantine(stream, f"{run}/staging", f"{run}/quarantine", f"{run}/checkpoint", DRAIN_TRIGGER))
     staged, quarantined = read_staging(spark, f"{run}/staging").count(), read_quarantine(spark, f"{run}/quarantine").count()
     assert staged + quarantined == _feed(spark).count() and quarantined > 0
+
+
+def test_batch_clock_reuses_a_batch_time(spark):
+    from tierflow.streaming.layers import BatchClock
+
+    start = datetime.datetime(2024, 1, 1)
+    clock = BatchClock(spark, f"{new_run_dir(spark, 'clock')}/load_times", start)
+    first = clock.load_ts(0)
+    assert clock.load_ts(0) == first  # a replayed batch keeps its load time
+    assert clock.load_ts(1) >= first >= start

@@ -14,7 +14,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.functions.time import ts_literal
@@ -26,33 +25,28 @@ from tierflow.plans.store import DUPLICATE_LOG, PRESENTATION, RAW, LayerStore
 from tierflow.schema import FLOOR, TS
 from tierflow.streaming.common import with_trigger
 
-BATCH_CLOCK_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType(), False), T.StructField("load_ts", T.TimestampNTZType(), False)]
-)
-
-
 def _utc_now() -> datetime.datetime:
     return datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
 
 
 class BatchClock:
-    """Load time per micro-batch, kept in a small table beside the checkpoint."""
+    """Load time per micro-batch, kept beside the checkpoint: one small folder per batch id.
+
+    A replayed batch finds its own folder and reuses the time; nothing else
+    is read, however many batches the stream has run.
+    """
 
     def __init__(self, spark: SparkSession, path: str, not_before: datetime.datetime):
         self.spark, self.path, self.not_before = spark, path, not_before
 
     def load_ts(self, batch_id: int) -> datetime.datetime:
-        if files.exists(self.spark, self.path):
-            known = (
-                self.spark.read.schema(BATCH_CLOCK_SCHEMA).parquet(self.path)
-                .where(F.col("batch_id") == int(batch_id)).agg(F.min("load_ts")).first()[0]
-            )
+        folder = f"{self.path}/batch_id={int(batch_id)}"
+        if files.exists(self.spark, folder):
+            known = self.spark.read.schema("load_ts timestamp_ntz").parquet(folder).first()
             if known is not None:
-                return known
+                return known["load_ts"]
         ts = max(_utc_now(), self.not_before)
-        self.spark.createDataFrame([(int(batch_id), ts)], BATCH_CLOCK_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.path
-        )
+        self.spark.createDataFrame([(ts,)], "load_ts timestamp_ntz").coalesce(1).write.mode("overwrite").parquet(folder)
         return ts
 
 
