@@ -33,7 +33,7 @@ def positions(feed: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     )
 
 
-def _with_history(pos: DataFrame) -> DataFrame:
+def _with_history(pos: DataFrame, envelopes: DataFrame, block: int) -> DataFrame:
     """Adds, for each position, the previous position in its partition and the
     greatest timestamp at smaller offsets: ``prev_offset``, ``prev_value``,
     ``prev_timestamp`` and ``prior_max`` (NULL for a partition's first position).
@@ -48,9 +48,16 @@ def _with_history(pos: DataFrame) -> DataFrame:
         F.max("timestamp").over(before).alias("block_prior_max"),
     )
 
-    summary = pos.groupBy(*_PART, "block").agg(
-        F.max_by(F.struct("offset", "value", "timestamp"), "offset").alias("last"),
-        F.max("timestamp").alias("block_max"),
+    # Copies of an envelope are identical, so the per-block last position and
+    # greatest time can be taken from the envelopes directly: a map-side
+    # partial aggregate, with no de-duplication shuffle.
+    summary = (
+        envelopes.withColumn("block", F.expr(f"`offset` div {int(block)}"))
+        .groupBy(*_PART, "block")
+        .agg(
+            F.max_by(F.struct("offset", "value", "timestamp"), "offset").alias("last"),
+            F.max("timestamp").alias("block_max"),
+        )
     )
     by_block = Window.partitionBy(*_PART).orderBy("block")
     carried = summary.select(
@@ -71,7 +78,7 @@ def _with_history(pos: DataFrame) -> DataFrame:
 
 
 def with_history(feed: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    return _with_history(positions(feed, block))
+    return _with_history(positions(feed, block), feed, block)
 
 
 def redelivered(feed: DataFrame) -> DataFrame:
