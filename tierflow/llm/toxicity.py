@@ -29,7 +29,9 @@ FIT_DOCUMENTS = 8_000
 #: Bytes of a word's beginning; the whole word comes besides.
 BEGINNINGS = (4, 5, 6)
 #: Weighed are features in at least so many documents, whose counts by label differ with at least this chi-squared value.
-LEAST_DOCUMENTS, LEAST_CHI2 = 4, 12.0
+LEAST_DOCUMENTS, LEAST_CHI2 = 4, 25.0
+#: Bits of a feature's hash that choose its bin when features are first counted.
+BIN_BITS = 22
 STEPS, RATE, SHRINK = 400, 0.1, 1e-4
 
 _SENTENCE_END = np.zeros(256, bool)
@@ -60,6 +62,12 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(out), np.tile(sentence, len(out)), np.repeat(np.arange(len(per_row)), per_row)
 
 
+def sentence_counts(texts: pa.Array) -> np.ndarray:
+    data, offs = text_buffer(texts)
+    ends = np.flatnonzero(_SENTENCE_END[data])
+    return np.diff(np.searchsorted(ends, offs)) + 1
+
+
 @dataclass
 class ToxicityModel:
     features: np.ndarray  # ascending
@@ -85,33 +93,51 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Learn from whole texts and their labels (1: toxic)."""
     toxic = np.asarray(toxic, bool)
     share = min(max(toxic.mean() if len(toxic) else 0.0, 1e-3), 1 - 1e-3)
-    parts, sentences, rows = [], 0, 0
-    counts: list[tuple[np.ndarray, np.ndarray]] = []
-    for block in blocks(iter([pa.record_batch([texts], names=["text"])]), "text"):
-        feature, sentence, row = _features(block.column("text"))
-        owner = row[sentence]
-        _, once = np.unique(mix(feature ^ mix(owner.astype(np.uint64))), return_index=True)
-        counts.append((feature[once], toxic[rows + owner[once]]))
-        parts.append((feature, sentence + sentences, row + rows))
-        sentences, rows = sentences + len(row), rows + block.num_rows
-    if not parts or toxic.all() or not toxic.any():
+    same_for_all = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(np.expm1(-np.log1p(-share)))))
+    if not len(texts) or toxic.all() or not toxic.any():
         # Nothing to tell apart: every text gets the one label's share.
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(np.expm1(-np.log1p(-share)))))
-    seen, place = np.unique(np.concatenate([c[0] for c in counts]), return_inverse=True)
-    bad = np.bincount(place, np.concatenate([c[1] for c in counts]), len(seen))
-    n = np.bincount(place, minlength=len(seen))
-    expected = n * share
-    chi2 = (bad - expected) ** 2 / (expected * (1 - share))
-    known = seen[(n >= LEAST_DOCUMENTS) & (chi2 >= LEAST_CHI2)]
-    row = np.concatenate([p[2] for p in parts])
-    feature, sentence = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
-    at = np.minimum(np.searchsorted(known, feature), max(len(known) - 1, 0))
-    keep = known[at] == feature if len(known) else np.zeros(len(feature), bool)
-    at, sentence = at[keep], sentence[keep]
+        return same_for_all
+
+    def unlike(bad: np.ndarray, n: np.ndarray, least: float) -> np.ndarray:
+        expected = np.maximum(n * share, 1e-9)
+        return (n >= LEAST_DOCUMENTS) & ((bad - expected) ** 2 / (expected * (1 - share)) >= least)
+
+    def parts() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        sentences, rows = 0, 0
+        for block in blocks(iter([pa.record_batch([texts], names=["text"])]), "text", 1 << 20):
+            feature, sentence, row = _features(block.column("text"))
+            yield feature, sentence + sentences, row[sentence] + rows
+            sentences, rows = sentences + len(row), rows + block.num_rows
+
+    def once(feature: np.ndarray, row: np.ndarray) -> np.ndarray:
+        return np.unique(mix(feature ^ mix(row.astype(np.uint64))), return_index=True)[1]
+
+    # Counts in a fixed number of bins tell which few features are worth counting one by one.
+    bins = np.zeros((2, 1 << BIN_BITS), np.int32)
+    for feature, _, row in parts():
+        some = once(feature, row)
+        bin_of = (feature[some] >> np.uint64(64 - BIN_BITS)).astype(np.int64)
+        for label in (0, 1):
+            seen, n = np.unique(bin_of[toxic[row[some]] == label], return_counts=True)
+            bins[label, seen] += n.astype(np.int32)
+    promising = unlike(bins[1], bins.sum(axis=0), LEAST_CHI2 / 2)
+    kept = []
+    for feature, sentence, row in parts():
+        some = promising[(feature >> np.uint64(64 - BIN_BITS)).astype(np.int64)]
+        kept.append((feature[some], sentence[some], row[some]))
+    feature, sentence, row = (np.concatenate(x) for x in zip(*kept))
+    some = once(feature, row)
+    seen, at = np.unique(feature[some], return_inverse=True)
+    known = seen[unlike(np.bincount(at, toxic[row[some]], len(seen)), np.bincount(at, minlength=len(seen)), LEAST_CHI2)]
+    if not len(known):
+        return same_for_all
+    at = np.minimum(np.searchsorted(known, feature), len(known) - 1)
+    keep = known[at] == feature
+    at, sentence, row = at[keep], sentence[keep], row[keep]
     # Sentences without a known feature all have the same odds, so they are counted, not kept.
-    told, sentence = np.unique(sentence, return_inverse=True)
-    plain = np.bincount(row, minlength=len(toxic)) - np.bincount(row[told], minlength=len(toxic))
-    row = row[told]
+    _, first, sentence = np.unique(sentence, return_index=True, return_inverse=True)
+    row = row[first]
+    plain = sentence_counts(texts) - np.bincount(row, minlength=len(toxic))
     theta = np.zeros(len(known) + 1)
     theta[-1] = np.log(share / max(1.0, (np.bincount(row, minlength=len(toxic)) + plain).mean()))
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
