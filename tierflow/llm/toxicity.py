@@ -32,6 +32,8 @@ BEGINNINGS = (4, 5, 6)
 LEAST_DOCUMENTS, LEAST_CHI2 = 4, 25.0
 #: Bits of a feature's hash that choose its bin when features are first counted.
 BIN_BITS = 22
+#: How far the rarer label's documents are weighed up: 0 not at all, 1 until both labels weigh the same.
+BALANCE = 0.5
 STEPS, RATE, SHRINK = 400, 0.1, 1e-4
 
 _SENTENCE_END = np.zeros(256, bool)
@@ -141,7 +143,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     theta = np.zeros(len(known) + 1)
     theta[-1] = np.log(share / max(1.0, (np.bincount(row, minlength=len(toxic)) + plain).mean()))
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
-    balance = np.where(toxic, 0.5 / share, 0.5 / (1 - share)) / len(toxic)
+    balance = np.where(toxic, (0.5 / share) ** BALANCE, (0.5 / (1 - share)) ** BALANCE) / len(toxic)
     for step in range(1, STEPS + 1):
         odds = theta[-1] + np.bincount(sentence, theta[at], len(row))
         doubt = np.bincount(row, np.logaddexp(0, odds), len(toxic)) + plain * np.logaddexp(0, theta[-1])
