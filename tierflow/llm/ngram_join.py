@@ -7,8 +7,9 @@ compared.
 
 1. The first order is used alone. Each document shows a quarter of its
    n-grams, those that come first. If more of these are found nowhere else
-   than a similar document could lack, the document has no partner. This
-   removes nearly all documents while their texts stay where they are.
+   than a similar document could lack, the document has no partner. Documents
+   that pass show the rest. This removes nearly all documents while their
+   texts stay where they are.
 2. The others meet wherever they share an opening n-gram under that order.
    There the further orders filter the pairs and the sets are compared.
 3. Links are joined into classes.
@@ -144,18 +145,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     facts = stored(_set_facts(docs, size), "ngram-sets")
     same = facts.where("n > 0").groupBy("set1", "set2", "n").agg(F.min("id").alias("first"), F.max("shown").alias("shown"))
 
-    def shown(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        gram, first = ngram_sets(block.column("text"), size)
-        owner = np.repeat(block.column("id").to_numpy(zero_copy_only=False), np.diff(first))
-        return owner[gram < SHOWN], gram[gram < SHOWN]
+    def met(rows: DataFrame, low: int, high: int) -> DataFrame:
+        """How many of each document's n-grams with hashes in this range other rows have too."""
 
-    shared = meet(docs, "text", shown, _owners, "id long, shared long").groupBy("id").agg(F.sum("shared").alias("shared"))
-    spare = F.expr(f"n - (n * {percent} + 99) div 100")
-    partners = same.join(shared, F.col("id") == F.col("first"), "left").where(F.col("shown") - F.coalesce("shared", F.lit(0)) <= spare)
-    partners = stored(partners.select(F.col("first").alias("id")), "with-partners")
+        def some(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            gram, first = ngram_sets(block.column("text"), size)
+            owner = np.repeat(block.column("id").to_numpy(zero_copy_only=False), np.diff(first))
+            inside = (gram >= np.uint64(low)) & (gram <= np.uint64(high))
+            return owner[inside], gram[inside]
+
+        return meet(rows, "text", some, _owners, "id long, shared long").groupBy("id").agg(F.sum("shared").alias("shared"))
 
-    # The few documents left are found in their table by a filter of fixed size, then exactly.
-    likely = with_likely(docs.withColumn("place", place("id")), bit_filter(partners.select(place("id").alias("place"))))
+    def likely(ids: DataFrame) -> DataFrame:
+        # Found in their table by a filter of fixed size, which may let a few others pass.
+        return with_likely(docs.withColumn("place", place("id")), bit_filter(ids.select(place("id").alias("place")))).where("likely").select("id", "text")
+
+    spare = F.expr(f"n - (n * {percent} + 99) div 100")
+    partners = same.select(F.col("first").alias("id"), "n", "shown").join(met(docs, 0, int(SHOWN) - 1), "id", "left")
+    partners = partners.withColumn("missing", F.col("shown") - F.coalesce("shared", F.lit(0))).where(F.col("missing") <= spare)
+    partners = stored(partners.drop("shared"), "with-partners")
+    # Documents with much repeated text pass the quarter; among the few that did, the rest of their n-grams decides.
+    rest = partners.join(met(likely(partners), int(SHOWN), 2**64 - 1), "id", "left")
+    partners = rest.where(F.col("missing") + F.col("n") - F.col("shown") - F.coalesce("shared", F.lit(0)) <= spare).select("id")
+    partners = stored(partners, "with-partners")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -163,7 +175,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             sets = [gram[a:b].tobytes() for a, b in zip(first.tolist(), first[1:].tolist())]
             yield pa.record_batch([block.column("id"), pa.array(sets, pa.binary())], names=["id", "grams"])
 
-    sets = likely.where("likely").select("id", "text").join(partners, "id", "left_semi").mapInArrow(gather, "id long, grams binary")
+    sets = likely(partners).join(partners, "id", "left_semi").mapInArrow(gather, "id long, grams binary")
     sets = stored(sets, "candidate-sets")
 
     def openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
