@@ -140,13 +140,15 @@ def within_edits(a: bytes, b: bytes, limit: int = EDITS) -> bool:
 def _close_lines(names: list[int], texts: list[bytes]) -> list[tuple[int, int]]:
     """Links enough to join every class of lines that are EDITS edits apart."""
     links = []
-    group = list(range(len(names)))
-    for i in range(len(names)):
-        for j in range(i):
+    group = np.arange(len(names))
+    # An edit changes how often at most two bytes occur, by one each, which rules most pairs out at once.
+    counts = np.stack([np.bincount(np.frombuffer(t, np.uint8) & 0x3F, minlength=64) for t in texts]).astype(np.int32)
+    for i in range(1, len(names)):
+        near = (np.abs(counts[:i] - counts[i]).sum(axis=1) <= 2 * EDITS) & (group[:i] != group[i])
+        for j in np.flatnonzero(near).tolist():
             if group[i] != group[j] and within_edits(texts[i], texts[j]):
                 links.append((names[i], names[j]))
-                old, new = group[i], group[j]
-                group = [new if g == old else g for g in group]
+                group[group == group[i]] = group[j]
     return links
 
 

@@ -48,15 +48,13 @@ class TextEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._ids(" " + word)
-        if len(word) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+        # Not remembered: too long, or white space, which ``encode`` must see anew in each text.
+        return self._ids(" " + word)
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one go. None may be empty or begin with white space, which would join it to its neighbour."""
+        if not words:
+            return
         if len(self) + len(words) > REMEMBERED_WORDS:
             self.clear()
         ids = np.array(self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids, "<u4")
@@ -67,15 +65,17 @@ class TextEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers. Text that names a special token is plain text."""
-        if _INNER_SPACE.search(text):
-            first, *words = _BEFORE_WORD.split(text)
-            words = [w[1:] for w in words]
-        else:
-            first, *words = text.split(" ")
-        new = [w for w in set(words) if w not in self and w and len(w) <= REMEMBERED_CHARS and not w[0].isspace()]
-        if new:
-            self._learn(new)
-        return self._ids(first) + b"".join(map(self.__getitem__, words))
+        first, *words = text.split(" ")
+        ids = list(map(self.get, words))
+        if None in ids:
+            new = {w for w, known in zip(words, ids) if known is None}
+            plain = [w for w in new if w and not w[0].isspace()]
+            if len(plain) < len(new) and _INNER_SPACE.search(text):
+                first, *words = _BEFORE_WORD.split(text)
+                words = [w[1:] for w in words]
+            self._learn([w for w in plain if len(w) <= REMEMBERED_CHARS])
+            ids = map(self.__getitem__, words)
+        return self._ids(first) + b"".join(ids)
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its token closes a sentence or a line."""
