@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime
 import decimal
+import inspect
 import math
 import os
 from collections import Counter
 
 import duckdb
 
+from tierflow.jobs import SQL_LOAD_TS, SQL_SPAN_END
+
 TABLES = (
     "decision_feed",
     "decision_staging",
@@ -26,6 +29,12 @@ def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def run_job(job, spark, folder):
+    """Run a job with the load time that the SQL statements are written for, where it takes one."""
+    known = {"load_ts": SQL_LOAD_TS, "upper": SQL_SPAN_END}
+    return job(spark, folder, **{k: v for k, v in known.items() if k in inspect.signature(job).parameters})
+
+
 def _norm(v):
     if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:

@@ -26,12 +26,17 @@ MESSAGES = [
     ('[{"uid":4}]', (None,) * 5),
     ('{"uid":007}', (None,) * 5),
     ("{}", (None,) * 5),
+    ("{'uid':'1'}", (None,) * 5),
+    ('{"uid":1} trailing', (None,) * 5),
+    ('{"uid":1}{"uid":2}', (None,) * 5),
+    ('{"uid":1},{"uid":2}', (None,) * 5),
+    ('{"uid":NaN}', (None,) * 5),
     ("", (None,) * 5),
     (None, (None,) * 5),
 ]
 
 REASONS = {"nope": "not_json", "null": "not_object", '[{"uid":4}]': "not_object", '{"uid":007}': "not_json",
-           "{}": "no_fields", "": "empty", None: "null", '{"uid":3,"city":': "not_json", '{"UID":1}': "no_fields"}
+           "{}": "no_fields", '{"x":1,"x":2}': "no_fields", "{} junk": "not_json", "{},{}": "not_json", "5": "not_object", '"{"': "not_object", "": "empty", None: "null", '{"uid":3,"city":': "not_json", '{"UID":1}': "no_fields"}
 
 
 def _envelopes(spark, values):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import assert_same_rows, data_folder, duckdb_rows
+from tests.helpers import assert_same_rows, data_folder, duckdb_rows, run_job
 from tierflow.jobs import loads
 
 CASES = [
@@ -23,4 +23,4 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_load_job_matches_sql(spark, job, sql, folder):
     path = data_folder(folder)
-    assert_same_rows(job(spark, path).collect(), duckdb_rows(path, sql), f"{job.__name__}@{folder}")
+    assert_same_rows(run_job(job, spark, path).collect(), duckdb_rows(path, sql), f"{job.__name__}@{folder}")

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tests.helpers import data_folder
+from tests.helpers import data_folder, run_job
 from tierflow.jobs import decisions, feed, layers, loads
 from tierflow.plans.store import RAW, STAGING
 
@@ -16,14 +16,14 @@ def formatted(df) -> str:
 
 
 def test_mark_and_load_time_reach_the_scan(spark):
-    text = formatted(decisions.presentation_increment(spark, data_folder("sf0.01")))
+    text = formatted(run_job(decisions.presentation_increment, spark, data_folder("sf0.01")))
     assert "GreaterThan(create_ts,ScalarSubquery" in text
     assert "LessThanOrEqual(create_ts,2024-01-24T00:00)" in text
     assert "ReadSchema: struct<uid:string,decision:string,create_ts:timestamp_ntz>" in text
 
 
 def test_groupings_aggregate_partially_before_the_shuffle(spark):
-    for df in (layers.duplicate_groups(spark, data_folder("sf0.01")), decisions.latest_flag_per_uid(spark, data_folder("sf0.01"))):
+    for df in (run_job(layers.duplicate_groups, spark, data_folder("sf0.01")), decisions.latest_flag_per_uid(spark, data_folder("sf0.01"))):
         text = formatted(df)
         assert text.count("HashAggregate") >= 2
         assert "partial_" in text
@@ -41,7 +41,7 @@ def test_cycle_range_join_is_a_broadcast_equi_join(spark):
      feed.late_messages, decisions.staging_value_profile],
 )
 def test_no_python_in_plans(spark, job):
-    text = formatted(job(spark, data_folder("sf0.01")))
+    text = formatted(run_job(job, spark, data_folder("sf0.01")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in text
 

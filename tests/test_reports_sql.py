@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import assert_same_rows, data_folder, duckdb_rows
+from tests.helpers import assert_same_rows, data_folder, duckdb_rows, run_job
 from tierflow.jobs import decisions, feed, layers
 
 CASES = [
@@ -46,5 +46,5 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, job, sql, folder):
     path = data_folder(folder)
-    got = job(spark, path)
+    got = run_job(job, spark, path)
     assert_same_rows(got.collect(), duckdb_rows(path, sql), f"{job.__name__}@{folder}")

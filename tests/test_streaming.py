@@ -112,3 +112,63 @@ def test_batch_clock_reuses_a_batch_time(spark):
     first = clock.load_ts(0)
     assert clock.load_ts(0) == first  # a replayed batch keeps its load time
     assert clock.load_ts(1) >= first >= start
+
+
+def test_restarted_layer_streams_load_rows_that_were_waiting(spark):
+    from tierflow.plans import LayerStore
+    from tierflow.schema import RECORD_TABLE_SCHEMA
+    from tierflow.streaming.layers import stream_load_presentation, stream_load_raw
+
+    run = new_run_dir(spark, "restart-layers")
+    store = LayerStore(spark, f"{run}/store").create()
+    sources = {"staging": (f"{run}/staging", stream_load_raw), "raw": (f"{run}/raw", stream_load_presentation)}
+    for day in (1, 2):
+        # Message times long before the first start, so the loads written by then look newer than these rows.
+        rows = [(str(day * 10 + i), "Hill 1", "Bari", "1", "A", datetime.datetime(2024, 1, day)) for i in range(4)]
+        for path, load in sources.values():
+            spark.createDataFrame(rows, RECORD_TABLE_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+            stream = spark.readStream.schema(RECORD_TABLE_SCHEMA).parquet(path)
+            wait(load(stream, store, f"{path}-checkpoint", trigger=DRAIN_TRIGGER))
+    assert store.read("raw").count() == 8
+    assert store.read("presentation").count() == 8
+
+
+def test_skipped_batches_name_their_offsets(spark):
+    from tierflow.streaming.ingest import append_batch_to, ingest_with_skips
+
+    run = new_run_dir(spark, "skip-offsets")
+    _feed(spark).coalesce(1).write.parquet(f"{run}/source")
+
+    def failing(rows, batch_id):
+        raise OSError("disk full " * 500)
+
+    stream = read_envelope_stream(spark, f"{run}/source")
+    wait(ingest_with_skips(stream, failing, f"{run}/failures", f"{run}/checkpoint", DRAIN_TRIGGER))
+    failures = spark.read.parquet(f"{run}/failures")
+    want = _feed(spark).groupBy("topic", "partition").agg(F.min("offset"), F.max("offset"))
+    assert_same_rows(failures.select("topic", "partition", "first_offset", "last_offset").collect(), want.collect(), "offsets")
+    assert len(failures.first()["error"]) > 4000
+    wait(ingest_with_skips(stream, append_batch_to(f"{run}/staging"), f"{run}/none", f"{run}/other", DRAIN_TRIGGER))
+    assert spark.read.parquet(f"{run}/staging").count() == _feed(spark).count()
+
+
+def test_stopping_during_a_write_skips_nothing(spark):
+    import threading
+    import time
+
+    from tierflow.streaming.ingest import append_batch_to, ingest_with_skips
+
+    run = new_run_dir(spark, "stop-in-write")
+    _feed(spark).coalesce(1).write.parquet(f"{run}/source")
+    stream, writing = read_envelope_stream(spark, f"{run}/source"), threading.Event()
+
+    def slow(rows, batch_id):
+        writing.set()
+        time.sleep(3)
+        append_batch_to(f"{run}/staging")(rows, batch_id)
+
+    query = ingest_with_skips(stream, slow, f"{run}/failures", f"{run}/checkpoint", {"processingTime": "1 second"})
+    assert writing.wait(60)
+    query.stop()
+    wait(ingest_with_skips(stream, append_batch_to(f"{run}/staging"), f"{run}/failures", f"{run}/checkpoint", DRAIN_TRIGGER))
+    assert spark.read.parquet(f"{run}/staging").count() == _feed(spark).count()

@@ -24,15 +24,29 @@ def decode_value(value: Column | str) -> Column:
     return _col(value).cast("string")
 
 
+# Text after a message that shows whether the message was one whole JSON value: it must come back as the second of
+# exactly two. No record carries this uid.
+END_UID = "\u0003end of message\u0003"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _as_list(text: Column | str, element: str) -> Column:
+    end = F.lit(',{"uid":"' + END_UID.replace("\u0003", "\\u0003") + '"}]')
+    return F.from_json(F.concat(F.lit("["), _col(text), end), f"array<{element}>", _STRICT)
+
+
 def parse_record(text: Column | str) -> Column:
     """JSON text -> struct of the five payload strings.
 
     Keys match case-sensitively and unknown keys are ignored. A JSON string
     gives its unescaped text, a number its literal text, a boolean
     "true"/"false", an object or array its compact JSON text, and JSON null
-    or a missing key NULL. Anything that is not a JSON object yields NULLs.
+    or a missing key NULL. Anything that is not exactly one valid JSON object
+    yields NULLs: single quotes, NaN and text after the object are errors.
     """
-    return F.from_json(_col(text), RECORD_SCHEMA)
+    parsed = _as_list(text, RECORD_SCHEMA.simpleString())
+    whole = (F.size(parsed) == 2) & parsed.getItem(1)["uid"].eqNullSafe(END_UID)
+    return F.when(whole, parsed.getItem(0))
 
 
 def all_payload_null(cols: Sequence[str] = PAYLOAD) -> Column:
@@ -51,13 +65,14 @@ def unparsed_reason(value: Column | str, text: Column | str) -> Column:
     "no_fields" for an object without any of the five keys (or only nulls).
     Meant for rows whose parsed payload is all NULL.
     """
-    raw, txt = _col(value), _col(text)
-    parsed = F.try_parse_json(txt)
+    raw = _col(value)
+    parsed = _as_list(text, "string")
+    end = F.get_json_object(F.element_at(parsed, -1), "$.uid")
     return (
         F.when(raw.isNull(), F.lit("null"))
         .when(F.length(raw) == 0, F.lit("empty"))
-        .when(parsed.isNull(), F.lit("not_json"))
-        .when(~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit("not_object"))
+        .when(~F.coalesce((F.size(parsed) == 2) & (end == END_UID), F.lit(False)), F.lit("not_json"))
+        .when(~_col(text).rlike(r"\A[ \t\n\r]*\{"), F.lit("not_object"))
         .otherwise(F.lit("no_fields"))
     )
 

@@ -10,6 +10,7 @@ beside the job as a ``*_SQL`` constant over views named after the tables.
 
 import datetime
 
-# Load time the packaged jobs use unless given another, so reruns of a job
-# give the same result. Live loads pass their own (see plans.settled_load_ts).
-DEFAULT_LOAD_TS = datetime.datetime(2024, 1, 24, 0, 0, 0)
+# The load time, and the end of the whole span, that the SQL statements beside the jobs are written for.
+# Jobs take theirs as arguments (see plans.settled_load_ts for live loads).
+SQL_LOAD_TS = datetime.datetime(2024, 1, 24, 0, 0, 0)
+SQL_SPAN_END = datetime.datetime(2024, 2, 1, 0, 0, 0)

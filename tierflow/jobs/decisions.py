@@ -6,7 +6,6 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.jobs import DEFAULT_LOAD_TS
 from tierflow.operators import decisions, quality
 from tierflow.operators.increments import increment, mark_of, restamp
 from tierflow.schema import TS
@@ -148,7 +147,7 @@ FROM decision_raw, m WHERE create_ts > m.mark AND create_ts <= TIMESTAMP '2024-0
 """
 
 
-def presentation_increment(spark: SparkSession, folder: str, load_ts: datetime.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def presentation_increment(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """Which decisions arrived since the last presentation load, and which of them are good? Writes nothing.
 
     The raw rows the next presentation load would take (newer than

@@ -7,16 +7,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.jobs import DEFAULT_LOAD_TS
 from tierflow.operators import counts, cycles, duplicates
 from tierflow.operators.increments import mark_frame, mark_of, next_increment
 from tierflow.schema import FLOOR
 from tierflow.sources.tables import TableFolder
 
-# Upper end of the whole traffic span, for the all-at-once duplicate audit.
-SPAN_END = datetime.datetime(2024, 2, 1, 0, 0, 0)
-
-# SQL literals of the default load time and of the floor, for the SQL statements below.
+# SQL literals of the load time and of the floor, for the SQL statements below.
 LOAD_TS_SQL = "TIMESTAMP '2024-01-24 00:00:00'"
 FLOOR_SQL = "TIMESTAMP '2001-01-01 00:00:00'"
 
@@ -128,7 +124,7 @@ inc AS (SELECT s.uid, s.address, s.city, s.zipcode, s.decision, {LOAD_TS_SQL} AS
 STAGING_INCREMENT_SQL = f"WITH {_INCREMENT_CTE} SELECT * FROM inc"
 
 
-def staging_increment(spark: SparkSession, folder: str, load_ts: datetime.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def staging_increment(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """Staging rows the next raw load would take, restamped with the load time. Writes nothing."""
     t = TableFolder(spark, folder)
     return next_increment(t.staging, t.raw, load_ts)
@@ -145,7 +141,7 @@ def _increment_groups(spark: SparkSession, folder: str, load_ts: datetime.dateti
     return duplicates.duplicate_groups(staging_increment(spark, folder, load_ts))
 
 
-def duplicate_groups(spark: SparkSession, folder: str, load_ts: datetime.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def duplicate_groups(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """Groups of identical records in the next raw load's increment, with their sizes."""
     return _increment_groups(spark, folder, load_ts)
 
@@ -154,7 +150,7 @@ DUPLICATE_GROUP_TOTAL_SQL = f"""WITH {_GROUPS_CTE}
 SELECT count(*) AS duplicate_groups, coalesce(sum(count - 1), 0)::BIGINT AS surplus_rows FROM g"""
 
 
-def duplicate_group_total(spark: SparkSession, folder: str, load_ts: datetime.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def duplicate_group_total(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """Number of duplicate groups in the next increment, and their surplus rows."""
     return duplicates.duplicate_total(_increment_groups(spark, folder, load_ts))
 
@@ -162,7 +158,7 @@ def duplicate_group_total(spark: SparkSession, folder: str, load_ts: datetime.da
 DUPLICATE_LOG_ROWS_SQL = f"WITH {_GROUPS_CTE} SELECT uid, create_ts FROM g"
 
 
-def duplicate_log_rows(spark: SparkSession, folder: str, load_ts: datetime.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def duplicate_log_rows(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """The rows the next raw load appends to the duplicate log: one (uid, load time) per group."""
     return duplicates.log_rows(_increment_groups(spark, folder, load_ts))
 
@@ -174,7 +170,7 @@ r AS (SELECT row_number() OVER (ORDER BY count DESC, uid ASC NULLS FIRST, addres
 SELECT * FROM r WHERE rank <= 20"""
 
 
-def worst_duplicate_groups(spark: SparkSession, folder: str, load_ts: datetime.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def worst_duplicate_groups(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """The twenty largest duplicate groups of the next increment, largest first."""
     return duplicates.worst_first(_increment_groups(spark, folder, load_ts), 20)
 
@@ -187,7 +183,7 @@ GROUP BY uid, address, city, zipcode, decision HAVING count(*) > 1
 """
 
 
-def duplicates_all_at_once(spark: SparkSession, folder: str, upper: datetime.datetime = SPAN_END) -> DataFrame:
+def duplicates_all_at_once(spark: SparkSession, folder: str, upper: datetime.datetime) -> DataFrame:
     """Duplicate groups as if all of staging up to ``upper`` were loaded at once."""
     return duplicates.duplicates_all_at_once(TableFolder(spark, folder).staging, FLOOR, upper)
 
@@ -269,7 +265,7 @@ FROM decision_raw, m GROUP BY m.pres_mark
 """
 
 
-def pending_increment_counts(spark: SparkSession, folder: str, load_ts: datetime.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def pending_increment_counts(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """Per hop: rows waiting for the next load, stamped after it, behind the mark, or unstamped."""
     t = TableFolder(spark, folder)
     return cycles.pending_counts(t.staging, t.raw, "staging_to_raw", load_ts).unionByName(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierflow.functions.time import ts_literal
-from tierflow.jobs import DEFAULT_LOAD_TS
 from tierflow.jobs.layers import FLOOR_SQL, LOAD_TS_SQL, STAGING_INCREMENT_SQL
 from tierflow.plans import cycle as cycles
 from tierflow.plans.loads import LoadMetrics, load_presentation, load_raw
@@ -50,7 +49,7 @@ def _written(store: LayerStore, layer: str, metrics: LoadMetrics, schema: T.Stru
 LOAD_STAGING_TO_RAW_SQL = STAGING_INCREMENT_SQL
 
 
-def load_staging_to_raw(spark: SparkSession, folder: str, load_ts: datetime.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def load_staging_to_raw(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """Load staging rows newer than raw's mark into raw; returns the rows appended."""
     store = seeded_store(spark, folder, "load-raw", ("staging", "raw", "duplicate_log"))
     metrics = load_raw(store, load_ts)
@@ -66,7 +65,7 @@ FROM decision_raw, m WHERE create_ts > m.mark AND create_ts <= {LOAD_TS_SQL}
 """
 
 
-def load_raw_to_presentation(spark: SparkSession, folder: str, load_ts: datetime.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def load_raw_to_presentation(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """Load raw rows newer than presentation's mark, flagged; returns the rows appended."""
     store = seeded_store(spark, folder, "load-presentation", ("raw", "presentation"))
     metrics = load_presentation(store, load_ts)
@@ -97,7 +96,7 @@ SELECT 'presentation', {LOAD_TS_SQL}, (SELECT count(*) FROM pinc), (SELECT count
 """
 
 
-def load_metrics(spark: SparkSession, folder: str, load_ts: datetime.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def load_metrics(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """One cycle's raw and presentation loads: rows fetched, written and duplicate groups logged."""
     store = seeded_store(spark, folder, "load-metrics", ("staging", "raw", "duplicate_log", "presentation"))
     steps = [load_raw(store, load_ts), load_presentation(store, load_ts)]
@@ -141,7 +140,7 @@ SELECT (SELECT n FROM pres) AS prod_count, (SELECT n FROM pres) AS prese_count,
 RUN_LOAD_CYCLE_SQL = _CYCLE_COUNTS_SQL
 
 
-def run_load_cycle(spark: SparkSession, folder: str, load_ts: datetime.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def run_load_cycle(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """Bring every layer up to date once for one load time; returns the counts of all five tables."""
     store = seeded_store(spark, folder, "cycle", ALL_LAYERS)
     cycles.run_cycle(store, load_ts)
@@ -151,7 +150,7 @@ def run_load_cycle(spark: SparkSession, folder: str, load_ts: datetime.datetime
 RERUN_LOAD_CYCLE_IDEMPOTENT_SQL = _CYCLE_COUNTS_SQL
 
 
-def rerun_load_cycle_idempotent(spark: SparkSession, folder: str, load_ts: datetime.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def rerun_load_cycle_idempotent(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """Run the same cycle twice with one load time; the counts after the second equal one run's."""
     store = seeded_store(spark, folder, "cycle-rerun", ALL_LAYERS)
     cycles.run_cycle(store, load_ts)

@@ -11,19 +11,12 @@ from tierflow.functions.time import ts_literal
 from tierflow.operators.increments import mark_of
 from tierflow.schema import FLOOR, PAYLOAD, TS
 
-# A side joined by broadcast must have at most this many rows (checked by counting it).
-BROADCAST_ROW_LIMIT = 2_000_000
 
 def _hour(c) -> Column:
     """Whole hours since the epoch: the bucket key of the range join."""
     return F.timestamp_diff("HOUR", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), c)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger sides are left to a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def cycle_windows(cycles: DataFrame) -> DataFrame:
     """Each cycle with the stamp range it is the first to see: ``(prev_load_ts, load_ts]``.
 
@@ -55,7 +48,7 @@ def assign_cycles(df: DataFrame, cycles: DataFrame, ts: str = TS) -> DataFrame:
         & (buckets["prev_load_ts"].isNull() | (probe[ts] > buckets["prev_load_ts"]))
         & (probe[ts] <= buckets["load_ts"])
     )
-    return probe.join(broadcast_if_small(buckets), cond, "inner").drop(buckets["hour"]).drop(probe["hour"]).drop("prev_load_ts")
+    return probe.join(buckets, cond, "inner").drop(buckets["hour"]).drop(probe["hour"]).drop("prev_load_ts")
 
 
 def increment_sizes(staging: DataFrame, cycles: DataFrame, ts: str = TS) -> DataFrame:

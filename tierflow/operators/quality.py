@@ -24,7 +24,7 @@ def value_profile(staging: DataFrame, cols: Sequence[str] = PAYLOAD) -> DataFram
     """
     long = staging.select(*cols).unpivot([], list(cols), "column_name", "value")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    pad = f"^[{PADDING}]|[{PADDING}]$".replace("\t", "\\t").replace("\n", "\\n")
+    pad = rf"\A[{PADDING}]|[{PADDING}]\z".replace("\t", "\\t").replace("\n", "\\n")
     v = F.col("value")
     return per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
@@ -41,7 +41,7 @@ def record_problems(decision_codes: Sequence[str] = ("A", "B", "C", "a", "b", "c
     uid, decision, ts = F.col("uid"), F.col("decision"), F.col(TS)
     checks = [
         F.when(uid.isNull(), F.lit("uid_null")),
-        F.when(uid.isNotNull() & ~uid.rlike("^[0-9]{1,7}$"), F.lit("uid_format")),
+        F.when(uid.isNotNull() & ~uid.rlike(r"\A[0-9]{1,7}\z"), F.lit("uid_format")),
         F.when(decision.isNull(), F.lit("decision_null")),
         F.when(decision.isNotNull() & ~decision.isin(*decision_codes), F.lit("decision_value")),
         F.when(ts.isNull(), F.lit("create_ts_null")),

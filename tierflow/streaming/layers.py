@@ -1,7 +1,8 @@
 """Continuous layer loads: each new micro-batch of the source becomes one load of the target.
 
-The target's mark is read once when the stream starts; afterwards the
-checkpoint decides which source rows are new. Each micro-batch gets one
+The target's mark is read once, when the stream first starts, and kept beside
+the checkpoint, so a restart takes up the rows that were waiting; afterwards
+the checkpoint decides which source rows are new. Each micro-batch gets one
 load time (at least the start time), recorded against its batch id before
 anything is written, so a replayed batch reuses it and its writes replace
 the same load-stamp partitions instead of adding a second copy.
@@ -39,17 +40,37 @@ class BatchClock:
     def __init__(self, spark: SparkSession, path: str, not_before: datetime.datetime):
         self.spark, self.path, self.not_before = spark, path, not_before
 
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={int(batch_id)}"
+
+    def _known(self, batch_id: int) -> datetime.datetime | None:
+        folder = self._folder(batch_id)
+        row = self.spark.read.schema("load_ts timestamp_ntz").parquet(folder).first() if files.exists(self.spark, folder) else None
+        return row and row["load_ts"]
+
     def load_ts(self, batch_id: int) -> datetime.datetime:
-        folder = f"{self.path}/batch_id={int(batch_id)}"
-        if files.exists(self.spark, folder):
-            known = self.spark.read.schema("load_ts timestamp_ntz").parquet(folder).first()
-            if known is not None:
-                return known["load_ts"]
+        known = self._known(batch_id)
+        if known is not None:
+            return known
         ts = max(_utc_now(), self.not_before)
-        self.spark.createDataFrame([(ts,)], "load_ts timestamp_ntz").coalesce(1).write.mode("overwrite").parquet(folder)
+        before = self._known(batch_id - 1) if batch_id else None
+        if before is not None:
+            # Two batches must never share a load time, even if the system clock steps back.
+            ts = max(ts, before + datetime.timedelta(microseconds=1))
+        self.spark.createDataFrame([(ts,)], "load_ts timestamp_ntz").coalesce(1).write.mode("overwrite").parquet(self._folder(batch_id))
         return ts
 
 
+def _first_start(spark: SparkSession, checkpoint: str, mark: datetime.datetime) -> tuple[datetime.datetime, datetime.datetime]:
+    """The target's mark and the time when the stream on this checkpoint first started."""
+    folder, schema = f"{checkpoint}/first_start", "mark timestamp_ntz, started timestamp_ntz"
+    known = spark.read.schema(schema).parquet(folder).first() if files.exists(spark, folder) else None
+    if known is None:
+        known = (mark, _utc_now())
+        spark.createDataFrame([known], schema).coalesce(1).write.mode("overwrite").parquet(folder)
+    return known[0], known[1]
+
+
 def stream_load_raw(
     staging: DataFrame,
     store: LayerStore,
@@ -63,8 +84,7 @@ def stream_load_raw(
     micro-batch's duplicate groups are logged before its rows go to raw.
     """
     spark = staging.sparkSession
-    started = _utc_now()
-    mark = store.mark(RAW, floor)
+    mark, started = _first_start(spark, checkpoint, store.mark(RAW, floor))
     clock = BatchClock(spark, f"{checkpoint}/load_times", started)
     source = staging.where(F.col(TS) > ts_literal(mark))
 
@@ -89,8 +109,7 @@ def stream_load_presentation(
 ) -> StreamingQuery:
     """Run the raw -> presentation load continuously, flagging decisions as rows arrive."""
     spark = raw.sparkSession
-    started = _utc_now()
-    mark = store.mark(PRESENTATION, floor)
+    mark, started = _first_start(spark, checkpoint, store.mark(PRESENTATION, floor))
     clock = BatchClock(spark, f"{checkpoint}/load_times", started)
     source = raw.select("uid", "decision", TS).where(F.col(TS) > ts_literal(mark))
 
