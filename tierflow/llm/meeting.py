@@ -22,40 +22,69 @@ from tierflow.llm.textbytes import blocks
 _PACK = "destination int, owners binary, hashes binary"
 
 
+def _destinations(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions") or 200)
+
+
+def _pack(to: np.ndarray, owner: np.ndarray, value: np.ndarray) -> dict[str, pa.Array]:
+    order = np.argsort(to, kind="stable")
+    there, cuts = np.unique(to[order], return_index=True)
+    cuts = [*cuts.tolist(), len(to)]
+    packs = [[column[order][a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for column in (owner.astype(np.int64), value.astype(np.uint64))]
+    return {"destination": pa.array(there, pa.int32()), "owners": pa.array(packs[0], pa.binary()), "hashes": pa.array(packs[1], pa.binary())}
+
+
+def _arrive(packs: DataFrame, found: Callable[[np.ndarray, np.ndarray], dict], schema: str) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, part in groups(batches, "destination"):
+            owner = np.frombuffer(b"".join(part.column("owners").to_pylist()), np.int64)
+            value = np.frombuffer(b"".join(part.column("hashes").to_pylist()), np.uint64)
+            order = np.argsort(value)
+            out = found(owner[order], value[order])
+            yield pa.record_batch(list(out.values()), names=list(out))
+
+    return packs.repartition(_destinations(packs), "destination").sortWithinPartitions("destination").mapInArrow(unpack, schema)
+
+
 def meet(
     rows: DataFrame,
     text_col: str,
     hashes: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
-    found: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]],
+    found: Callable[[np.ndarray, np.ndarray], dict],
     schema: str,
 ) -> DataFrame:
     """``hashes`` gives (owner, hash) of each block of rows; ``found`` gets all of them at one destination, sorted by hash.
 
     The number of shuffle partitions decides how many hashes meet at a destination.
     """
-    destinations = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions") or 200)
+    destinations = np.uint64(_destinations(rows))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text_col):
             owner, value = hashes(block)
-            to = ((value >> np.uint64(32)) % np.uint64(destinations)).astype(np.int32)
-            order = np.argsort(to, kind="stable")
-            owner, value, to = owner[order], value[order], to[order]
-            cuts = np.searchsorted(to, np.arange(destinations + 1))
-            there = np.flatnonzero(np.diff(cuts))
-            packs = [[column[cuts[d] : cuts[d + 1]].tobytes() for d in there.tolist()] for column in (owner.astype(np.int64), value)]
-            yield pa.record_batch([pa.array(there, pa.int32()), pa.array(packs[0], pa.binary()), pa.array(packs[1], pa.binary())], names=["destination", "owners", "hashes"])
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part in groups(batches, "destination"):
-            owner = np.frombuffer(b"".join(part.column("owners").to_pylist()), np.int64)
-            value = np.frombuffer(b"".join(part.column("hashes").to_pylist()), np.uint64)
-            order = np.argsort(value)
-            out = found(owner[order], value[order])
+            out = _pack((value >> np.uint64(32)) % destinations, owner, value)
             yield pa.record_batch(list(out.values()), names=list(out))
 
-    packs = rows.mapInArrow(pack, _PACK)
-    return packs.repartition(destinations, "destination").sortWithinPartitions("destination").mapInArrow(unpack, schema)
+    return _arrive(rows.mapInArrow(send, _PACK), found, schema)
+
+
+def count_shared(rows: DataFrame, text_col: str, hashes: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """How many of its hashes each owner has in common with others: id and shared, for those that have any.
+
+    An owner must give a hash once. Counts travel back to their owners in packs, too.
+    """
+    destinations = _destinations(rows)
+
+    def shared(owner: np.ndarray, value: np.ndarray) -> dict[str, pa.Array]:
+        same = np.concatenate([[False], value[1:] == value[:-1], [False]])
+        ids, n = np.unique(owner[same[1:] | same[:-1]], return_counts=True)
+        return _pack(ids % destinations, ids, n)
+
+    def add_up(owner: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
+        ids, place_in = np.unique(owner, return_inverse=True)
+        return {"id": ids, "shared": np.bincount(place_in, n.astype(np.int64), len(ids)).astype(np.int64)}
+
+    return _arrive(meet(rows, text_col, hashes, shared, _PACK), add_up, "id long, shared long")
 
 
 def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[object, pa.Table]]:

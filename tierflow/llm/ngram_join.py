@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm.meeting import components, groups, meet, split_groups
+from tierflow.llm.meeting import components, count_shared, groups, split_groups
 from tierflow.llm.tables import bit_filter, place, stored, with_likely
 from tierflow.llm.textbytes import SPACED, blocks, mix, text_buffer, windows, words
 from tierflow.sources.tables import read_table
@@ -76,12 +76,6 @@ def _set_facts(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(describe, "id long, n long, shown long, set1 long, set2 long")
 
 
-def _owners(owner: np.ndarray, gram: np.ndarray) -> dict[str, np.ndarray]:
-    same = np.concatenate([[False], gram[1:] == gram[:-1], [False]])
-    ids, n = np.unique(owner[same[1:] | same[:-1]], return_counts=True)
-    return {"id": ids, "shared": n}
-
-
 def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links enough to join every class: pairs of places in ``sets`` (sorted, distinct n-grams) that are similar.
 
@@ -154,7 +148,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             inside = (gram >= np.uint64(low)) & (gram <= np.uint64(high))
             return owner[inside], gram[inside]
 
-        return meet(rows, "text", some, _owners, "id long, shared long").groupBy("id").agg(F.sum("shared").alias("shared"))
+        return count_shared(rows, "text", some)
 
     def likely(ids: DataFrame) -> DataFrame:
         # Found in their table by a filter of fixed size, which may let a few others pass.
