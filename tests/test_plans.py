@@ -3,10 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import data_folder, run_job
 from tierflow.jobs import decisions, feed, layers, loads
-from tierflow.plans.store import RAW, STAGING
+from tierflow.plans.files import child_dirs
+from tierflow.plans.loads import load_raw, staging_window
+from tierflow.plans.store import DUPLICATE_LOG, RAW, STAGING
 
 
 def formatted(df) -> str:
@@ -47,12 +50,22 @@ def test_no_python_in_plans(spark, job):
 
 
 def test_loads_read_only_their_window(spark):
-    store = loads.seeded_store(spark, data_folder("sf0.001"), "window", ("staging", "raw"))
-    mark = store.mark(RAW, dt.datetime(2001, 1, 1))
-    window = store.read_window(RAW, mark, dt.datetime(2024, 1, 24))
-    assert window.inputFiles() == []  # nothing newer than the mark yet
-    older = store.read_window(RAW, dt.datetime(2024, 1, 14), mark)
-    assert older.inputFiles() and all("create_ts=2024-01-1" in f for f in older.inputFiles())
-    staged = formatted(store.read_window(STAGING, mark, dt.datetime(2024, 1, 17)))
+    store = loads.store_over(spark, data_folder("sf0.001"), "window", ("staging", "raw"))
+    mark, load_ts = store.mark(RAW, dt.datetime(2001, 1, 1)), dt.datetime(2024, 1, 17)
+    load_raw(store, load_ts)
+    written = store.read_window(RAW, mark, load_ts).where(F.col("create_ts") > F.lit(mark))
+    assert any("create_ts=2024-01-17" in f for f in written.inputFiles())
+    assert not any("create_ts=" in f for f in store.read_window(RAW, load_ts, dt.datetime(2024, 1, 24)).inputFiles())
+    store.append_staging(store.given[STAGING].limit(100))
+    staged = formatted(staging_window(store, mark, load_ts))
     assert "PartitionFilters: [isnotnull(create_date" in staged
-    assert "(create_date#" in staged and ">= 2024-01-16" in staged and "<= 2024-01-17" in staged
+    assert "GreaterThan(create_ts,2024-01-16" in staged and "LessThanOrEqual(create_ts,2024-01-17" in staged
+
+
+def test_a_load_writes_only_its_increment(spark):
+    store = loads.store_over(spark, data_folder("sf0.001"), "increment", ("staging", "raw", "duplicate_log"))
+    metrics = load_raw(store, dt.datetime(2024, 1, 24))
+    under = {layer: spark.read.parquet(store.path(layer)).count() for layer in (RAW, DUPLICATE_LOG)}
+    assert 0 < metrics.written < store.read(RAW).count()
+    assert under == {RAW: metrics.written, DUPLICATE_LOG: metrics.duplicate_groups}
+    assert not list(child_dirs(spark, store.path(STAGING)))

@@ -1,11 +1,12 @@
 """A hand-made three-cycle scenario through the stored layers, checked after every cycle."""
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from tierflow.plans import LayerStore, run_cycle
+from tierflow.plans import CycleFailed, LayerStore, replay_cycles, run_cycle
 from tierflow.plans.cycle import count_report
 from tierflow.plans.store import DUPLICATE_LOG, PRESENTATION, RAW
 from tierflow.schema import RECORD_TABLE_SCHEMA
@@ -101,3 +102,34 @@ def test_parse_stamp(spark):
 
     row = spark.range(1).select(parse_stamp("2001-01-01 00:00:00").alias("a"), parse_stamp("01/01/2001").alias("b")).first()
     assert row["a"] == D(2001, 1, 1) and row["b"] is None
+
+
+@pytest.mark.parametrize("step", [DUPLICATE_LOG, RAW, PRESENTATION, "production"])
+def test_one_rerun_finishes_a_broken_cycle(spark, store, monkeypatch, step):
+    """The last scheduled cycle breaks off while it writes ``step``, leaving half its rows there."""
+    store.append_staging(spark.createDataFrame([r for c, r in ROWS if c == 1], RECORD_TABLE_SCHEMA))
+    schedule = spark.createDataFrame([(1, CYCLES[0])], "cycle_id long, load_ts timestamp_ntz")
+    write_load, write_copy = LayerStore.write_load, LayerStore.write_copy
+
+    def broken_load(self, layer, df, load_ts):
+        write_load(self, layer, df.limit(1) if layer == step else df, load_ts)
+        if layer == step:
+            folder = f"{self.path(layer)}/{self.partitions(layer).get(load_ts, 'create_ts=2024-01-01 12%3A00%3A00')}"
+            (pathlib.Path(folder.removeprefix("file:")) / "_SUCCESS").unlink()
+            raise OSError("broken off")
+
+    def broken_copy(self, version, rows):
+        write_copy(self, version, rows.limit(1))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(LayerStore, "write_load", broken_load)
+        if step == "production":
+            patch.setattr(LayerStore, "write_copy", broken_copy)
+        with pytest.raises(KeyboardInterrupt if step == "production" else CycleFailed):
+            replay_cycles(store, schedule)
+
+    again = LayerStore(spark, store.root)
+    assert [r["cycle_id"] for r in replay_cycles(again, schedule).collect()] == [1]
+    assert tuple(count_report(again).first()) == (9, 9, 9, 12, 2)
+    assert replay_cycles(again, schedule).count() == 0

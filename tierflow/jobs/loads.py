@@ -1,8 +1,8 @@
-"""Load, publish and cycle jobs, each run in a fresh store seeded from a folder of tables.
+"""Load, publish and cycle jobs, each run in a fresh store over a folder of tables.
 
-The store lives in a new folder under the session's shared folder, so a job
-never changes the tables it was given. Each job returns what it wrote,
-read back from the store.
+The store reads the given tables in place and writes to a new folder under
+the session's shared folder, so a job neither changes nor copies what it was
+given. Each job returns what it wrote, read back from the store.
 """
 
 from __future__ import annotations
@@ -18,26 +18,19 @@ from tierflow.jobs.layers import FLOOR_SQL, LOAD_TS_SQL, STAGING_INCREMENT_SQL
 from tierflow.plans import cycle as cycles
 from tierflow.plans.loads import LoadMetrics, load_presentation, load_raw
 from tierflow.plans.publish import publish_production as publish, read_backup, snapshot_production as snapshot
-from tierflow.plans.store import PRESENTATION, RAW, STAGING, LayerStore
+from tierflow.plans.store import DUPLICATE_LOG, PRESENTATION, PRODUCTION, RAW, STAGING, LayerStore
 from tierflow.schema import PRESENTATION_SCHEMA, RECORD_TABLE_SCHEMA, TS
 from tierflow.session import new_run_dir
 from tierflow.sources.tables import TableFolder
 
 
-def seeded_store(spark: SparkSession, folder: str, label: str, layers: tuple[str, ...]) -> LayerStore:
-    """A new store under the shared folder holding copies of the named layers of ``folder``."""
-    t = TableFolder(spark, folder)
-    store = LayerStore(spark, new_run_dir(spark, label))
-    return store.seed(
-        staging=t.staging if "staging" in layers else None,
-        raw=t.raw if "raw" in layers else None,
-        duplicate_log=t.duplicate_log if "duplicate_log" in layers else None,
-        presentation=t.presentation if "presentation" in layers else None,
-        production=t.production if "production" in layers else None,
-    )
+ALL_LAYERS = (STAGING, RAW, DUPLICATE_LOG, PRESENTATION, PRODUCTION)
 
 
-ALL_LAYERS = ("staging", "raw", "duplicate_log", "presentation", "production")
+def store_over(spark: SparkSession, folder: str, label: str, layers: tuple[str, ...] = ALL_LAYERS) -> LayerStore:
+    """A new store under the shared folder that starts with the named layers of ``folder``."""
+    t = TableFolder(spark, folder)
+    return LayerStore(spark, new_run_dir(spark, label), {layer: getattr(t, layer) for layer in layers}).create()
 
 
 def _written(store: LayerStore, layer: str, metrics: LoadMetrics, schema: T.StructType) -> DataFrame:
@@ -51,7 +44,7 @@ LOAD_STAGING_TO_RAW_SQL = STAGING_INCREMENT_SQL
 
 def load_staging_to_raw(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """Load staging rows newer than raw's mark into raw; returns the rows appended."""
-    store = seeded_store(spark, folder, "load-raw", ("staging", "raw", "duplicate_log"))
+    store = store_over(spark, folder, "load-raw", ("staging", "raw", "duplicate_log"))
     metrics = load_raw(store, load_ts)
     return _written(store, RAW, metrics, RECORD_TABLE_SCHEMA)
 
@@ -67,7 +60,7 @@ FROM decision_raw, m WHERE create_ts > m.mark AND create_ts <= {LOAD_TS_SQL}
 
 def load_raw_to_presentation(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """Load raw rows newer than presentation's mark, flagged; returns the rows appended."""
-    store = seeded_store(spark, folder, "load-presentation", ("raw", "presentation"))
+    store = store_over(spark, folder, "load-presentation", ("raw", "presentation"))
     metrics = load_presentation(store, load_ts)
     return _written(store, PRESENTATION, metrics, PRESENTATION_SCHEMA)
 
@@ -98,7 +91,7 @@ SELECT 'presentation', {LOAD_TS_SQL}, (SELECT count(*) FROM pinc), (SELECT count
 
 def load_metrics(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """One cycle's raw and presentation loads: rows fetched, written and duplicate groups logged."""
-    store = seeded_store(spark, folder, "load-metrics", ("staging", "raw", "duplicate_log", "presentation"))
+    store = store_over(spark, folder, "load-metrics", ("staging", "raw", "duplicate_log", "presentation"))
     steps = [load_raw(store, load_ts), load_presentation(store, load_ts)]
     rows = [(m.step, m.load_ts, m.fetched, m.written, m.duplicate_groups) for m in steps]
     return spark.createDataFrame(rows, METRICS_SCHEMA)
@@ -109,7 +102,7 @@ PUBLISH_PRODUCTION_SQL = "SELECT uid, decision, is_good_decision, create_ts FROM
 
 def publish_production(spark: SparkSession, folder: str) -> DataFrame:
     """Replace production with a checked full copy of presentation; returns production afterwards."""
-    store = seeded_store(spark, folder, "publish", ("presentation", "production"))
+    store = store_over(spark, folder, "publish", ("presentation", "production"))
     publish(store)
     return store.production()
 
@@ -119,7 +112,7 @@ SNAPSHOT_PRODUCTION_SQL = "SELECT uid, decision, is_good_decision, create_ts FRO
 
 def snapshot_production(spark: SparkSession, folder: str) -> DataFrame:
     """Copy production to a durable backup table; returns the backup's rows."""
-    store = seeded_store(spark, folder, "snapshot", ("production",))
+    store = store_over(spark, folder, "snapshot", ("production",))
     return read_backup(store, snapshot(store))
 
 
@@ -142,7 +135,7 @@ RUN_LOAD_CYCLE_SQL = _CYCLE_COUNTS_SQL
 
 def run_load_cycle(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """Bring every layer up to date once for one load time; returns the counts of all five tables."""
-    store = seeded_store(spark, folder, "cycle", ALL_LAYERS)
+    store = store_over(spark, folder, "cycle")
     cycles.run_cycle(store, load_ts)
     return cycles.count_report(store)
 
@@ -152,7 +145,7 @@ RERUN_LOAD_CYCLE_IDEMPOTENT_SQL = _CYCLE_COUNTS_SQL
 
 def rerun_load_cycle_idempotent(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
     """Run the same cycle twice with one load time; the counts after the second equal one run's."""
-    store = seeded_store(spark, folder, "cycle-rerun", ALL_LAYERS)
+    store = store_over(spark, folder, "cycle-rerun")
     cycles.run_cycle(store, load_ts)
     cycles.run_cycle(store, load_ts)
     return cycles.count_report(store)
@@ -183,7 +176,7 @@ FROM per
 
 def replay_load_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """Run the cycle for every scheduled load time after raw's mark, reporting what each added."""
-    store = seeded_store(spark, folder, "replay", ALL_LAYERS)
+    store = store_over(spark, folder, "replay")
     return cycles.replay_cycles(store, TableFolder(spark, folder).load_cycles)
 
 
@@ -199,7 +192,7 @@ SELECT (SELECT count(*) FROM a) AS prod_count, (SELECT count(*) FROM a) AS prese
 
 def backfill_from_empty_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild raw, the duplicate log, presentation and production from staging alone, cycle by cycle."""
-    store = seeded_store(spark, folder, "backfill", ("staging",))
+    store = store_over(spark, folder, "backfill", ("staging",))
     return cycles.backfill(store, TableFolder(spark, folder).load_cycles)
 
 

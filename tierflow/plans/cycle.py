@@ -79,17 +79,27 @@ def scheduled_after(cycles: DataFrame, mark: datetime.datetime) -> list[tuple[in
     return [(r["cycle_id"], r["load_ts"]) for r in rows]
 
 
+def _unfinished(store: LayerStore, raw_mark: datetime.datetime, floor: datetime.datetime) -> bool:
+    """Whether presentation or production lacks rows of raw's newest load."""
+    return store.mark(PRESENTATION, floor) < raw_mark or store.production().count() != store.read(PRESENTATION).count()
+
+
 def replay_cycles(store: LayerStore, cycles: DataFrame, floor: datetime.datetime = FLOOR) -> DataFrame:
     """Run the cycle for every scheduled load time after raw's mark, in order (a backfill).
 
     Layers are written after every cycle, and a rerun resumes from the
-    layers' own marks. Stops at the first failed cycle. Returns one row per
-    cycle run: what it added and production's size afterwards.
+    layers' own marks. A cycle that stopped after its raw load is finished by
+    the next one, or by itself if it was the last. Stops at the first failed
+    cycle. Returns one row per cycle run: what it added and production's size
+    afterwards.
     """
     spark: SparkSession = store.spark
     mark = store.mark(RAW, floor)
+    due = scheduled_after(cycles, mark)
+    if not due and _unfinished(store, mark, floor):
+        due = [(cycles.where(F.col("load_ts") == ts_literal(mark)).agg(F.max("cycle_id")).first()[0], mark)]
     report = []
-    for cycle_id, load_ts in scheduled_after(cycles, mark):
+    for cycle_id, load_ts in due:
         result = run_cycle(store, load_ts, floor)
         report.append(
             (

@@ -3,7 +3,7 @@
 Both follow the same steps:
 
 1. Read the target's mark once, as a value, before anything is written
-   (the newest load partition of the target, from its folder names).
+   (the newest load of the target).
 2. Take ``mark < create_ts <= load_ts`` from the source. The filter reaches
    the scan: only the source partitions inside the window are listed and
    read (dates for staging, load stamps for raw), and row-group statistics
@@ -54,10 +54,9 @@ def staging_window(store: LayerStore, mark: datetime.datetime, load_ts: datetime
 def load_raw(store: LayerStore, load_ts: datetime.datetime, floor: datetime.datetime = FLOOR) -> LoadMetrics:
     """Load new staging rows into raw, logging the increment's duplicate groups first.
 
-    Duplicates are logged and still loaded. The log is written before raw,
-    so a crash between the two leaves log partitions newer than raw's mark;
-    the next attempt removes those before logging again, and both writes
-    replace their own ``load_ts`` partition, so a retry never doubles rows.
+    Duplicates are logged and still loaded. The log is written before raw
+    and counts once raw has the load, and both writes replace their own
+    ``load_ts`` folder, so a retry never doubles rows.
     """
     mark = store.mark(RAW, floor)
     if load_ts <= mark:
@@ -66,14 +65,13 @@ def load_raw(store: LayerStore, load_ts: datetime.datetime, floor: datetime.date
     if batch.isEmpty():
         return LoadMetrics("raw", load_ts, mark, 0, 0, 0)
 
-    store.discard_log_partitions_after(mark)
     groups = Observation("duplicate_groups")
     logged = log_rows(duplicate_groups(batch)).observe(groups, F.count(F.lit(1)).alias("rows"))
-    store.write_load(DUPLICATE_LOG, logged)
+    store.write_load(DUPLICATE_LOG, logged, load_ts)
 
     fetched, written = Observation("fetched"), Observation("written")
     rows = batch.observe(fetched, F.count(F.lit(1)).alias("rows")).observe(written, F.count(F.lit(1)).alias("rows"))
-    store.write_load(RAW, rows)
+    store.write_load(RAW, rows, load_ts)
     return LoadMetrics("raw", load_ts, mark, _count(fetched), _count(written), _count(groups))
 
 
@@ -86,15 +84,14 @@ def load_presentation(store: LayerStore, load_ts: datetime.datetime, floor: date
     mark = store.mark(PRESENTATION, floor)
     if load_ts <= mark:
         return LoadMetrics("presentation", load_ts, mark, 0, 0, None)
-    # Raw partitions only exist with rows in them, so no partition in the
-    # window means an empty increment, known without running a job.
-    if not store.window_partitions(RAW, mark, load_ts):
-        return LoadMetrics("presentation", load_ts, mark, 0, 0, None)
     batch = increment(store.read_window(RAW, mark, load_ts).select("uid", "decision", TS), mark, load_ts)
+    # A raw load is only written with rows in it, so one in the window needs no look at the data.
+    if not store.window_partitions(RAW, mark, load_ts) and batch.isEmpty():
+        return LoadMetrics("presentation", load_ts, mark, 0, 0, None)
 
     fetched, written = Observation("fetched"), Observation("written")
     rows = present(
         restamp(batch.observe(fetched, F.count(F.lit(1)).alias("rows")), ts_literal(load_ts), cols=("uid", "decision"))
     ).observe(written, F.count(F.lit(1)).alias("rows"))
-    store.write_load(PRESENTATION, rows)
+    store.write_load(PRESENTATION, rows, load_ts)
     return LoadMetrics("presentation", load_ts, mark, _count(fetched), _count(written), None)

@@ -51,7 +51,7 @@ def _publish_copy(store: LayerStore, action: str, source: DataFrame, rows: DataF
     if observed is not None:
         rows = source.observe(observed, F.count(F.lit(1)).alias("rows"))
     try:
-        rows.select(*PRESENTATION_COLUMNS).write.mode("errorifexists").parquet(store.copy_path(version))
+        store.write_copy(version, rows)
     except Exception as err:
         store.discard_copy(version)
         result = Reconciliation(version, None, None, False, f"copy failed: {type(err).__name__}")

@@ -14,10 +14,14 @@ Layout under ``root``:
                         version is what readers see as production
 * ``backups/``          snapshots of production
 
-Each load owns exactly one ``create_ts`` partition of its targets and writes
-it with dynamic partition overwrite, so a retried load replaces its own
-partial output instead of adding to it. Marks and increments prune by
-partition: a load reads only the partitions (and, in staging, the dates)
+A store may be laid over given tables. They are read in place and never
+changed; the folders above then hold only what was written since.
+
+Each load owns exactly one ``create_ts`` folder of its targets and replaces
+it as a whole, so a retried load never adds to its own partial output. A
+folder counts once its write has ended (Spark then adds ``_SUCCESS``), and a
+load's duplicate log once raw has that load: what a failed load leaves behind
+is never read. A load reads only the partitions (and, in staging, the dates)
 its window allows.
 
 Every read declares its schema, so partition values keep their types and
@@ -28,8 +32,8 @@ from __future__ import annotations
 
 import datetime
 import uuid
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from collections.abc import Iterable, Mapping
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +54,7 @@ STAGING = "staging"
 RAW = "raw"
 DUPLICATE_LOG = "duplicate_log"
 PRESENTATION = "presentation"
+PRODUCTION = "production"
 
 STAGING_SCHEMA = T.StructType(list(RECORD_TABLE_SCHEMA.fields) + [T.StructField("create_date", T.DateType(), True)])
 
@@ -59,7 +64,6 @@ _SCHEMAS = {
     DUPLICATE_LOG: DUPLICATE_LOG_SCHEMA,
     PRESENTATION: PRESENTATION_SCHEMA,
 }
-_PARTITION = {STAGING: "create_date", RAW: TS, DUPLICATE_LOG: TS, PRESENTATION: TS}
 
 PUBLISH_LOG_SCHEMA = T.StructType(
     [
@@ -93,10 +97,13 @@ def with_create_date(df: DataFrame) -> DataFrame:
 class LayerStore:
     """Read and write the layer tables of one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, given: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.given = dict(given or {})
+        self._given_marks: dict[str, datetime.datetime | None] = {}
         self._versions: tuple[int | None, int] | None = None
+        self._copies: set[int] = set()
 
     # ---- locations -------------------------------------------------------
     def path(self, layer: str) -> str:
@@ -122,98 +129,69 @@ class LayerStore:
         files.make_dirs(self.spark, self.publish_log_path)
         return self
 
-    def seed(
-        self,
-        staging: DataFrame | None = None,
-        raw: DataFrame | None = None,
-        duplicate_log: DataFrame | None = None,
-        presentation: DataFrame | None = None,
-        production: DataFrame | None = None,
-    ) -> "LayerStore":
-        """Create the store holding existing tables, e.g. when moving a warehouse onto it.
-
-        Columns are bound by name, never by position. The tables are
-        independent, so their copies are submitted as concurrent Spark jobs.
-        """
-        self.create()
-        writes = []
-        if staging is not None:
-            writes.append(lambda: self.append_staging(staging))
-        for layer, df in ((RAW, raw), (DUPLICATE_LOG, duplicate_log), (PRESENTATION, presentation)):
-            if df is not None:
-                writes.append(lambda layer=layer, df=df: self._append(layer, df))
-        if production is not None:
-            writes.append(lambda: self._seed_production(production))
-        with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
-            for done in [pool.submit(w) for w in writes]:
-                done.result()
-        return self
-
-    def _seed_production(self, production: DataFrame) -> None:
-        production.select(*PRESENTATION_COLUMNS).write.mode("errorifexists").parquet(self.copy_path(1))
-        n = self.read_copy(1).count()
-        self.record_publish(1, "seed", n, n, True)
-
     # ---- reads -----------------------------------------------------------
     def read(self, layer: str) -> DataFrame:
         """The whole table."""
-        return self._read_paths(layer, [self.path(layer)])
-
-    def window_partitions(self, layer: str, lower: datetime.datetime, upper: datetime.datetime) -> list[str]:
-        """Folders of the partitions that can hold ``lower < create_ts <= upper``, from their names alone."""
         if layer == STAGING:
-            chosen = [n for d, n in self.partitions(layer).items() if lower.date() <= d <= upper.date()]
+            own = self._read_paths(layer, [self.path(layer)])
         else:
-            chosen = [n for ts, n in self.partitions(layer).items() if lower < ts <= upper]
-        return sorted(chosen)
+            own = self._read_partitions(layer, self.partitions(layer).values())
+        return self._with_given(layer, own)
 
-    def read_window(self, layer: str, lower: datetime.datetime, upper: datetime.datetime) -> DataFrame:
-        """Only the partitions that can hold ``lower < create_ts <= upper``.
+    def window_partitions(self, layer: str, lower: datetime.datetime, upper: datetime.datetime) -> list[str]:
+        """Folders of this store's loads with ``lower < create_ts <= upper``, from their names alone."""
+        return sorted(n for ts, n in self.partitions(layer).items() if lower < ts <= upper)
 
-        A load thus lists and opens the files of its own window, not of the
-        whole table. Rows are not filtered here; callers apply the exact
-        stamp condition (for load-stamped layers every chosen row meets it).
+    def read_window(self, layer: str, lower: datetime.datetime, upper: datetime.datetime) -> DataFrame:
+        """Rows that can have ``lower < create_ts <= upper``; callers apply the exact condition.
 
+        Of the load-stamped layers only the folders of the window are opened.
         Staging is read from its root with a date filter that Spark turns
         into partition pruning: when the ingest stream writes staging, only
-        the files in the sink's commit log are valid, and a root read honours it.
+        the files in the sink's commit log are valid, and a root read honours
+        it. In given tables the caller's condition reaches the scan.
         """
         if layer == STAGING:
-            return self.read(STAGING).where(
+            own = self._read_paths(layer, [self.path(layer)]).where(
                 (F.col("create_date") >= F.lit(lower.date().isoformat()).cast("date"))
                 & (F.col("create_date") <= F.lit(upper.date().isoformat()).cast("date"))
             )
-        chosen = self.window_partitions(layer, lower, upper)
-        if not chosen:
-            return self.spark.createDataFrame([], _SCHEMAS[layer])
-        return self._read_paths(layer, [f"{self.path(layer)}/{n}" for n in chosen])
+        else:
+            own = self._read_partitions(layer, self.window_partitions(layer, lower, upper))
+        return self._with_given(layer, own)
+
+    def _with_given(self, layer: str, own: DataFrame) -> DataFrame:
+        if layer not in self.given:
+            return own
+        given = self.given[layer]
+        return (with_create_date(given) if layer == STAGING else given.select(*own.columns)).unionByName(own)
+
+    def _read_partitions(self, layer: str, names: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path(layer)}/{n}" for n in names]
+        return self._read_paths(layer, paths) if paths else self.spark.createDataFrame([], _SCHEMAS[layer])
 
     def _read_paths(self, layer: str, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(_SCHEMAS[layer]).option("basePath", self.path(layer))
         return reader.parquet(*paths).select(*[f.name for f in _SCHEMAS[layer].fields])
 
-    def partitions(self, layer: str) -> dict:
-        """Partition values of ``layer`` (load stamps, or dates for staging) with their folder names.
-
-        A partition folder only appears once a write has committed rows to it.
-        """
-        key = _PARTITION[layer]
-        out = {}
-        for name in files.child_dirs(self.spark, self.path(layer)):
-            k, _, value = name.partition("=")
-            if k != key or value == "__HIVE_DEFAULT_PARTITION__":
-                continue
-            text = unquote(value)
-            out[datetime.date.fromisoformat(text) if layer == STAGING else datetime.datetime.fromisoformat(text)] = name
-        return out
+    def partitions(self, layer: str) -> dict[datetime.datetime, str]:
+        """Load times of this store's finished loads of a load-stamped layer, with their folder names."""
+        names = set(files.finished_dirs(self.spark, self.path(layer)))
+        if layer == DUPLICATE_LOG:
+            # The log is written before raw, so a load that failed in between leaves one that no load stands behind.
+            names &= set(files.finished_dirs(self.spark, self.path(RAW)))
+        return {datetime.datetime.fromisoformat(unquote(n.partition("=")[2])): n for n in names}
 
     def mark(self, layer: str, floor: datetime.datetime) -> datetime.datetime:
-        """High-water mark of a load-stamped layer: its newest load partition, or ``floor``.
+        """High-water mark of a load-stamped layer: its newest load, or ``floor``.
 
-        Answered from the partition folder names, with no scan of the data.
+        This store's loads are known from their folder names; a given table
+        is asked once for its greatest stamp.
         """
-        stamps = self.partitions(layer)
-        return max(stamps) if stamps else floor
+        if layer in self.given and layer not in self._given_marks:
+            self._given_marks[layer] = self.given[layer].agg(F.max(TS)).first()[0]
+        stamps = [*self.partitions(layer), self._given_marks.get(layer)]
+        return max((s for s in stamps if s is not None), default=floor)
 
     def read_records(self, layer: str) -> DataFrame:
         """staging or raw as the six record columns."""
@@ -228,14 +206,15 @@ class LayerStore:
     def versions(self, refresh: bool = False) -> tuple[int | None, int]:
         """(newest accepted copy, next free version number).
 
-        Read from the publish log (one row per publish attempt, so a handful
-        a day) the first time, then kept up to date by this object's own
-        publishes: a store has a single writer.
+        Read from the publish log the first time, then kept up to date by
+        this object's own publishes: a store has a single writer. A number is
+        free if neither the log nor a copy that was broken off has it.
         """
         if self._versions is None or refresh:
-            rows = self.publish_log().select("version", "matches").collect()
-            accepted = [r["version"] for r in rows if r["matches"]]
-            self._versions = (max(accepted) if accepted else None, max((r["version"] for r in rows), default=0) + 1)
+            version = F.col("version")
+            known = self.publish_log().agg(F.max(F.when(F.col("matches"), version)).alias("accepted"), F.max(version).alias("tried")).first()
+            copies = [int(n.partition("=")[2]) for n in files.child_dirs(self.spark, f"{self.root}/production")]
+            self._versions = (known["accepted"], max([known["tried"] or 0, *copies]) + 1)
         return self._versions
 
     def current_version(self) -> int | None:
@@ -243,8 +222,10 @@ class LayerStore:
         return self.versions(refresh=True)[0]
 
     def production(self) -> DataFrame:
-        """Production as readers see it: the newest accepted copy, or empty."""
+        """Production as readers see it: the newest accepted copy; before the first, the given table or nothing."""
         version = self.current_version()
+        if version is None and PRODUCTION in self.given:
+            return self.given[PRODUCTION].select(*PRESENTATION_COLUMNS)
         if version is None:
             return self.spark.createDataFrame([], PRESENTATION_SCHEMA)
         return self.read_copy(version)
@@ -256,25 +237,15 @@ class LayerStore:
             self.path(STAGING)
         )
 
-    def _append(self, layer: str, df: DataFrame) -> None:
-        cols = [f.name for f in _SCHEMAS[layer].fields]
-        key = _PARTITION[layer]
-        clustered(df.select(*cols), key).write.mode("append").partitionBy(key).parquet(self.path(layer))
-
-    def write_load(self, layer: str, df: DataFrame) -> None:
-        """Write one load's rows, replacing only the load-stamp partitions they carry.
+    def write_load(self, layer: str, df: DataFrame, load_ts: datetime.datetime) -> None:
+        """Write one load's rows as its ``create_ts`` folder, replacing what an earlier attempt left there."""
+        folder = f"{TS}={quote(load_ts.isoformat(sep=' '), safe=' ')}"
+        df.select(*[f.name for f in _SCHEMAS[layer].fields if f.name != TS]).write.mode("overwrite").parquet(f"{self.path(layer)}/{folder}")
 
-        Rerunning a load with the same load time therefore replaces its own
-        output, partial or complete, and never adds a second copy.
-        """
-        cols = [f.name for f in _SCHEMAS[layer].fields]
-        (
-            df.select(*cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(_PARTITION[layer])
-            .parquet(self.path(layer))
-        )
+    def write_copy(self, version: int, rows: DataFrame) -> None:
+        """Write a copy of production; readers see it once the publish log accepts it."""
+        self._copies.add(version)
+        rows.select(*PRESENTATION_COLUMNS).write.mode("errorifexists").parquet(self.copy_path(version))
 
     def record_publish(
         self, version: int, action: str, source_count: int | None, target_count: int | None, matches: bool, detail: str | None = None
@@ -316,18 +287,9 @@ class LayerStore:
 
     # ---- housekeeping of folders the store wrote -----------------------------
     def discard_copy(self, version: int) -> None:
-        files.remove_tree(self.spark, self.copy_path(version))
-
-    def discard_log_partitions_after(self, mark: datetime.datetime) -> list[datetime.datetime]:
-        """Remove duplicate-log partitions stamped after raw's mark.
-
-        They come from raw loads that logged their duplicates and then failed
-        before appending raw; a retry logs them again.
-        """
-        stale = {ts: name for ts, name in self.partitions(DUPLICATE_LOG).items() if ts > mark}
-        for name in stale.values():
-            files.remove_tree(self.spark, f"{self.path(DUPLICATE_LOG)}/{name}")
-        return sorted(stale)
+        """Remove a copy that this object wrote; those of earlier sessions stay for their owner to expire."""
+        if version in self._copies:
+            files.remove_tree(self.spark, self.copy_path(version))
 
     def new_backup_name(self, label: str) -> str:
         return f"{label}-{uuid.uuid4().hex[:8]}"

@@ -93,8 +93,8 @@ def stream_load_raw(
             return
         load_ts = clock.load_ts(batch_id)
         rows = restamp(batch, ts_literal(load_ts))
-        store.write_load(DUPLICATE_LOG, log_rows(duplicate_groups(rows)))
-        store.write_load(RAW, rows)
+        store.write_load(DUPLICATE_LOG, log_rows(duplicate_groups(rows)), load_ts)
+        store.write_load(RAW, rows, load_ts)
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
@@ -117,7 +117,7 @@ def stream_load_presentation(
         if batch.isEmpty():
             return
         load_ts = clock.load_ts(batch_id)
-        store.write_load(PRESENTATION, present(restamp(batch, ts_literal(load_ts), cols=("uid", "decision"))))
+        store.write_load(PRESENTATION, present(restamp(batch, ts_literal(load_ts), cols=("uid", "decision"))), load_ts)
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
