@@ -44,8 +44,12 @@ class TextEncoder(dict):
         # A token is written with one character for each of its bytes.
         self.sizes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
 
+    def _encode(self, text: str) -> np.ndarray:
+        # The fast form leaves out where in the text each token lies.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._encode(text).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         # Not remembered: too long, or white space, which ``encode`` must see anew in each text.
@@ -57,7 +61,7 @@ class TextEncoder(dict):
             return
         if len(self) + len(words) > REMEMBERED_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids, "<u4")
+        ids = self._encode(" " + " ".join(words))
         ends = np.cumsum([len(w.encode()) + 1 for w in words])
         cuts = [0, *(np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1).tolist()]
         raw = ids.tobytes()
