@@ -69,3 +69,8 @@ def test_a_load_writes_only_its_increment(spark):
     assert 0 < metrics.written < store.read(RAW).count()
     assert under == {RAW: metrics.written, DUPLICATE_LOG: metrics.duplicate_groups}
     assert not list(child_dirs(spark, store.path(STAGING)))
+
+
+def test_gaps_read_offsets_only(spark):
+    text = formatted(feed.partition_offset_gaps(spark, data_folder("sf0.001")))
+    assert "value:binary" not in text and "timestamp:timestamp" not in text

@@ -88,12 +88,17 @@ def redelivered(feed: DataFrame) -> DataFrame:
 
 def offset_gaps(feed: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Maximal runs of absent offsets strictly inside each partition's observed range."""
-    h = with_history(feed, block)
-    return h.where(F.col("offset") - F.col("prev_offset") > 1).select(
+    offsets = feed.select(*POSITION, F.expr(f"`offset` div {int(block)}").alias("block"))
+    in_block = Window.partitionBy(*_PART, "block").orderBy("offset")
+    last = offsets.groupBy(*_PART, "block").agg(F.max("offset").alias("last"))
+    before = last.select(*_PART, "block", F.lag("last").over(Window.partitionBy(*_PART).orderBy("block")).alias("last_before"))
+    rows = offsets.distinct().withColumn("lag_offset", F.lag("offset").over(in_block)).join(before, [*_PART, "block"])
+    previous = F.coalesce("lag_offset", "last_before")
+    return rows.where(F.col("offset") - previous > 1).select(
         *_PART,
-        (F.col("prev_offset") + 1).alias("gap_start"),
+        (previous + 1).alias("gap_start"),
         (F.col("offset") - 1).alias("gap_end"),
-        (F.col("offset") - F.col("prev_offset") - 1).alias("missing"),
+        (F.col("offset") - previous - 1).alias("missing"),
     )
 
 
