@@ -64,7 +64,7 @@ def test_small_blocks_on_real_feed(spark):
 def test_lateness_quantiles_within_rank_error(spark):
     df = spark.read.parquet(f"{data_folder('sf0.01')}/decision_feed.parquet")
     got = {r["quantile"]: r["lateness_seconds"] for r in feed.lateness_quantiles(df).collect()}
-    h = feed.with_history(df).collect()
+    h = feed.with_prior_max(df).collect()
     values = sorted(max(0.0, (r["prior_max"] - r["timestamp"]).total_seconds()) if r["prior_max"] else 0.0 for r in h)
     n = len(values)
     import math

@@ -11,6 +11,7 @@ CASES = [
     (loads.load_metrics, loads.LOAD_METRICS_SQL),
     (loads.publish_production, loads.PUBLISH_PRODUCTION_SQL),
     (loads.snapshot_production, loads.SNAPSHOT_PRODUCTION_SQL),
+    (loads.truncate_production, loads.TRUNCATE_PRODUCTION_SQL),
     (loads.run_load_cycle, loads.RUN_LOAD_CYCLE_SQL),
     (loads.rerun_load_cycle_idempotent, loads.RERUN_LOAD_CYCLE_IDEMPOTENT_SQL),
     (loads.partition_staging_by_date, loads.PARTITION_STAGING_BY_DATE_SQL),

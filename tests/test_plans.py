@@ -74,3 +74,11 @@ def test_a_load_writes_only_its_increment(spark):
 def test_gaps_read_offsets_only(spark):
     text = formatted(feed.partition_offset_gaps(spark, data_folder("sf0.001")))
     assert "value:binary" not in text and "timestamp:timestamp" not in text
+
+
+def test_lateness_and_latest_flags_need_no_sort_aggregate(spark):
+    folder = data_folder("sf0.01")
+    late = formatted(feed.late_messages(spark, folder))
+    assert "value:binary" not in late
+    for text in (late, formatted(decisions.latest_flag_per_uid(spark, folder))):
+        assert "SortAggregate" not in text

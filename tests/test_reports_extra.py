@@ -1,14 +1,18 @@
 """Reports whose result is approximate or partly open, checked against exact computations."""
 
+import datetime
+import json
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.helpers import data_folder, duckdb_rows
-from tierflow.jobs import feed, layers
+from tests.helpers import assert_same_rows, data_folder, duckdb_rows
+from tierflow.jobs import feed, layers, loads
 from tierflow.sources.envelopes import kafka_source_options
 from tierflow.sources.jdbc import increment_query
+from tierflow.sources.tables import read_table
 from tierflow.streaming.topic import kafka_sink_options
 
 
@@ -65,3 +69,45 @@ def test_feed_summary_counts_empty_values(spark):
     got = feed.feed_partition_summary(spark, path).agg(F.sum("null_values")).first()[0]
     want = duckdb_rows(path, "SELECT count(*) FROM decision_feed WHERE value IS NULL OR octet_length(value) = 0")[0][0]
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_fields_seen_match_a_json_parser(spark, folder):
+    seen = {}
+    for value, ts in read_table(spark, data_folder(folder), "decision_feed").select("value", "timestamp").collect():
+        try:
+            message = json.loads(bytes(value or b"").decode(), parse_constant=_no_constant)
+        except ValueError:
+            continue
+        for field in message if isinstance(message, dict) else ():
+            seen.setdefault(field, []).append(ts)
+    known = {"uid", "address", "city", "zipcode", "decision"}
+    want = [(field, len(ts), min(ts), max(ts), field in known) for field, ts in seen.items()]
+    assert_same_rows(feed.message_fields_seen(spark, data_folder(folder)).collect(), want, folder)
+
+
+def _no_constant(name):
+    raise ValueError(name)
+
+
+def test_source_rows_by_sql(spark):
+    folder = data_folder("sf0.001")
+    got = loads.source_rows_by_sql(spark, folder).collect()
+    want = duckdb_rows(folder, """SELECT uid, address, city, zipcode, decision FROM decision_raw
+                                  WHERE create_ts > (SELECT max(create_ts) FROM decision_presentation)""")
+    assert_same_rows([r[:5] for r in got], want)
+    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    (stamp,) = {r["create_ts"] for r in got}
+    assert abs(now - stamp) < datetime.timedelta(minutes=5)
+    with pytest.raises(AnalysisException):
+        loads.source_rows_by_sql(spark, folder, "SELECT * FROM no_such_table")
+
+
+def test_live_cycle_loads_up_to_now(spark):
+    folder = data_folder("sf0.001")
+    (row,) = loads.run_live_cycle(spark, folder).collect()
+    # All staging rows are older than now, so the cycle takes every one after raw's mark.
+    sql = loads.RUN_LOAD_CYCLE_SQL.replace(layers.LOAD_TS_SQL, "TIMESTAMP '2100-01-01'")
+    assert_same_rows([row[1:]], duckdb_rows(folder, sql))
+    with pytest.raises(ValueError):
+        loads.run_live_cycle(spark, folder, floor="yesterday")

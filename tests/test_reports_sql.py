@@ -25,11 +25,13 @@ CASES = [
     (layers.pending_increment_counts, layers.PENDING_INCREMENT_COUNTS_SQL),
     (layers.unloaded_staging_rows, layers.UNLOADED_STAGING_ROWS_SQL),
     (layers.increment_sizes_by_cycle, layers.INCREMENT_SIZES_BY_CYCLE_SQL),
+    (layers.load_delay_by_cycle, layers.LOAD_DELAY_BY_CYCLE_SQL),
     (feed.redelivered_envelopes, feed.REDELIVERED_ENVELOPES_SQL),
     (feed.partition_offset_gaps, feed.PARTITION_OFFSET_GAPS_SQL),
     (feed.late_messages, feed.LATE_MESSAGES_SQL),
     (feed.feed_partition_summary, feed.FEED_PARTITION_SUMMARY_SQL),
     (feed.producer_retry_pairs, feed.PRODUCER_RETRY_PAIRS_SQL),
+    (decisions.contradictory_addresses, decisions.CONTRADICTORY_ADDRESSES_SQL),
     (decisions.classify_decisions, decisions.CLASSIFY_DECISIONS_SQL),
     (decisions.flag_distribution, decisions.FLAG_DISTRIBUTION_SQL),
     (decisions.flag_distribution_by_load, decisions.FLAG_DISTRIBUTION_BY_LOAD_SQL),

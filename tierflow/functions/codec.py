@@ -49,6 +49,22 @@ def parse_record(text: Column | str) -> Column:
     return F.when(whole, parsed.getItem(0))
 
 
+def _is_json(text: Column | str) -> Column:
+    """Whether the text is exactly one valid JSON value."""
+    parsed = _as_list(text, "string")
+    end = F.get_json_object(F.element_at(parsed, -1), "$.uid")
+    return F.coalesce((F.size(parsed) == 2) & (end == END_UID), F.lit(False))
+
+
+def _opens_object(text: Column | str) -> Column:
+    return _col(text).rlike(r"\A[ \t\n\r]*\{")
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether the text is exactly one valid JSON object."""
+    return _is_json(text) & _opens_object(text)
+
+
 def all_payload_null(cols: Sequence[str] = PAYLOAD) -> Column:
     """True when every payload column is NULL (an unusable message)."""
     cond = F.lit(True)
@@ -66,13 +82,11 @@ def unparsed_reason(value: Column | str, text: Column | str) -> Column:
     Meant for rows whose parsed payload is all NULL.
     """
     raw = _col(value)
-    parsed = _as_list(text, "string")
-    end = F.get_json_object(F.element_at(parsed, -1), "$.uid")
     return (
         F.when(raw.isNull(), F.lit("null"))
         .when(F.length(raw) == 0, F.lit("empty"))
-        .when(~F.coalesce((F.size(parsed) == 2) & (end == END_UID), F.lit(False)), F.lit("not_json"))
-        .when(~_col(text).rlike(r"\A[ \t\n\r]*\{"), F.lit("not_object"))
+        .when(~_is_json(text), F.lit("not_json"))
+        .when(~_opens_object(text), F.lit("not_object"))
         .otherwise(F.lit("no_fields"))
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.schema import FLOOR
@@ -60,3 +60,11 @@ def parse_stamp(text: Column | str, pattern: str = STAMP_PATTERN) -> Column:
     """Text -> ``timestamp_ntz`` with an explicit pattern; NULL when the text does not match."""
     col = F.lit(text) if isinstance(text, str) else text
     return F.try_to_timestamp(col, F.lit(pattern)).cast("timestamp_ntz")
+
+
+def read_stamp(spark: SparkSession, text: str) -> datetime.datetime:
+    """A stamp given as text in a setting, as a value; an error when it does not match the pattern."""
+    value = spark.range(1).select(parse_stamp(text)).first()[0]
+    if value is None:
+        raise ValueError(f"not a stamp of the form {STAMP_PATTERN}: {text!r}")
+    return value

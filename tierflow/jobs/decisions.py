@@ -158,3 +158,19 @@ def presentation_increment(spark: SparkSession, folder: str, load_ts: datetime.d
     t = TableFolder(spark, folder)
     rows = increment(t.raw.select("uid", "decision", TS), mark_of(t.presentation), load_ts)
     return decisions.present(restamp(rows, load_ts, cols=("uid", "decision")))
+
+
+CONTRADICTORY_ADDRESSES_SQL = r"""
+WITH r AS (SELECT trim(regexp_replace(lower(nfc_normalize(address)), '[ \t\n\r,]+', ' ', 'g'), ' ') AS address,
+                  trim(regexp_replace(lower(nfc_normalize(city)), '[ \t\n\r,]+', ' ', 'g'), ' ') AS city,
+                  decision IN ('A', 'a') AS good, create_ts
+           FROM decision_raw WHERE address IS NOT NULL AND city IS NOT NULL AND decision IS NOT NULL)
+SELECT address, city, count(*) FILTER (WHERE good) AS good_rows, count(*) FILTER (WHERE NOT good) AS other_rows,
+       max(create_ts) FILTER (WHERE good) AS last_good_load, max(create_ts) FILTER (WHERE NOT good) AS last_other_load
+FROM r WHERE address <> '' AND city <> '' GROUP BY address, city HAVING bool_or(good) AND bool_or(NOT good)
+"""
+
+
+def contradictory_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses that raw holds both good and other decisions for, to be reviewed."""
+    return decisions.contradictory_addresses(TableFolder(spark, folder).raw)

@@ -18,6 +18,11 @@ def parse_decision_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.parse(TableFolder(spark, folder).feed, keep=("partition", "offset"))
 
 
+def message_fields_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field name that messages carry, to notice renamed or new ones, which parsing drops."""
+    return messages.fields_seen(TableFolder(spark, folder).feed)
+
+
 REDELIVERED_ENVELOPES_SQL = """
 SELECT topic, partition, "offset", count(*) AS copies FROM decision_feed
 GROUP BY topic, partition, "offset" HAVING count(*) > 1

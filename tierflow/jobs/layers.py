@@ -308,3 +308,17 @@ def increment_sizes_by_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return cycles.increment_sizes(t.staging, t.load_cycles)
 
 
+LOAD_DELAY_BY_CYCLE_SQL = f"""
+WITH l AS (SELECT DISTINCT load_ts FROM load_cycles),
+d AS (SELECT l.load_ts, (epoch_us(l.load_ts) - epoch_us(s.create_ts)) // 1000000 AS delay
+      FROM (SELECT create_ts FROM decision_staging WHERE create_ts > {FLOOR_SQL}) s ASOF JOIN l ON s.create_ts <= l.load_ts)
+SELECT l.load_ts, count(delay) AS rows, quantile_disc(delay, 0.5) AS p50_seconds, quantile_disc(delay, 0.9) AS p90_seconds,
+       quantile_disc(delay, 0.99) AS p99_seconds, max(delay) AS max_seconds
+FROM l LEFT JOIN d ON d.load_ts = l.load_ts GROUP BY l.load_ts
+"""
+
+
+def load_delay_by_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scheduled load, how long its records waited between message time and load time."""
+    t = TableFolder(spark, folder)
+    return cycles.load_delays(t.staging, t.load_cycles)

@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierflow.functions.time import ts_literal
+from tierflow.functions.time import read_stamp, ts_literal
 from tierflow.jobs.layers import FLOOR_SQL, LOAD_TS_SQL, STAGING_INCREMENT_SQL
 from tierflow.plans import cycle as cycles
 from tierflow.plans.loads import LoadMetrics, load_presentation, load_raw
-from tierflow.plans.publish import publish_production as publish, read_backup, snapshot_production as snapshot
+from tierflow.plans.publish import publish_production as publish, read_backup, snapshot_production as snapshot, truncate_production as truncate
 from tierflow.plans.store import DUPLICATE_LOG, PRESENTATION, PRODUCTION, RAW, STAGING, LayerStore
 from tierflow.schema import PRESENTATION_SCHEMA, RECORD_TABLE_SCHEMA, TS
 from tierflow.session import new_run_dir
-from tierflow.sources.tables import TableFolder
+from tierflow.sources.tables import TableFolder, query_tables
 
 
 ALL_LAYERS = (STAGING, RAW, DUPLICATE_LOG, PRESENTATION, PRODUCTION)
@@ -116,6 +116,36 @@ def snapshot_production(spark: SparkSession, folder: str) -> DataFrame:
     return read_backup(store, snapshot(store))
 
 
+TRUNCATE_PRODUCTION_SQL = """
+SELECT count(*) AS rows_before, 0::BIGINT AS rows_after,
+       ['uid string', 'decision string', 'is_good_decision string', 'create_ts timestamp_ntz'] AS columns_after
+FROM decision_production
+"""
+
+
+def truncate_production(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty production and keep the table; returns its rows before and after, and its columns."""
+    store = store_over(spark, folder, "truncate", ("production",))
+    before = store.production().agg(F.count(F.lit(1)).alias("rows_before"))
+    truncate(store)
+    after = store.production()
+    columns = F.array(*[F.lit(f"{name} {kind}") for name, kind in after.dtypes])
+    return before.crossJoin(after.agg(F.count(F.lit(1)).alias("rows_after"))).withColumn("columns_after", columns)
+
+
+#: Spark SQL: what a presentation load would read, stamped with the present time.
+PRESENTATION_SOURCE_QUERY = """
+SELECT uid, address, city, zipcode, decision, convert_timezone('UTC', localtimestamp()) AS create_ts
+FROM decision_raw
+WHERE create_ts > coalesce((SELECT max(create_ts) FROM decision_presentation), to_timestamp_ntz('2001-01-01 00:00:00'))
+"""
+
+
+def source_rows_by_sql(spark: SparkSession, folder: str, query: str = PRESENTATION_SOURCE_QUERY) -> DataFrame:
+    """A load's source rows by a query of the caller's own over the tables of ``folder``, in Spark SQL."""
+    return query_tables(spark, folder, query)
+
+
 _CYCLE_COUNTS_SQL = f"""
 WITH rm AS (SELECT coalesce(max(create_ts), {FLOOR_SQL}) AS mark FROM decision_raw),
 pm AS (SELECT coalesce(max(create_ts), {FLOOR_SQL}) AS mark FROM decision_presentation),
@@ -140,6 +170,14 @@ def run_load_cycle(spark: SparkSession, folder: str, load_ts: datetime.datetime)
     return cycles.count_report(store)
 
 
+def run_live_cycle(spark: SparkSession, folder: str, floor: str = "2001-01-01 00:00:00") -> DataFrame:
+    """One load cycle by the clock: up to now less the settle delay. Returns the load time and the counts of all tables."""
+    store = store_over(spark, folder, "live-cycle")
+    load_ts = cycles.settled_load_ts()
+    cycles.run_cycle(store, load_ts, read_stamp(spark, floor))
+    return cycles.count_report(store).select(ts_literal(load_ts).alias("load_ts"), "*")
+
+
 RERUN_LOAD_CYCLE_IDEMPOTENT_SQL = _CYCLE_COUNTS_SQL
 
 

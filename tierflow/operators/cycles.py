@@ -69,6 +69,26 @@ def increment_sizes(staging: DataFrame, cycles: DataFrame, ts: str = TS) -> Data
     )
 
 
+def load_delays(staging: DataFrame, cycles: DataFrame, floor: datetime.datetime = FLOOR, ts: str = TS) -> DataFrame:
+    """Per scheduled load: its staging rows and exact quantiles of their wait from message time to load time, in seconds.
+
+    Rows are first counted per delay, of which a load has at most one for each
+    second since the load before, so no task orders single rows.
+    """
+    assigned = assign_cycles(staging.select(ts).where(F.col(ts) > ts_literal(floor)), cycles, ts)
+    counts = assigned.groupBy("load_ts", F.timestamp_diff("SECOND", F.col(ts), F.col("load_ts")).alias("delay")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    load = Window.partitionBy("load_ts")
+    ranked = counts.withColumn("upto", F.sum("n").over(load.orderBy("delay"))).withColumn("total", F.sum("n").over(load))
+    delays = ranked.groupBy("load_ts").agg(
+        F.sum("n").alias("rows"),
+        *[F.min(F.when(F.col("upto") * 100 >= F.col("total") * p, F.col("delay"))).alias(f"p{p}_seconds") for p in (50, 90, 99)],
+        F.max("delay").alias("max_seconds"),
+    )
+    return cycles.select("load_ts").distinct().join(delays, "load_ts", "left").fillna(0, "rows")
+
+
 def pending_counts(
     source: DataFrame, target: DataFrame, hop: str, load_ts: datetime.datetime, floor: datetime.datetime = FLOOR, ts: str = TS
 ) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierflow.functions.flags import good_decision_flag, is_good_decision
 from tierflow.schema import TS
@@ -75,9 +79,9 @@ def flag_mismatches(presentation: DataFrame, production: DataFrame, ts: str = TS
 def latest_flag_per_uid(presentation: DataFrame, ts: str = TS) -> DataFrame:
     """Per non-NULL uid: latest load, its rows in that load and whether any is good.
 
-    Two partially aggregated steps (per uid and load, then per uid taking the
-    greatest load with ``max`` over a struct), so a hot uid is combined
-    map-side instead of being sorted in one window task.
+    Two partially aggregated steps (per uid and load, then per uid the values
+    of the greatest load), so a hot uid is combined map-side instead of being
+    sorted in one window task.
     """
     per_load = (
         presentation.where(F.col("uid").isNotNull())
@@ -87,10 +91,51 @@ def latest_flag_per_uid(presentation: DataFrame, ts: str = TS) -> DataFrame:
             F.max(F.col("is_good_decision").eqNullSafe("true")).alias("good"),
         )
     )
-    latest = per_load.groupBy("uid").agg(F.max(F.struct(ts, "n", "good")).alias("l"))
-    return latest.select(
-        "uid",
-        F.col(f"l.{ts}").alias("last_load"),
-        F.col("l.n").alias("rows_at_last_load"),
-        F.col("l.good").alias("any_good"),
+    return per_load.groupBy("uid").agg(
+        F.max(ts).alias("last_load"),
+        F.max_by("n", ts).alias("rows_at_last_load"),
+        F.max_by("good", ts).alias("any_good"),
+    )
+
+
+@F.pandas_udf(T.StringType())
+def _composed(text: pd.Series) -> pd.Series:
+    """Unicode NFC, for which Spark has no function."""
+    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+
+def _common_form(text: str) -> Column:
+    """Composed accents, lower case, runs of white space and commas as one space, nothing around it."""
+    # ASCII text is composed already and need not go to Python.
+    composed = F.coalesce(_composed(F.when(F.col(text).rlike(r"[^\x00-\x7F]"), F.col(text))), F.col(text))
+    return F.trim(F.regexp_replace(F.lower(composed), "[ \\t\\n\\r,]+", " "))
+
+
+def contradictory_addresses(raw: DataFrame, ts: str = TS) -> DataFrame:
+    """Addresses, however written, that have both good and other decisions: rows and latest load of each kind.
+
+    Rows are counted per spelling first, so that each spelling is brought to its common form once.
+    """
+    good = good_decision_flag("decision") == "true"
+    spellings = (
+        raw.where(F.col("address").isNotNull() & F.col("city").isNotNull() & F.col("decision").isNotNull())
+        .groupBy("address", "city")
+        .agg(
+            F.count_if(good).alias("good"),
+            F.count_if(~good).alias("other"),
+            F.max(F.when(good, F.col(ts))).alias("last_good"),
+            F.max(F.when(~good, F.col(ts))).alias("last_other"),
+        )
+    )
+    return (
+        spellings.select(_common_form("address").alias("address"), _common_form("city").alias("city"), "good", "other", "last_good", "last_other")
+        .where((F.col("address") != "") & (F.col("city") != ""))
+        .groupBy("address", "city")
+        .agg(
+            F.sum("good").alias("good_rows"),
+            F.sum("other").alias("other_rows"),
+            F.max("last_good").alias("last_good_load"),
+            F.max("last_other").alias("last_other_load"),
+        )
+        .where((F.col("good_rows") > 0) & (F.col("other_rows") > 0))
     )

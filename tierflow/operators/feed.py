@@ -33,52 +33,33 @@ def positions(feed: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     )
 
 
-def _with_history(pos: DataFrame, envelopes: DataFrame, block: int) -> DataFrame:
-    """Adds, for each position, the previous position in its partition and the
-    greatest timestamp at smaller offsets: ``prev_offset``, ``prev_value``,
-    ``prev_timestamp`` and ``prior_max`` (NULL for a partition's first position).
-    """
-    in_block = Window.partitionBy(*_PART, "block").orderBy("offset")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    rows = pos.select(
-        *_PART, "block", "offset", "value", "timestamp",
-        F.lag("offset").over(in_block).alias("lag_offset"),
-        F.lag("value").over(in_block).alias("lag_value"),
-        F.lag("timestamp").over(in_block).alias("lag_timestamp"),
-        F.max("timestamp").over(before).alias("block_prior_max"),
-    )
+def _blocks(feed: DataFrame, block: int) -> DataFrame:
+    return feed.withColumn("block", F.expr(f"`offset` div {int(block)}"))
 
-    # Copies of an envelope are identical, so the per-block last position and
-    # greatest time can be taken from the envelopes directly: a map-side
-    # partial aggregate, with no de-duplication shuffle.
-    summary = (
-        envelopes.withColumn("block", F.expr(f"`offset` div {int(block)}"))
-        .groupBy(*_PART, "block")
-        .agg(
-            F.max_by(F.struct("offset", "value", "timestamp"), "offset").alias("last"),
-            F.max("timestamp").alias("block_max"),
-        )
-    )
-    by_block = Window.partitionBy(*_PART).orderBy("block")
-    carried = summary.select(
-        *_PART, "block",
-        F.lag("last").over(by_block).alias("prev_last"),
-        F.max("block_max").over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("before_max"),
-    )
-
-    joined = rows.join(carried, on=[*_PART, "block"], how="left")
-    first_in_block = F.col("lag_offset").isNull()
-    return joined.select(
-        *_PART, "offset", "value", "timestamp",
-        F.when(first_in_block, F.col("prev_last.offset")).otherwise(F.col("lag_offset")).alias("prev_offset"),
-        F.when(first_in_block, F.col("prev_last.value")).otherwise(F.col("lag_value")).alias("prev_value"),
-        F.when(first_in_block, F.col("prev_last.timestamp")).otherwise(F.col("lag_timestamp")).alias("prev_timestamp"),
-        F.greatest("block_prior_max", "before_max").alias("prior_max"),
-    )
 
+def with_prior_max(feed: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Distinct positions with their time and ``prior_max``, the greatest time at smaller offsets of the partition.
 
-def with_history(feed: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    return _with_history(positions(feed, block), feed, block)
+    ``prior_max`` is NULL for a partition's first position. Message values are not read.
+    """
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    times = _blocks(feed.groupBy(*POSITION).agg(F.max("timestamp").alias("timestamp")), block)
+    rows = times.withColumn("in_block", F.max("timestamp").over(before.partitionBy(*_PART, "block").orderBy("offset")))
+    # Copies of an envelope are identical, so a block's greatest time needs no de-duplication.
+    by_block = _blocks(feed, block).groupBy(*_PART, "block").agg(F.max("timestamp").alias("greatest"))
+    earlier = by_block.select(*_PART, "block", F.max("greatest").over(before.partitionBy(*_PART).orderBy("block")).alias("in_earlier"))
+    return rows.join(earlier, [*_PART, "block"]).select(*POSITION, "timestamp", F.greatest("in_block", "in_earlier").alias("prior_max"))
+
+
+def with_previous(feed: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Distinct positions with the position before each in its partition: ``previous`` (offset, value, timestamp)."""
+    this = F.struct("offset", "value", "timestamp")
+    rows = positions(feed, block).withColumn("in_block", F.lag(this).over(Window.partitionBy(*_PART, "block").orderBy("offset")))
+    last = _blocks(feed, block).groupBy(*_PART, "block").agg(F.max_by(this, "offset").alias("last"))
+    earlier = last.select(*_PART, "block", F.lag("last").over(Window.partitionBy(*_PART).orderBy("block")).alias("in_earlier"))
+    return rows.join(earlier, [*_PART, "block"]).select(
+        *POSITION, "value", "timestamp", F.coalesce("in_block", "in_earlier").alias("previous")
+    )
 
 
 def redelivered(feed: DataFrame) -> DataFrame:
@@ -108,7 +89,7 @@ def _seconds_between(later, earlier):
 
 def late_positions(feed: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Positions whose time is earlier than some position before them in the partition."""
-    h = with_history(feed, block)
+    h = with_prior_max(feed, block)
     return h.where(F.col("timestamp") < F.col("prior_max")).select(
         *_PART, "offset", "timestamp",
         _seconds_between(F.col("prior_max"), F.col("timestamp")).alias("lateness_seconds"),
@@ -116,7 +97,7 @@ def late_positions(feed: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
 
 
 def lateness_quantiles(
-    feed: DataFrame, quantiles=(0.5, 0.9, 0.99, 0.999), accuracy: int = 100_000, block: int = DEFAULT_BLOCK
+    feed: DataFrame, quantiles=(0.5, 0.9, 0.99, 0.999), accuracy: int = 10_000, block: int = DEFAULT_BLOCK
 ) -> DataFrame:
     """Approximate quantiles of lateness over all positions (0 when not late).
 
@@ -124,7 +105,7 @@ def lateness_quantiles(
     rows and only the sketches are combined. Rank error is at most
     ``1 / accuracy`` of the position count.
     """
-    h = with_history(feed, block)
+    h = with_prior_max(feed, block)
     lateness = F.greatest(F.lit(0.0), F.coalesce(_seconds_between(F.col("prior_max"), F.col("timestamp")), F.lit(0.0)))
     qs = list(quantiles)
     agg = h.agg(F.percentile_approx(lateness, qs, accuracy).alias("v"))
@@ -135,13 +116,11 @@ def lateness_quantiles(
 
 def retry_pairs(feed: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Positions repeating the value of the previous position in the partition (a producer retry)."""
-    h = with_history(feed, block)
-    return h.where(
-        F.col("value").isNotNull() & (F.length("value") > 0) & (F.col("value") == F.col("prev_value"))
-    ).select(
+    h = with_previous(feed, block)
+    return h.where((F.length("value") > 0) & (F.col("value") == F.col("previous.value"))).select(
         *_PART, "offset",
-        F.col("prev_offset").alias("previous_offset"),
-        F.timestamp_diff("MILLISECOND", F.col("prev_timestamp"), F.col("timestamp")).alias("delay_ms"),
+        F.col("previous.offset").alias("previous_offset"),
+        F.timestamp_diff("MILLISECOND", F.col("previous.timestamp"), F.col("timestamp")).alias("delay_ms"),
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.codec import all_payload_null, decode_value, encode_record, parse_record, unparsed_reason
+from tierflow.functions.codec import all_payload_null, decode_value, encode_record, is_json_object, parse_record, unparsed_reason
 from tierflow.functions.time import utc_instant, utc_wall_clock
 from tierflow.schema import PAYLOAD, TS
 
@@ -47,6 +47,21 @@ def unparsed(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def fields_seen(envelopes: DataFrame) -> DataFrame:
+    """Every top-level field name of the messages that are JSON objects: how many carry it, since when and until when.
+
+    ``parsed`` tells the five fields that ``parse`` keeps from those it drops.
+    """
+    text = decode_value("value")
+    objects = envelopes.where(F.is_valid_utf8(text) & is_json_object(text))
+    return (
+        objects.select("timestamp", F.explode(F.array_distinct(F.json_object_keys(text))).alias("field"))
+        .groupBy("field")
+        .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+        .withColumn("parsed", F.col("field").isin(*PAYLOAD))
+    )
+
+
 def encode(records: DataFrame) -> DataFrame:
     """Records -> envelopes ``(value, timestamp)``: JSON bytes and the stamp as a UTC instant."""
     return records.select(encode_record().alias("value"), utc_instant(TS).alias("timestamp"))

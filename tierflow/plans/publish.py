@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tierflow.plans import files
@@ -38,6 +39,14 @@ class PublishError(RuntimeError):
         self.result = result
 
 
+def _count_if_readable(source: DataFrame) -> int | None:
+    """The source's rows for the log of a failed copy; None if the source itself is what failed."""
+    try:
+        return source.count()
+    except PySparkException:
+        return None
+
+
 def _publish_copy(store: LayerStore, action: str, source: DataFrame, rows: DataFrame | None) -> Reconciliation:
     """Copy ``rows`` (``source`` itself when None) to a new version, reconcile, then switch.
 
@@ -54,8 +63,8 @@ def _publish_copy(store: LayerStore, action: str, source: DataFrame, rows: DataF
         store.write_copy(version, rows)
     except Exception as err:
         store.discard_copy(version)
-        result = Reconciliation(version, None, None, False, f"copy failed: {type(err).__name__}")
-        store.record_publish(version, action, None, None, False, result.detail)
+        result = Reconciliation(version, _count_if_readable(source), None, False, f"copy failed: {type(err).__name__}")
+        store.record_publish(version, action, result.source_count, None, False, result.detail)
         raise PublishError(result) from err
 
     source_count = int(observed.get["rows"]) if observed is not None else source.count()
@@ -79,6 +88,21 @@ def publish_production(store: LayerStore, copy_rows: DataFrame | None = None) ->
     return _publish_copy(store, "publish", store.read(PRESENTATION), copy_rows)
 
 
+def publish_history(store: LayerStore) -> DataFrame:
+    """Every attempt to publish, oldest first: version, row counts of source and copy, and whether production was switched.
+
+    ``copy_count`` is NULL for a copy that was never finished. The log has one row per publish, so numbering it is cheap.
+    """
+    published = store.publish_log().where(F.col("action") == "publish")
+    return published.select(
+        F.row_number().over(Window.orderBy("version")).cast("long").alias("attempt"),
+        "version",
+        "source_count",
+        F.col("target_count").alias("copy_count"),
+        F.col("matches").alias("switched"),
+    )
+
+
 def snapshot_production(store: LayerStore, label: str = "production") -> str:
     """Copy production to a new backup table in the store and return the backup's name.
 

@@ -56,6 +56,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def query_tables(spark: SparkSession, folder: str, query: str) -> DataFrame:
+    """The rows of a SQL query that names the tables of ``folder``.
+
+    The names hold in a session of their own, so they hide no view or table
+    of the caller's. Invalid text or an unknown table is an error at once.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    for name in TABLES:
+        read_table(own, folder, name).createOrReplaceTempView(name)
+    return own.sql(query)
+
+
 class TableFolder:
     """The seven decision tables of one folder, read on demand."""
 
