@@ -288,6 +288,18 @@ def test_secrets(spark):
     assert found[3] == found[4] == found[5] == []
 
 
+def test_secrets_that_fill_their_texts(spark):
+    # All keys here are made up for the test.
+    keys = [f"AKIA{i:016d}" if i % 2 else f"{i:032x}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(keys)), "doc_id long, text string").coalesce(1)
+    nothing = np.zeros(secret_scan.SYMBOLS**2)
+    found = {r[0]: [tuple(x) for x in r[1]] for r in docs.select("doc_id", secret_scan.secrets(nothing, F.col("text"))).collect()}
+    assert found == {i: [("access", 0, 20) if i % 2 else ("hex", 0, 32)] for i in range(40)}
+    words = docs.select(F.concat(F.lit("word_"), "doc_id").alias("text")).union(docs.select("text")).coalesce(1)
+    samples = {tuple(r) for r in secret_scan.labelled_strings(words).collect()}
+    assert samples == {(k, True) for k in keys} | {(f"word_{i}", False) for i in range(40)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     vocabulary = tokens.read_vocabulary()

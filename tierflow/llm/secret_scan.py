@@ -110,7 +110,7 @@ def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
             inside = np.concatenate([_RUNS.codes[data] != 0, [False]])
             stops = np.flatnonzero(~inside)
             begin = found.starts[first]
-            end = stops[np.searchsorted(stops, begin)]
+            end = np.minimum(stops[np.searchsorted(stops, begin)], offs[np.searchsorted(offs, begin, "right")])
             raw = data.tobytes()
             known = set(secrets)
             plain = [w for a, b in zip(begin.tolist(), end.tolist()) if b - a >= 6 and (w := raw[a:b].decode()) not in known and not base_spans(w)]
@@ -122,13 +122,14 @@ def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def _suspects(texts: pa.Array) -> tuple[list[int], list[str]]:
     """The rows that can hold a secret: with a name that secrets are assigned to, or a run as long as the shortest key."""
     data, offs = text_buffer(texts)
-    inside = np.concatenate([_RUNS.codes[data] != 0, [False]])
-    edges = np.flatnonzero(np.diff(inside.astype(np.int8), prepend=0))
-    begin, end = edges[::2], edges[1::2]
-    long = np.searchsorted(offs, begin[end - begin >= LEAST_ACCESS_KEY], "right") - 1
-    far = np.searchsorted(offs, end[end - begin >= LEAST_ACCESS_KEY] - 1, "right") - 1
+    inside = np.concatenate([[False], _RUNS.codes[data] != 0, [False]])
+    # A text's end also ends a run: the next text's bytes follow with nothing between.
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offs] = True
+    begin = np.flatnonzero(inside[1:-1] & (edge[:-1] | ~inside[:-2]))
+    end = np.flatnonzero(inside[1:-1] & (edge[1:] | ~inside[2:])) + 1
     suspect = np.zeros(len(texts), bool)
-    suspect[long] = suspect[far] = True
+    suspect[np.searchsorted(offs, begin[end - begin >= LEAST_ACCESS_KEY], "right") - 1] = True
     small = data.tobytes().lower()
     for name in NAMES:
         at = small.find(name.encode())
