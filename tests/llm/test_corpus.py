@@ -132,7 +132,7 @@ def test_repeated_lines(spark):
     base = ["the quick brown fox jumps over it", "a line that nobody else has written", "short"]
     close = ["the quick brown fax jumps over it", "The quick brown fox jumps over it!", "the quick fox jumps over it"]
     texts = ["\n".join(base), "\n".join(close), base[0] + "\n\n" + base[0], None, ""]
-    lines = [(i, k, line) for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n")) if len(line) >= line_dedup.LEAST]
+    lines = [(i, k, line) for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n")) if line]
 
     def distance(a, b):
         row = list(range(len(b) + 1))
@@ -150,6 +150,13 @@ def test_repeated_lines(spark):
     assert [found[i]["n_lines"] for i in range(5)] == [3, 3, 3, 1, 1]
 
 
+def test_short_lines_repeat_where_they_are_equal(spark):
+    texts = ["Share\n}\n \t", "Shore\n \t\nShare", "}\n\n二"]
+    found = by_id(line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [[tuple(x) for x in found[i]["lines"]] for i in range(3)] == [[(0, 0, 0), (1, 0, 1)], [(0, 1, 0), (2, 0, 0)], [(0, 0, 1), (2, 2, 2)]]
+    assert [found[i]["n_repeated"] for i in range(3)] == [0, 1, 1]
+
+
 def test_benchmark_matches(spark, docs):
     words = {i: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(t)) for i, t in TEXTS.items()}
     long = next(w for w in words.values() if len(w) > 80)

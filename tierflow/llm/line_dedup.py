@@ -7,8 +7,9 @@ its own segments and the substrings that could be a segment of a line as long
 or a little shorter. Lines meet where these are equal, and an edit distance
 kept to a band of bits around the diagonal decides.
 
-Lines shorter than LEAST bytes, such as blank ones, give structure to a text
-and never count as repeats.
+Two edits turn a very short line into almost any other, so lines shorter than
+LEAST bytes repeat only where they are equal. Blank lines give structure to a
+text and never count as repeats.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tierflow.llm.meeting import components, groups, meet, split_groups
 from tierflow.llm.tables import bit_filter, place, stored, with_likely
-from tierflow.llm.textbytes import BYTE_CODES, RADIX, blocks, mix, powers, text_buffer
+from tierflow.llm.textbytes import BYTE_CODES, RADIX, SPACE_BYTES, blocks, mix, powers, text_buffer
 from tierflow.sources.tables import read_table
 
 EDITS = 2
@@ -32,6 +33,8 @@ LEAST = 20
 TEAM = 5_000
 
 _NEWLINE = 0x0A
+_SOLID = np.ones(256, bool)
+_SOLID[SPACE_BYTES] = False
 _BAND = (1 << 64) - 1
 
 
@@ -70,16 +73,23 @@ def line_bounds(data: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _hashed_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, SubstringHashes]:
-    """Row, start, end and hash of each line that is long enough. Hashes are even."""
+    """Row, start, end and hash of each line that is not blank. Hashes are even."""
     data, offs = text_buffer(texts)
     row, start, end = line_bounds(data, offs)
-    keep = end - start >= LEAST
+    solid = np.concatenate([[0], np.cumsum(_SOLID[data])])
+    keep = solid[end] > solid[start]
     row, start, end = row[keep], start[keep], end[keep]
     found = SubstringHashes(data)
     name = mix(found.of(start, end) + (end - start).astype(np.uint64)) & ~np.uint64(1)
     return row, start, end, name.view(np.int64), found
 
 
+def _different_long_lines(start: np.ndarray, end: np.ndarray, name: np.ndarray) -> np.ndarray:
+    """One place of each different line that is long enough for edits."""
+    long = np.flatnonzero(end - start >= LEAST)
+    return long[np.unique(name[long], return_index=True)[1]]
+
+
 def line_keys(start: np.ndarray, end: np.ndarray, found: SubstringHashes) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
     """(line, key, own) of all segments and of all substrings that could be one of a line of up to EDITS fewer bytes."""
     length = end - start
@@ -153,11 +163,11 @@ def _close_lines(names: list[int], texts: list[bytes]) -> list[tuple[int, int]]:
 
 
 def line_links(docs: DataFrame) -> DataFrame:
-    """Links (a, b) between hashes of different lines that join every class. ``docs`` has id and text."""
+    """Links (a, b) between hashes of different lines that join every class of lines of LEAST bytes or more. ``docs`` has id and text."""
 
     def keys(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         _, start, end, name, found = _hashed_lines(block.column("text"))
-        _, once = np.unique(name, return_index=True)
+        once = _different_long_lines(start, end, name)
         start, end, name = start[once], end[once], name[once]
         parts = [(name[line] | own, key) for line, key, own in line_keys(start, end, found)]
         return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
@@ -179,7 +189,7 @@ def line_links(docs: DataFrame) -> DataFrame:
         for block in blocks(batches, "text"):
             _, start, end, name, _ = _hashed_lines(block.column("text"))
             raw = text_buffer(block.column("text"))[0].tobytes()
-            _, once = np.unique(name, return_index=True)
+            once = _different_long_lines(start, end, name)
             text = [raw[a:b] for a, b in zip(start[once].tolist(), end[once].tolist())]
             yield pa.record_batch([name[once], pa.array(text, pa.binary())], names=["id", "line"])
 
@@ -199,10 +209,10 @@ def line_links(docs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id, n_lines, n_repeated and lines, where each line's class first stands.
 
-    ``lines`` has an entry for every line of LEAST bytes or more: its number
-    (from 0), first_id and first_line. Lines are one class if a chain of edits
-    of EDITS bytes at most joins them; all but the first of a class are
-    repeats. A null or empty text is one empty line. Ids must be unique
+    ``lines`` has an entry for every line that is not blank: its number (from
+    0), first_id and first_line. Lines are one class if they are equal or, from
+    LEAST bytes on, if a chain of edits of EDITS bytes at most joins them; all
+    but the first of a class are repeats. A null or empty text is one empty line. Ids must be unique
     integers; other columns are not read.
     """
     docs = docs.selectExpr(f"cast(`{id_col}` as bigint) as id", f"coalesce(`{text_col}`, '') as text")
