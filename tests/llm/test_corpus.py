@@ -132,6 +132,8 @@ def test_repeated_lines(spark):
     base = ["the quick brown fox jumps over it", "a line that nobody else has written", "short"]
     close = ["the quick brown fax jumps over it", "The quick brown fox jumps over it!", "the quick fox jumps over it"]
     texts = ["\n".join(base), "\n".join(close), base[0] + "\n\n" + base[0], None, ""]
+    texts += ["这一行文字在许多文档里重复出现\nLe cafe est tres chaud ce matin\nпривет, это строка", "这一行新文字在许多文档里又重复出现\nLe café est très chaud ce matin"]
+    texts += ["这一行文字在文档里出现\nLe caféé est trèès chaud ce matin\nпривет это строкa"]
     lines = [(i, k, line) for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n")) if line]
 
     def distance(a, b):

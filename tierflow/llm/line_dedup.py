@@ -5,7 +5,8 @@ A line is cut into EDITS + 1 segments; an edit touches one segment, so one of
 them stands unchanged in the other line, near its old place. Every line gives
 its own segments and the substrings that could be a segment of a line as long
 or a little shorter. Lines meet where these are equal, and an edit distance
-kept to a band of bits around the diagonal decides.
+kept to a band of bits around the diagonal decides. Edits change characters,
+however many bytes these take.
 
 Two edits turn a very short line into almost any other, so lines shorter than
 LEAST bytes repeat only where they are equal. Blank lines give structure to a
@@ -14,6 +15,7 @@ text and never count as repeats.
 
 from __future__ import annotations
 
+import copy
 import functools
 from collections.abc import Iterator
 
@@ -56,6 +58,12 @@ class SubstringHashes:
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.down[start])
 
+    def at(self, places: np.ndarray) -> SubstringHashes:
+        """The same hashes for substrings given by numbers of these places."""
+        found = copy.copy(self)
+        found.sums, found.down = self.sums[places], self.down[places]
+        return found
+
 
 def line_bounds(data: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, start and end of every line; a row of n newlines has n + 1."""
@@ -91,12 +99,12 @@ def _different_long_lines(start: np.ndarray, end: np.ndarray, name: np.ndarray)
 
 
 def line_keys(start: np.ndarray, end: np.ndarray, found: SubstringHashes) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """(line, key, own) of all segments and of all substrings that could be one of a line of up to EDITS fewer bytes."""
+    """(line, key, own) of all segments and of all substrings that could be one of a line of up to EDITS fewer characters."""
     length = end - start
     for fewer in range(EDITS + 1):
         size = length - fewer
         for k in range(EDITS + 1):
-            # The last segments take the bytes that don't divide evenly.
+            # The last segments take the characters that don't divide evenly.
             short = size // (EDITS + 1)
             longer = size - short * (EDITS + 1)
             begin = k * short + np.maximum(0, k - (EDITS + 1 - longer))
@@ -110,23 +118,24 @@ def line_keys(start: np.ndarray, end: np.ndarray, found: SubstringHashes) -> Ite
                 yield line, key, fewer == 0 and move == 0
 
 
-def within_edits(a: bytes, b: bytes, limit: int = EDITS) -> bool:
+def within_edits(a: str, b: str, limit: int = EDITS) -> bool:
     """Whether two strings are at most ``limit`` edits (below 32) apart."""
     if len(a) < len(b):
         a, b = b, a
     if len(a) - len(b) > limit:
         return False
     # What both begin and end with needs no edits.
-    n = len(b)
-    gap = int.from_bytes(a[:n], "big") ^ int.from_bytes(b, "big")
-    head = n - (gap.bit_length() + 7) // 8
-    a, b = a[head:], b[head:]
-    gap = int.from_bytes(a[len(a) - len(b) :], "little") ^ int.from_bytes(b, "little")
-    tail = len(b) - (gap.bit_length() + 7) // 8
+    width, code = (1, "ascii") if a.isascii() and b.isascii() else (4, "utf-32-le")
+    x, y = a.encode(code, "surrogatepass"), b.encode(code, "surrogatepass")
+    gap = int.from_bytes(x[: len(y)], "big") ^ int.from_bytes(y, "big")
+    head = (len(y) - (gap.bit_length() + 7) // 8) // width
+    a, b, x, y = a[head:], b[head:], x[head * width :], y[head * width :]
+    gap = int.from_bytes(x[len(x) - len(y) :], "little") ^ int.from_bytes(y, "little")
+    tail = (len(y) - (gap.bit_length() + 7) // 8) // width
     a, b = a[: len(a) - tail], b[: len(b) - tail]
     if len(a) <= limit:
         return True
-    where: dict[int, int] = {}
+    where: dict[str, int] = {}
     for i, c in enumerate(a):
         where[c] = where.get(c, 0) | 1 << i
     # One word holds the vertical differences of the column's cells near the diagonal and moves down with it.
@@ -147,12 +156,13 @@ def within_edits(a: bytes, b: bytes, limit: int = EDITS) -> bool:
     return distance <= limit
 
 
-def _close_lines(names: list[int], texts: list[bytes]) -> list[tuple[int, int]]:
+def _close_lines(names: list[int], texts: list[str]) -> list[tuple[int, int]]:
     """Links enough to join every class of lines that are EDITS edits apart."""
     links = []
     group = np.arange(len(names))
-    # An edit changes how often at most two bytes occur, by one each, which rules most pairs out at once.
-    counts = np.stack([np.bincount(np.frombuffer(t, np.uint8) & 0x3F, minlength=64) for t in texts]).astype(np.int32)
+    # An edit changes how often at most two characters occur, by one each, which rules most pairs out at once.
+    codes = [np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
+    counts = np.stack([np.bincount(c & 0x3F, minlength=64) for c in codes]).astype(np.int32)
     for i in range(1, len(names)):
         near = (np.abs(counts[:i] - counts[i]).sum(axis=1) <= 2 * EDITS) & (group[:i] != group[i])
         for j in np.flatnonzero(near).tolist():
@@ -168,7 +178,11 @@ def line_links(docs: DataFrame) -> DataFrame:
     def keys(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         _, start, end, name, found = _hashed_lines(block.column("text"))
         once = _different_long_lines(start, end, name)
-        start, end, name = start[once], end[once], name[once]
+        name = name[once]
+        # Bytes 10xxxxxx continue a character.
+        data, _ = text_buffer(block.column("text"))
+        characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        start, end, found = np.searchsorted(characters, start[once]), np.searchsorted(characters, end[once]), found.at(characters)
         parts = [(name[line] | own, key) for line, key, own in line_keys(start, end, found)]
         return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
@@ -198,7 +212,8 @@ def line_links(docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in groups(batches, "team"):
-            links = _close_lines(part.column("id").to_pylist(), part.column("line").to_pylist())
+            texts = [line.decode("utf-8", "surrogateescape") for line in part.column("line").to_pylist()]
+            links = _close_lines(part.column("id").to_pylist(), texts)
             if links:
                 yield pa.record_batch(list(zip(*links)), names=["a", "b"])
 
@@ -211,8 +226,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     ``lines`` has an entry for every line that is not blank: its number (from
     0), first_id and first_line. Lines are one class if they are equal or, from
-    LEAST bytes on, if a chain of edits of EDITS bytes at most joins them; all
-    but the first of a class are repeats. A null or empty text is one empty line. Ids must be unique
+    LEAST bytes on, if a chain of lines that are EDITS edits apart at most joins
+    them; all but the first of a class are repeats. A null or empty text is one empty line. Ids must be unique
     integers; other columns are not read.
     """
     docs = docs.selectExpr(f"cast(`{id_col}` as bigint) as id", f"coalesce(`{text_col}`, '') as text")
