@@ -128,11 +128,16 @@ def test_blind_trie_sorts_and_measures():
         assert x[:n] == y[:n] and (n == 12 or x[n] != y[n])
 
 
-def test_repeated_lines(spark):
+@pytest.mark.parametrize("team", [None, 2])
+def test_repeated_lines(spark, monkeypatch, team):
+    if team:
+        monkeypatch.setattr(line_dedup, "TEAM", team)
     base = ["the quick brown fox jumps over it", "a line that nobody else has written", "short"]
     close = ["the quick brown fax jumps over it", "The quick brown fox jumps over it!", "the quick fox jumps over it"]
     texts = ["\n".join(base), "\n".join(close), base[0] + "\n\n" + base[0], None, ""]
     texts += ["这一行文字在许多文档里重复出现\nLe cafe est tres chaud ce matin\nпривет, это строка", "这一行新文字在许多文档里又重复出现\nLe café est très chaud ce matin"]
+    # A chain of lines two edits apart, each with copies, so that not all of a class are linked.
+    texts += ["\n".join(f"a chain of lines {'x' * k}{'y' * (9 - k)} that goes on" for k in range(10) for _ in range(1 + k % 3))]
     texts += ["这一行文字在文档里出现\nLe caféé est trèès chaud ce matin\nпривет это строкa"]
     lines = [(i, k, line) for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n")) if line]
 
@@ -148,6 +153,8 @@ def test_repeated_lines(spark):
     expected = classes(links, [x[:2] for x in lines])
     found = by_id(line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
     assert {(i, x["line"]): (x["first_id"], x["first_line"]) for i, r in found.items() for x in r["lines"]} == expected
+    linked = Counter(i for link in links for i, _ in link)
+    assert {i: r["n_links"] for i, r in found.items()} == {i: linked[i] for i in found}
     assert [found[i]["n_repeated"] for i in range(5)] == [0, 2, 2, 0, 0]
     assert [found[i]["n_lines"] for i in range(5)] == [3, 3, 3, 1, 1]
 

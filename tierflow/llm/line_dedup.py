@@ -156,24 +156,38 @@ def within_edits(a: str, b: str, limit: int = EDITS) -> bool:
     return distance <= limit
 
 
-def _close_lines(names: list[int], texts: list[str]) -> list[tuple[int, int]]:
-    """Links enough to join every class of lines that are EDITS edits apart."""
-    links = []
-    group = np.arange(len(names))
+def _close_lines(team: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lines of a team that have others EDITS edits apart: place, place of one line of its class, and how many copies the others have.
+
+    Two lines can meet in several teams. They are compared in one: at the first
+    center they share, and where that is split, in the team of their own parts.
+    """
+    texts = [line.decode("utf-8", "surrogateescape") for line in team.column("line").to_pylist()]
+    centers = [frozenset(c) for c in team.column("centers").to_pylist()]
+    here, part, other, copies = (team.column(c).to_numpy() for c in ("center", "part", "other", "copies"))
+    group, near_copies = np.arange(len(texts)), np.zeros(len(texts), np.int64)
     # An edit changes how often at most two characters occur, by one each, which rules most pairs out at once.
     codes = [np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
     counts = np.stack([np.bincount(c & 0x3F, minlength=64) for c in codes]).astype(np.int32)
-    for i in range(1, len(names)):
-        near = (np.abs(counts[:i] - counts[i]).sum(axis=1) <= 2 * EDITS) & (group[:i] != group[i])
-        for j in np.flatnonzero(near).tolist():
-            if group[i] != group[j] and within_edits(texts[i], texts[j]):
-                links.append((names[i], names[j]))
-                group[group == group[i]] = group[j]
-    return links
+    for i in range(1, len(texts)):
+        near = (np.abs(counts[:i] - counts[i]).sum(axis=1) <= 2 * EDITS) & ((part[:i] != part[i]) | (part[i] == other[i]))
+        close = [j for j in np.flatnonzero(near).tolist() if min(centers[i] & centers[j], default=None) == here[i] and within_edits(texts[i], texts[j])]
+        if close:
+            near_copies[i] += copies[close].sum()
+            near_copies[close] += copies[i]
+            joined = np.unique(group[close])
+            group[np.isin(group, joined)] = joined[0]
+            group[i] = joined[0]
+    linked = np.flatnonzero(near_copies)
+    return linked, group[linked], near_copies[linked]
 
 
 def line_links(docs: DataFrame) -> DataFrame:
-    """Links (a, b) between hashes of different lines that join every class of lines of LEAST bytes or more. ``docs`` has id and text."""
+    """Links (a, b) between hashes of lines that join every class of lines of LEAST bytes or more. ``docs`` has id and text.
+
+    The sum of ``copies`` over the links of ``a`` is the number of lines, copies
+    included, that differ from it by EDITS edits at most.
+    """
 
     def keys(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         _, start, end, name, found = _hashed_lines(block.column("text"))
@@ -204,30 +218,34 @@ def line_links(docs: DataFrame) -> DataFrame:
             _, start, end, name, _ = _hashed_lines(block.column("text"))
             raw = text_buffer(block.column("text"))[0].tobytes()
             once = _different_long_lines(start, end, name)
+            names, copies = np.unique(name, return_counts=True)
             text = [raw[a:b] for a, b in zip(start[once].tolist(), end[once].tolist())]
-            yield pa.record_batch([name[once], pa.array(text, pa.binary())], names=["id", "line"])
+            yield pa.record_batch([name[once], pa.array(text, pa.binary()), copies[np.searchsorted(names, name[once])]], names=["id", "line", "copies"])
 
-    texts = docs.select("text").mapInArrow(lines, "id long, line binary").withColumn("place", place("id"))
-    texts = with_likely(texts, wanted).where("likely").groupBy("id").agg(F.first("line").alias("line"))
+    texts = docs.select("text").mapInArrow(lines, "id long, line binary, copies long").withColumn("place", place("id"))
+    texts = with_likely(texts, wanted).where("likely").groupBy("id").agg(F.first("line").alias("line"), F.sum("copies").alias("copies"))
+    centers = members.groupBy("id").agg(F.collect_list("center").alias("centers"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in groups(batches, "team"):
-            texts = [line.decode("utf-8", "surrogateescape") for line in part.column("line").to_pylist()]
-            links = _close_lines(part.column("id").to_pylist(), texts)
-            if links:
-                yield pa.record_batch(list(zip(*links)), names=["a", "b"])
+            line, one, copies = _close_lines(part)
+            if len(line):
+                name = part.column("id").to_numpy()
+                yield pa.record_batch([name[line], name[one], copies], names=["a", "b", "copies"])
 
-    teams = split_groups(members, TEAM).join(texts, "id")
-    return teams.repartition("team").sortWithinPartitions("team").mapInArrow(compare, "a long, b long")
+    teams = split_groups(members, TEAM, "center", "part", "other").join(texts.join(centers, "id"), "id")
+    return teams.repartition("team").sortWithinPartitions("team").mapInArrow(compare, "a long, b long, copies long")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: id, n_lines, n_repeated and lines, where each line's class first stands.
+    """Per document: id, n_lines, n_repeated, n_links and lines, where each line's class first stands.
 
     ``lines`` has an entry for every line that is not blank: its number (from
     0), first_id and first_line. Lines are one class if they are equal or, from
     LEAST bytes on, if a chain of lines that are EDITS edits apart at most joins
-    them; all but the first of a class are repeats. A null or empty text is one empty line. Ids must be unique
+    them; all but the first of a class are repeats. ``n_links`` adds up, over the
+    document's lines, how many other lines of all documents each is equal to or
+    EDITS edits apart from, so all documents together have every link twice. A null or empty text is one empty line. Ids must be unique
     integers; other columns are not read.
     """
     docs = docs.selectExpr(f"cast(`{id_col}` as bigint) as id", f"coalesce(`{text_col}`, '') as text")
@@ -241,22 +259,29 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.record_batch([block.column("id").take(pa.array(row)), line, name], names=["id", "line", "name"])
 
     found = stored(docs.mapInArrow(number, "id long, line long, name long"), "lines")
-    classes = components(line_links(docs)).withColumnRenamed("id", "name")
-    firsts = found.groupBy("name").agg(F.min(F.struct("id", "line")).alias("first")).join(classes, "name", "left")
-    firsts = stored(firsts.select("name", "first", F.coalesce("component", "name").alias("component")), "line-classes")
+    links = stored(line_links(docs), "line-links")
+    classes = components(links.select("a", "b")).withColumnRenamed("id", "name")
+    near = links.groupBy(F.col("a").alias("name")).agg(F.sum("copies").alias("near"))
+    firsts = found.groupBy("name").agg(F.min(F.struct("id", "line")).alias("first"), (F.count("*") - 1).alias("equal"))
+    firsts = firsts.join(classes, "name", "left").join(near, "name", "left")
+    n_links = (F.col("equal") + F.coalesce("near", F.lit(0))).alias("n_links")
+    firsts = stored(firsts.select("name", "first", F.coalesce("component", "name").alias("component"), n_links), "line-classes")
     first_of_class = firsts.groupBy("component").agg(F.min("first").alias("first"))
-    named = firsts.select("name", "component").join(first_of_class, "component").select("name", "first")
+    named = firsts.select("name", "component", "n_links").join(first_of_class, "component").select("name", "first", "n_links")
     by_doc = (
         found.join(named, "name")
         .groupBy("id")
-        .agg(F.array_sort(F.collect_list(F.struct("line", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line")))).alias("lines"))
+        .agg(
+            F.sum("n_links").alias("n_links"),
+            F.array_sort(F.collect_list(F.struct("line", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line")))).alias("lines"),
+        )
     )
     n_lines = F.length("text") - F.length(F.replace(F.col("text"), F.lit("\n"), F.lit(""))) + 1
     repeats = F.expr("cast(size(filter(lines, x -> x.first_id <> id or x.first_line <> x.line)) as bigint)")
     return (
         docs.select("id", n_lines.cast("long").alias("n_lines"))
         .join(by_doc, "id", "left")
-        .select("id", "n_lines", F.coalesce(repeats, F.lit(0)).alias("n_repeated"), F.coalesce("lines", F.expr("array()")).alias("lines"))
+        .select("id", "n_lines", F.coalesce(repeats, F.lit(0)).alias("n_repeated"), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("lines", F.expr("array()")).alias("lines"))
     )
 
 

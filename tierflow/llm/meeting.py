@@ -106,15 +106,16 @@ def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[object
         yield current, pa.Table.from_batches(waiting)
 
 
-def split_groups(members: DataFrame, limit: int) -> DataFrame:
+def split_groups(members: DataFrame, limit: int, *more: str) -> DataFrame:
     """Add ``team``: all rows of a ``center``, or, for more than ``limit``, of every two of its parts.
 
     Whichever two rows of a center one takes, there is a team that holds both.
+    ``more`` can name center, part (the row's own) and other (the part it is brought together with) to keep them.
     """
     parts = members.groupBy("center").agg(F.ceil(F.count("*") / limit).alias("parts"))
     placed = members.join(parts, "center").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("parts"), F.lit(1)) - 1))
-    return placed.withColumn("other", other).select("id", F.xxhash64("center", F.least("part", "other"), F.greatest("part", "other")).alias("team"))
+    return placed.withColumn("other", other).select("id", F.xxhash64("center", F.least("part", "other"), F.greatest("part", "other")).alias("team"), *more)
 
 
 def components(links: DataFrame) -> DataFrame:
