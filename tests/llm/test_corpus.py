@@ -280,6 +280,12 @@ def test_curve_shards(spark, docs):
     assert (sizes["min"] == 0).all() and (sizes["max"] == sizes["count"] - 1).all() and (sizes["nunique"] == sizes["count"]).all()
 
 
+def test_shards_tell_long_texts_apart(spark):
+    rows = spark.range(400).selectExpr("id", "concat('https://example.org/', id % 8) as source")
+    shards = sharding.curve_shards(rows, "id", ["source"], 4).join(rows, "id")
+    assert [r[0] for r in shards.groupBy("shard").agg(F.countDistinct("source").alias("n")).select("n").collect()] == [2] * 4
+
+
 def test_secrets(spark):
     # All keys and passwords here are made up for the test.
     rnd = random.Random(6)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierflow.llm.tables import stored
 from tierflow.sources.tables import read_table
 
 #: Ranges per column: 2 ** BITS.
@@ -27,12 +28,18 @@ BITS = 4
 PIECES = 1_024
 
 
-def _number(docs: DataFrame, column: str) -> Column:
-    """The column as a number that sorts as its values do; texts by their first seven bytes. Null sorts first."""
-    if isinstance(docs.schema[column].dataType, T.StringType):
-        start = F.rpad(F.hex(F.substring(F.encode(F.col(column), "UTF-8"), 1, 7)), 14, "0")
-        return F.coalesce(F.conv(start, 16, 10).cast("double"), F.lit(-1.0))
-    return F.coalesce(F.col(column).cast("double"), F.lit(float("-inf")))
+def _with_numbers(rows: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
+    """Id and each column as a number, c0 on, that sorts as its values do; texts by their place among all values. Null sorts first."""
+    data = rows.select(F.col(id_col).alias("id"), *[F.col(c).alias(f"v{i}") for i, c in enumerate(columns)])
+    for i in range(len(columns)):
+        if isinstance(data.schema[f"v{i}"].dataType, T.StringType):
+            values = data.where(f"v{i} is not null").select(f"v{i}").distinct().orderBy(f"v{i}")
+            # Numbers grow along the sorted values but depend on how these are dealt out, so they are given once.
+            values = stored(values.select(f"v{i}", F.monotonically_increasing_id().cast("double").alias(f"c{i}")), "values")
+            data = data.join(values, f"v{i}", "left").withColumn(f"c{i}", F.coalesce(f"c{i}", F.lit(-1.0)))
+        else:
+            data = data.withColumn(f"c{i}", F.coalesce(F.col(f"v{i}").cast("double"), F.lit(float("-inf"))))
+    return data.select("id", *[f"c{i}" for i in range(len(columns))])
 
 
 def hilbert_index(cells: Sequence[str], bits: int = BITS) -> Column:
@@ -67,7 +74,7 @@ def curve_shards(rows: DataFrame, id_col: str, columns: Sequence[str], shards: i
     table gives no rows. Needs the named columns and a unique id; others may
     have any name.
     """
-    data = rows.select(F.col(id_col).alias("id"), *[_number(rows, c).alias(f"c{i}") for i, c in enumerate(columns)])
+    data = _with_numbers(rows, id_col, columns)
     cuts = data.agg(*[F.percentile_approx(f"c{i}", [k / 2**BITS for k in range(1, 2**BITS)], 10_000).alias(f"q{i}") for i in range(len(columns))])
     cell = [F.expr(f"coalesce(size(filter(array_distinct(q{i}), q -> q < c{i})), 0)").alias(f"c{i}") for i in range(len(columns))]
     placed = (
