@@ -42,6 +42,10 @@ FREQUENT_PAIRS = 1 << 20
 
 #: A space between two words: both tokenizers begin a token there, whatever stands before or after.
 _BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
+#: The same for texts cut at every such space.
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: Words remembered per worker, about 200 MB; beyond that it starts anew.
+REMEMBERED_WORDS = 500_000
 #: How far before a range its first token may begin.
 _LEAD = 1_000
 
@@ -63,6 +67,10 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+#: The ids of a stretch of text in A and in B.
+Ids = tuple[np.ndarray, np.ndarray]
+
+
 @dataclass
 class Linked:
     """The alignment of several stretches of text, one after another."""
@@ -101,12 +109,9 @@ class TokenPair:
             out.append((np.array(a, np.int64), np.array(b, np.int64)) if good else None)
         return out
 
-    def link(self, stretches: list[tuple[np.ndarray, np.ndarray]]) -> Linked:
-        """Align the tokens of each stretch; both tokenizers must cover the same bytes in it."""
-        a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*stretches) if stretches else ((), ())))
-        first_a = np.cumsum([0, *(len(x) for x, _ in stretches)])
+    def link(self, a: np.ndarray, b: np.ndarray, edges: np.ndarray) -> Linked:
+        """Align the tokens of stretches of text, which begin and end at these bytes, with tokens of both."""
         ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
-        edges = np.concatenate([[0], ends_a])[first_a]
         # No token ends inside the bytes that two tokens share, so each end of either closes one link.
         ends = np.union1d(ends_a, ends_b)
         links = a[np.searchsorted(ends_a, ends)] * len(self.size_b) + b[np.searchsorted(ends_b, ends)]
@@ -125,8 +130,7 @@ class TokenPair:
             written[place, width] = np.where(last, ord(mark), ord(","))
         there = written != 0
         characters = np.concatenate([[0], np.cumsum(there.sum(axis=1))])
-        first_b = np.searchsorted(ends_b, edges, "right")
-        bounds = characters[first_a + first_b].tolist()
+        bounds = characters[np.searchsorted(ends_a, edges, "right") + np.searchsorted(ends_b, edges, "right")].tolist()
         text = written[there].tobytes()
         return Linked(
             links.astype(self.link_type),
@@ -135,6 +139,74 @@ class TokenPair:
             [text[x : max(x, y - 1)] for x, y in zip(bounds, bounds[1:])],
         )
 
+    def link_each(self, stretches: list[Ids]) -> Linked:
+        a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*stretches) if stretches else ((), ())))
+        return self.link(a, b, np.cumsum([0, *(self.size_a[x].sum() for x, _ in stretches)]))
+
+
+class WordAligner:
+    """Aligns whole texts word by word, and remembers what it found for each word.
+
+    Between two words that a single space parts, both tokenizers begin a
+    token. So the alignment of a text is that of its words, and only words not
+    met before need the tokenizers.
+    """
+
+    def __init__(self, pair: TokenPair):
+        self.pair = pair
+        self.known: dict[str, tuple[bytes, bytes, int] | None] = {}
+
+    def _keep(self, words: list[str], a: np.ndarray, b: np.ndarray, edges: np.ndarray) -> None:
+        out = self.pair.link(a, b, edges)
+        n_a = np.diff(np.searchsorted(np.cumsum(self.pair.size_a[a]), edges, "right")).tolist()
+        raw, bounds = out.links.tobytes(), (out.link_first * out.links.itemsize).tolist()
+        self.known.update((w, (text, raw[x:y], n)) for w, text, x, y, n in zip(words, out.groups, bounds, bounds[1:], n_a))
+
+    def _learn(self, words: list[str]) -> None:
+        together = self.pair.encode([" ".join(words)])[0]
+        if together:
+            self._keep(words, *together, np.cumsum([0, *(len(w.encode()) + 1 for w in words)]))
+            return
+        for word, ids in zip(words, self.pair.encode(words)):
+            self.known[word] = None
+            if ids:
+                self._keep([word], *ids, np.array([0, len(word.encode()) + 1]))
+
+    def align(self, texts: list[str]) -> list[tuple[bytes, bytes, int] | None]:
+        """For each text its groups, links and number of A tokens; None where a tokenizer changes it."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        split, new, out = [], set(), []
+        for text in texts:
+            words = text.split(" ")
+            unknown = set(words).difference(self.known)
+            if any(not w or w[0].isspace() or w[-1].isspace() for w in unknown):
+                words = _SINGLE_SPACE.split(text)
+                unknown = set(words).difference(self.known)
+            split.append(words)
+            new |= unknown
+        spaced = [w for w in new if not w or w[0].isspace() or w[-1].isspace()]
+        for word in spaced:  # white space at its end would join with the next word's space
+            self._learn([word])
+        if len(new) > len(spaced):
+            self._learn(list(new.difference(spaced)))
+        for words in split:
+            found = list(map(self.known.__getitem__, words))
+            if None in found:
+                out.append(None)
+            else:
+                texts_of, links, n_a = zip(*found)
+                out.append((b";".join(texts_of), b"".join(links), sum(n_a)))
+        for word in spaced:
+            del self.known[word]
+        return out
+
+
+@functools.lru_cache(maxsize=2)
+def word_aligner(vocabulary: str, pieces: bytes) -> WordAligner:
+    """One per worker process, kept from task to task."""
+    return WordAligner(token_pair(vocabulary, pieces))
+
 
 @functools.lru_cache(maxsize=2)
 def token_pair(vocabulary: str, pieces: bytes) -> TokenPair:
@@ -159,7 +231,6 @@ def ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
         yield text[begin : stop.start() if stop else len(text)], low, len(text[begin:end].encode()) + 1
 
 
-Ids = tuple[np.ndarray, np.ndarray]
 _NONE: Ids = (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
@@ -205,7 +276,7 @@ def _record(schema: str, rows: list[dict]) -> pa.RecordBatch:
 
 def _closed(doc_id: int, pair: TokenPair, places: list[int], stretches: list[Ids]) -> list[dict]:
     """Rows for groups that are closed, with their links."""
-    out = pair.link(stretches)
+    out = pair.link_each(stretches)
     return [
         {
             "doc_id": doc_id, "place": place, "closed": True, "good": True, "n_a": len(a), "n_b": len(b), "n_groups": int(n), "groups": text,
@@ -290,24 +361,20 @@ def aligned(docs: DataFrame, vocabulary: str, pieces: bytes, id_col: str = "doc_
     """Written rows of each text's links and group counts; a long text has several, which add up."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = token_pair(vocabulary, pieces)
+        aligner = word_aligner(vocabulary, pieces)
+        width = np.dtype(aligner.pair.link_type).itemsize
         for block in blocks(batches, "text", 2 << 20):
             names, texts = block.column("doc_id").to_pylist(), [t or "" for t in block.column("text").to_pylist()]
             short = [i for i, t in enumerate(texts) if len(t) <= range_chars]
-            ids = pair.encode([texts[i] for i in short])
-            ids = [x if x and texts[i] else _NONE for x, i in zip(ids, short)]
-            out = pair.link(ids)
-            raw, bounds = memoryview(out.links.tobytes()), (out.link_first * out.links.itemsize).tolist()
-            yield _record(
-                f"{PART}, {RANGE}",
-                [
-                    {
-                        "doc_id": names[i], "n_a": len(a), "n_b": len(b), "n_groups": int(n), "links": bytes(raw[x:y]),
-                        "groups_sha256": hashlib.sha256(text).hexdigest() if text else "",
-                    }
-                    for i, (a, b), n, text, x, y in zip(short, ids, out.n_groups, out.groups, bounds, bounds[1:])
-                ],
-            )
+            rows = []
+            for i, found in zip(short, aligner.align([texts[i] for i in short])):
+                text, links, n_a = found if found and texts[i] else (b"", b"", 0)
+                n = text.count(b";") + 1 if text else 0
+                digest = hashlib.sha256(text).hexdigest() if text else ""
+                # Every end of a token closes a link; those of both, a group too.
+                n_b = len(links) // width + n - n_a
+                rows.append({"doc_id": names[i], "n_a": n_a, "n_b": n_b, "n_groups": n, "groups_sha256": digest, "links": links})
+            yield _record(f"{PART}, {RANGE}", rows)
             for i in set(range(len(texts))) - set(short):
                 for part, (text, low, high) in enumerate(ranges(texts[i], range_chars)):
                     yield _record(f"{PART}, {RANGE}", [{"doc_id": names[i], "part": part, "text": text, "low": low, "high": high}])
