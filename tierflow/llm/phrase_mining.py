@@ -15,6 +15,7 @@ needlessly, but always for one full cycle, so every count returned is exact.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -141,17 +142,19 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     last = SHARDS - 1
     while len(steps) <= last:
         step = len(steps)
-        sent = spark.sparkContext.broadcast(active)
+        sent = spark.sparkContext.broadcast(zlib.compress(active, 1))
 
         def count(batches: Iterator[pa.RecordBatch], step: int = step, sent=sent) -> Iterator[pa.RecordBatch]:
+            joined = np.frombuffer(zlib.decompress(sent.value), np.uint8)
             for block in blocks(batches, "text", 2 << 20):
                 langs = block.column("lang")
                 for lang in langs.unique().to_pylist():
-                    yield from _count(block.filter(pa.compute.equal(langs, lang)), lang, sent.value, step)
+                    yield from _count(block.filter(pa.compute.equal(langs, lang)), lang, joined, step)
 
         keys = ["lang", "words", "phrase", "slot", "since"]
         rows = shards.where(F.col("shard") == step % SHARDS).mapInArrow(count, COUNTS)
         steps.append(stored(rows.groupBy(*keys).agg(F.sum("n").alias("n")), "phrase-steps"))
+        sent.destroy()
         grown = steps[-1].where(F.col("n") >= least)
         first = step - SHARDS + 1
         if first >= 0:  # what joined in then has now seen every shard
