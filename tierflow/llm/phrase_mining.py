@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from tierflow.sources.tables import read_table
 LEAST = 10
 LONGEST = 3
 SHARDS = 4
-#: Hash values that the table of active phrases tells apart: 32 MB in each task.
+#: Hash values that the table of active phrases tells apart, a power of two: 32 MB in each task.
 SLOTS = 1 << 25
 #: Longer texts are scanned in parts of about this many bytes.
 PART_BYTES = 1 << 20
@@ -47,7 +48,8 @@ _PLAIN[0x41:0x5B] += 0x20
 _PLAIN[0x09] = SPACE
 _PLAIN[np.frombuffer(b".,;:!?\x0a\x0b\x0c\x0d", np.uint8)] = STOP
 
-COUNTS = "lang string, words int, phrase string, slot long, since int, n long"
+#: A name is the language, a line end and the phrase: one text to compare where most of the work is.
+COUNTS = "name string, since int, n long"
 
 
 def _plain(texts: pa.Array) -> list[bytes]:
@@ -100,8 +102,8 @@ def _count(part: pa.RecordBatch, lang: str, active: np.ndarray, step: int) -> It
         if len(at):
             _, first, n = np.unique(key[at], return_index=True, return_counts=True)
             at = at[first]
-            columns = [np.full(len(at), size, np.int32), _gather(data, found.starts[at], ends[at + size - 1]), (key[at] % slots).astype(np.int64), since[at], n]
-            yield pa.record_batch([pa.array([lang]).take(pa.array(np.zeros(len(at), np.int32))), *columns], names=[c.split()[0] for c in COUNTS.split(", ")])
+            name = pc.binary_join_element_wise(lang, _gather(data, found.starts[at], ends[at + size - 1]), "\n")
+            yield pa.record_batch([name, since[at], n], names=["name", "since", "n"])
         if size == LONGEST or len(key) < 2:
             break
         joined = active[(key % slots).astype(np.int64)].astype(np.int32)
@@ -112,6 +114,21 @@ def _count(part: pa.RecordBatch, lang: str, active: np.ndarray, step: int) -> It
         key = mix(key[:-1] * RADIX + single[size:])
 
 
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash values of phrases that a longer one can begin or end with, as ``_count`` makes them."""
+    for batch in batches:
+        langs, phrases = zip(*(n.rsplit("\n", 1) for n in batch.column("name").to_pylist())) if batch.num_rows else ((), ())
+        found = words(*text_buffer(pa.array(phrases, pa.string())), SPACED)
+        size = np.diff(found.first)
+        lang = np.array([xxhash.xxh64_intdigest(x) for x in langs], np.uint64)
+        single = mix(found.hashes + np.repeat(lang, size))
+        key = single[found.first[:-1]]
+        for more in range(1, LONGEST - 1):
+            longer = np.flatnonzero(size > more)
+            key[longer] = mix(key[longer] * RADIX + single[found.first[:-1][longer] + more])
+        yield pa.record_batch([key[size < LONGEST].view(np.int64)], names=["key"])
+
+
 def _deal(docs: DataFrame) -> DataFrame:
     """The plain texts, written by shard."""
 
@@ -149,11 +166,10 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
             for block in blocks(batches, "text", 2 << 20):
                 langs = block.column("lang")
                 for lang in langs.unique().to_pylist():
-                    yield from _count(block.filter(pa.compute.equal(langs, lang)), lang, joined, step)
+                    yield from _count(block.filter(pc.equal(langs, lang)), lang, joined, step)
 
-        keys = ["lang", "words", "phrase", "slot", "since"]
         rows = shards.where(F.col("shard") == step % SHARDS).mapInArrow(count, COUNTS)
-        steps.append(stored(rows.groupBy(*keys).agg(F.sum("n").alias("n")), "phrase-steps"))
+        steps.append(stored(rows.groupBy("name", "since").agg(F.sum("n").alias("n")), "phrase-steps"))
         sent.destroy()
         grown = steps[-1].where(F.col("n") >= least)
         first = step - SHARDS + 1
@@ -161,11 +177,11 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
             cycle = steps[first]
             for more in steps[first + 1 :]:
                 cycle = cycle.union(more)
-            whole = cycle.where(F.col("since") == first).groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            whole = cycle.where(F.col("since") == first).groupBy("name", "since").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
             complete.append(stored(whole, "phrases"))
             grown = grown.union(complete[-1])
-        # Places of Spark's bitmaps begin with 1.
-        places = grown.where(F.col("words") < LONGEST).select((F.col("slot") + 1).alias("place"))
+        # The remainder is that of the unsigned key, as SLOTS is a power of two; places of Spark's bitmaps begin with 1.
+        places = grown.select("name").mapInArrow(_places, "key long").select((F.pmod("key", F.lit(SLOTS)) + 1).alias("place"))
         now = np.zeros(SLOTS, bool)
         for bitmap, bits in bit_filter(places).collect():
             now[(bitmap - 1) * BITS : bitmap * BITS] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
@@ -178,8 +194,10 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
         counts = counts.union(more)
     for more in steps[1:SHARDS]:
         total = total.union(more)
-    total = total.where("words = 1").groupBy("lang").agg(F.sum("n").alias("total"))
-    return counts.select("lang", "words", "phrase", "n"), total
+    phrase = F.expr("substring_index(name, '\n', -1)")
+    lang = F.expr("left(name, length(name) - length(substring_index(name, '\n', -1)) - 1)")
+    total = total.where("since = 0").groupBy(lang.alias("lang")).agg(F.sum("n").alias("total"))
+    return counts.select(lang.alias("lang"), F.size(F.split(phrase, " ")).alias("words"), phrase.alias("phrase"), "n"), total
 
 
 def _exact(column: str) -> Column:
