@@ -31,7 +31,7 @@ def data_folder(name: str) -> str:
 
 def run_job(job, spark, folder):
     """Run a job with the load time that the SQL statements are written for, where it takes one."""
-    known = {"load_ts": SQL_LOAD_TS, "upper": SQL_SPAN_END}
+    known = {"load_ts": SQL_LOAD_TS, "upper": SQL_SPAN_END, "since": datetime.datetime(2024, 1, 12)}
     return job(spark, folder, **{k: v for k, v in known.items() if k in inspect.signature(job).parameters})
 
 

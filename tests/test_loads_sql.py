@@ -8,6 +8,8 @@ from tierflow.jobs import loads
 CASES = [
     (loads.load_staging_to_raw, loads.LOAD_STAGING_TO_RAW_SQL),
     (loads.load_raw_to_presentation, loads.LOAD_RAW_TO_PRESENTATION_SQL),
+    (loads.recover_missed_rows, loads.RECOVER_MISSED_ROWS_SQL),
+    (loads.reload_since, loads.RELOAD_SINCE_SQL),
     (loads.load_metrics, loads.LOAD_METRICS_SQL),
     (loads.publish_production, loads.PUBLISH_PRODUCTION_SQL),
     (loads.snapshot_production, loads.SNAPSHOT_PRODUCTION_SQL),

@@ -1,7 +1,6 @@
 """A hand-made three-cycle scenario through the stored layers, checked after every cycle."""
 
 import datetime as dt
-import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,11 +111,11 @@ def test_one_rerun_finishes_a_broken_cycle(spark, store, monkeypatch, step):
     write_load, write_copy = LayerStore.write_load, LayerStore.write_copy
 
     def broken_load(self, layer, df, load_ts):
-        write_load(self, layer, df.limit(1) if layer == step else df, load_ts)
         if layer == step:
-            folder = f"{self.path(layer)}/{self.partitions(layer).get(load_ts, 'create_ts=2024-01-01 12%3A00%3A00')}"
-            (pathlib.Path(folder.removeprefix("file:")) / "_SUCCESS").unlink()
+            # Files of a write that never ended: the table does not have them.
+            df.limit(1).drop("create_ts").write.parquet(f"{self.path(layer)}/create_ts=2024-01-01 12%3A00%3A00")
             raise OSError("broken off")
+        write_load(self, layer, df, load_ts)
 
     def broken_copy(self, version, rows):
         write_copy(self, version, rows.limit(1))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tierflow.functions.time import read_stamp, ts_literal
 from tierflow.jobs.layers import FLOOR_SQL, LOAD_TS_SQL, STAGING_INCREMENT_SQL
 from tierflow.plans import cycle as cycles
-from tierflow.plans.loads import LoadMetrics, load_presentation, load_raw
+from tierflow.plans.loads import LoadMetrics, load_presentation, load_raw, load_raw_with_missed
 from tierflow.plans.publish import publish_production as publish, read_backup, snapshot_production as snapshot, truncate_production as truncate
 from tierflow.plans.store import DUPLICATE_LOG, PRESENTATION, PRODUCTION, RAW, STAGING, LayerStore
 from tierflow.schema import PRESENTATION_SCHEMA, RECORD_TABLE_SCHEMA, TS
@@ -49,6 +49,25 @@ def load_staging_to_raw(spark: SparkSession, folder: str, load_ts: datetime.date
     return _written(store, RAW, metrics, RECORD_TABLE_SCHEMA)
 
 
+RECOVER_MISSED_ROWS_SQL = f"""
+WITH m AS (SELECT coalesce(max(create_ts), {FLOOR_SQL}) AS mark FROM decision_raw),
+s AS (SELECT uid, address, city, zipcode, decision, count(*) AS n FROM decision_staging, m WHERE create_ts <= mark GROUP BY ALL),
+r AS (SELECT uid, address, city, zipcode, decision, count(*) AS n FROM decision_raw GROUP BY ALL),
+missed AS (SELECT s.uid, s.address, s.city, s.zipcode, s.decision, s.n - coalesce(r.n, 0) AS n FROM s LEFT JOIN r
+           ON s.uid IS NOT DISTINCT FROM r.uid AND s.address IS NOT DISTINCT FROM r.address AND s.city IS NOT DISTINCT FROM r.city
+          AND s.zipcode IS NOT DISTINCT FROM r.zipcode AND s.decision IS NOT DISTINCT FROM r.decision)
+SELECT uid, address, city, zipcode, decision, {LOAD_TS_SQL} AS create_ts FROM missed, range(1000000) t(i) WHERE i < n AND {LOAD_TS_SQL} > (SELECT mark FROM m)
+UNION ALL
+SELECT uid, address, city, zipcode, decision, {LOAD_TS_SQL} FROM decision_staging, m WHERE create_ts > mark AND create_ts <= {LOAD_TS_SQL}
+"""
+
+
+def recover_missed_rows(spark: SparkSession, folder: str, load_ts: datetime.datetime) -> DataFrame:
+    """Load the next increment into raw with the earlier staging rows that past loads skipped; returns the rows appended."""
+    store = store_over(spark, folder, "recover", ("staging", "raw", "duplicate_log"))
+    return _written(store, RAW, load_raw_with_missed(store, load_ts), RECORD_TABLE_SCHEMA)
+
+
 _FLAG = "CASE WHEN decision IN ('A', 'a') THEN 'true' WHEN decision IS NULL THEN NULL ELSE 'false' END"
 
 LOAD_RAW_TO_PRESENTATION_SQL = f"""
@@ -218,6 +237,28 @@ def replay_load_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return cycles.replay_cycles(store, TableFolder(spark, folder).load_cycles)
 
 
+RELOAD_SINCE_SQL = f"""
+WITH rm AS (SELECT coalesce(max(create_ts), {FLOOR_SQL}) AS upto FROM decision_raw),
+due AS (SELECT DISTINCT load_ts FROM load_cycles, rm WHERE load_ts > TIMESTAMP '2024-01-12' AND load_ts <= upto),
+r AS (SELECT * FROM decision_raw WHERE create_ts <= TIMESTAMP '2024-01-12'),
+p AS (SELECT * FROM decision_presentation WHERE create_ts <= TIMESTAMP '2024-01-12'),
+again AS (SELECT s.uid, s.decision, (SELECT min(load_ts) FROM due WHERE load_ts >= s.create_ts) AS create_ts FROM decision_staging s
+          WHERE s.create_ts > (SELECT coalesce(max(create_ts), {FLOOR_SQL}) FROM r) AND s.create_ts <= (SELECT max(load_ts) FROM due)),
+waiting AS (SELECT uid, decision, (SELECT min(load_ts) FROM due) AS create_ts FROM r
+            WHERE create_ts > (SELECT coalesce(max(create_ts), {FLOOR_SQL}) FROM p) AND EXISTS (SELECT 1 FROM due))
+SELECT uid, decision, is_good_decision, create_ts FROM p
+UNION ALL SELECT uid, decision, {_FLAG}, create_ts FROM again
+UNION ALL SELECT uid, decision, {_FLAG}, create_ts FROM waiting
+"""
+
+
+def reload_since(spark: SparkSession, folder: str, since: datetime.datetime) -> DataFrame:
+    """Take back every load after ``since`` and run those of the schedule again; returns production afterwards."""
+    store = store_over(spark, folder, "reload")
+    cycles.reload_since(store, since, TableFolder(spark, folder).load_cycles)
+    return store.production()
+
+
 BACKFILL_FROM_EMPTY_LAYERS_SQL = f"""
 WITH c AS (SELECT cycle_id, load_ts, coalesce(lag(load_ts) OVER (ORDER BY load_ts, cycle_id), {FLOOR_SQL}) AS lo FROM load_cycles),
 a AS (SELECT c.cycle_id, s.uid, s.address, s.city, s.zipcode, s.decision

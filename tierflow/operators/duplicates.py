@@ -122,3 +122,22 @@ def unloaded_rows(staging: DataFrame, raw: DataFrame, mark, keys: Sequence[str]
     r = raw.select(*keys, F.lit(0).alias("s"), F.lit(1).alias("r"))
     counted = s.unionByName(r).groupBy(*keys).agg(F.sum("s").alias("s"), F.sum("r").alias("r"))
     return counted.where(F.col("s") > F.col("r")).select(*keys, (F.col("s") - F.col("r")).cast("bigint").alias("missing"))
+
+
+#: Rows that one step of ``missed_rows`` makes of one row.
+_COPIES = 10_000
+
+
+def missed_rows(staging: DataFrame, raw: DataFrame, keys: Sequence[str] = PAYLOAD) -> DataFrame:
+    """The payloads that ``staging`` has more often than ``raw``, as many times as raw lacks them.
+
+    A payload missing many times is multiplied in two steps, with its parts
+    dealt to other tasks between them.
+    """
+    s = staging.select(*keys, F.lit(1).alias("n"))
+    r = raw.select(*keys, F.lit(-1).alias("n"))
+    lacking = s.unionByName(r).groupBy(*keys).agg(F.sum("n").alias("missing")).where("missing > 0")
+    parts = lacking.withColumn("part", F.explode(F.expr(f"sequence(0, (missing - 1) div {_COPIES})")))
+    parts = parts.repartition(*keys, "part")
+    size = F.least(F.lit(_COPIES), F.col("missing") - F.col("part") * _COPIES)
+    return parts.select(*keys, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("copy")).select(*keys)

@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from tierflow.functions.time import ts_literal
 from tierflow.operators.counts import layer_counts
-from tierflow.plans.loads import LoadMetrics, load_presentation, load_raw
+from tierflow.plans import files
+from tierflow.plans.loads import LoadMetrics, load_presentation, load_raw, load_schedule
 from tierflow.plans.publish import Reconciliation, publish_production
 from tierflow.plans.store import DUPLICATE_LOG, PRESENTATION, RAW, STAGING, LayerStore
 from tierflow.schema import FLOOR
@@ -114,6 +115,30 @@ def replay_cycles(store: LayerStore, cycles: DataFrame, floor: datetime.datetime
     return spark.createDataFrame(report, CYCLE_REPORT_SCHEMA)
 
 
+def reload_since(store: LayerStore, since: datetime.datetime, cycles: DataFrame, floor: datetime.datetime = FLOOR) -> Reconciliation:
+    """Take back every load after ``since``, run the scheduled ones of that period again, and publish.
+
+    The period ends with raw's newest load when the reload first starts. It is
+    noted before anything is removed, so a rerun after a failure finishes the
+    same period. Readers of production see its old rows until the publish.
+    """
+    spark = store.spark
+    upto = None
+    if files.exists(spark, store.reload_log_path):
+        # A note for each start and end: one more start than ends means that a reload broke off.
+        notes = store.reload_log().where(F.col("since") == ts_literal(since)).groupBy("upto").agg(F.sum(F.when(F.col("finished"), -1).otherwise(1)).alias("open"))
+        upto = notes.where("open > 0").agg(F.max("upto")).first()[0]
+    if upto is None:
+        upto = store.mark(RAW, floor)
+        store.record_reload(since, upto, finished=False)
+    for layer in (PRESENTATION, DUPLICATE_LOG, RAW):
+        store.drop_loads(layer, after=since)
+    load_schedule(store, [ts for _, ts in scheduled_after(cycles, since) if ts <= upto], floor)
+    result = publish_production(store)
+    store.record_reload(since, upto, finished=True)
+    return result
+
+
 def backfill(store: LayerStore, cycles: DataFrame, floor: datetime.datetime = FLOOR) -> DataFrame:
     """Replay the whole schedule into a store whose layers start empty; returns the final counts."""
     replay_cycles(store, cycles, floor)

@@ -1,7 +1,7 @@
 """File-system calls on the cluster's file system (HDFS, S3, local) through Hadoop's API.
 
-Only used for folders the layer store manages itself: listing its
-partitions and retiring copies it wrote.
+Only used for folders the layer store manages itself: its copies of
+production and its logs.
 """
 
 from __future__ import annotations
@@ -27,12 +27,6 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def finished_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` whose write ran to its end, told by the ``_SUCCESS`` file that Spark adds last."""
-    fs, p = _fs(spark, f"{path}/*/_SUCCESS")
-    return [s.getPath().getParent().getName() for s in fs.globStatus(p) or []]
-
-
 def remove_tree(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):

@@ -1,36 +1,30 @@
-"""The layer tables, stored as Parquet folders under one root.
-
-Layout under ``root``:
+"""The layer tables of one root folder, kept as Spark tables of one database.
 
+* ``raw``, ``duplicate_log``, ``presentation``: Parquet tables with one
+  partition for each load time
 * ``staging/``          message-time records, partitioned by ``create_date``;
                         written by batch appends or by the ingest stream
                         (``streaming.ingest.ingest_to_staging`` on this path),
                         not by both
-* ``raw/``              partitioned by ``create_ts`` (the load time)
-* ``duplicate_log/``    partitioned by ``create_ts``
-* ``presentation/``     partitioned by ``create_ts``
 * ``production/v=N/``   full copies of presentation, one per publish
 * ``production_log/``   one row per publish attempt; the newest accepted
                         version is what readers see as production
+* ``reloads/``          which loads were taken back
 * ``backups/``          snapshots of production
 
-A store may be laid over given tables. They are read in place and never
-changed; the folders above then hold only what was written since.
-
-Each load owns exactly one ``create_ts`` folder of its targets and replaces
-it as a whole, so a retried load never adds to its own partial output. A
-folder counts once its write has ended (Spark then adds ``_SUCCESS``), and a
-load's duplicate log once raw has that load: what a failed load leaves behind
-is never read. A load reads only the partitions (and, in staging, the dates)
-its window allows.
+A load writes its files first and then adds its partition to the table, so
+what a broken load leaves behind is never read, and its retry replaces it. A
+query lists only the partitions that its window allows. The catalog has to
+outlive the session where several sessions use a store, as a Hive metastore does.
 
-Every read declares its schema, so partition values keep their types and
-an empty table reads as an empty DataFrame.
+A store may be laid over given tables. They are read in place and never
+changed; the tables above then hold only what was written since.
 """
 
 from __future__ import annotations
 
 import datetime
+import hashlib
 import uuid
 from collections.abc import Iterable, Mapping
 from urllib.parse import quote, unquote
@@ -78,6 +72,16 @@ PUBLISH_LOG_SCHEMA = T.StructType(
 )
 
 
+#: The layers that loads write, one partition each time.
+LOADED = (RAW, DUPLICATE_LOG, PRESENTATION)
+
+
+def _stamp(ts: datetime.datetime) -> str:
+    """A load time as Spark writes it in the name of a partition."""
+    text = ts.isoformat(sep=" ")
+    return text.rstrip("0") if ts.microsecond else text
+
+
 def clustered(df: DataFrame, key: str) -> DataFrame:
     """Rows spread over many partition values, clustered by ``key`` before a partitioned write.
 
@@ -101,7 +105,10 @@ class LayerStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.given = dict(given or {})
+        self.database = f"layers_{hashlib.md5(self.root.encode()).hexdigest()}"
         self._given_marks: dict[str, datetime.datetime | None] = {}
+        if files.exists(spark, self.reload_log_path):
+            self._cut_given(self.reload_log().agg(F.min("since")).first()[0])
         self._versions: tuple[int | None, int] | None = None
         self._copies: set[int] = set()
 
@@ -109,6 +116,9 @@ class LayerStore:
     def path(self, layer: str) -> str:
         return f"{self.root}/{layer}"
 
+    def table(self, layer: str) -> str:
+        return f"{self.database}.{layer}"
+
     def copy_path(self, version: int) -> str:
         return f"{self.root}/production/v={version}"
 
@@ -118,46 +128,45 @@ class LayerStore:
 
     # ---- creation --------------------------------------------------------
     def create(self) -> "LayerStore":
-        """Create every table empty: an empty folder, read with its declared schema.
+        """Create every table empty.
 
         The root must not exist yet, so a store is never created over data.
         """
         if files.exists(self.spark, self.root):
             raise FileExistsError(f"{self.root} already exists")
-        for layer in _SCHEMAS:
-            files.make_dirs(self.spark, self.path(layer))
-        files.make_dirs(self.spark, self.publish_log_path)
+        for path in (self.path(STAGING), self.publish_log_path):
+            files.make_dirs(self.spark, path)
+        self.spark.sql(f"CREATE DATABASE {self.database}")
+        for layer in LOADED:
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in _SCHEMAS[layer].fields)
+            self.spark.sql(f"CREATE TABLE {self.table(layer)} ({columns}) USING parquet PARTITIONED BY ({TS}) LOCATION '{self.path(layer)}'")
         return self
 
     # ---- reads -----------------------------------------------------------
     def read(self, layer: str) -> DataFrame:
         """The whole table."""
-        if layer == STAGING:
-            own = self._read_paths(layer, [self.path(layer)])
-        else:
-            own = self._read_partitions(layer, self.partitions(layer).values())
-        return self._with_given(layer, own)
+        return self._with_given(layer, self._own(layer))
 
-    def window_partitions(self, layer: str, lower: datetime.datetime, upper: datetime.datetime) -> list[str]:
-        """Folders of this store's loads with ``lower < create_ts <= upper``, from their names alone."""
-        return sorted(n for ts, n in self.partitions(layer).items() if lower < ts <= upper)
+    def _own(self, layer: str) -> DataFrame:
+        names = _SCHEMAS[layer].fieldNames()
+        if layer == STAGING:
+            return self.spark.read.schema(STAGING_SCHEMA).parquet(self.path(STAGING)).select(*names)
+        return self.spark.table(self.table(layer)).select(*names)
 
     def read_window(self, layer: str, lower: datetime.datetime, upper: datetime.datetime) -> DataFrame:
         """Rows that can have ``lower < create_ts <= upper``; callers apply the exact condition.
 
-        Of the load-stamped layers only the folders of the window are opened.
-        Staging is read from its root with a date filter that Spark turns
-        into partition pruning: when the ingest stream writes staging, only
+        The condition picks partitions: load times, or dates of staging.
+        Staging is read from its root: when the ingest stream writes it, only
         the files in the sink's commit log are valid, and a root read honours
         it. In given tables the caller's condition reaches the scan.
         """
+        own = self._own(layer)
         if layer == STAGING:
-            own = self._read_paths(layer, [self.path(layer)]).where(
-                (F.col("create_date") >= F.lit(lower.date().isoformat()).cast("date"))
-                & (F.col("create_date") <= F.lit(upper.date().isoformat()).cast("date"))
-            )
+            dates = [F.lit(t.date().isoformat()).cast("date") for t in (lower, upper)]
+            own = own.where(F.col("create_date").between(*dates))
         else:
-            own = self._read_partitions(layer, self.window_partitions(layer, lower, upper))
+            own = own.where((F.col(TS) > ts_literal(lower)) & (F.col(TS) <= ts_literal(upper)))
         return self._with_given(layer, own)
 
     def _with_given(self, layer: str, own: DataFrame) -> DataFrame:
@@ -166,27 +175,16 @@ class LayerStore:
         given = self.given[layer]
         return (with_create_date(given) if layer == STAGING else given.select(*own.columns)).unionByName(own)
 
-    def _read_partitions(self, layer: str, names: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path(layer)}/{n}" for n in names]
-        return self._read_paths(layer, paths) if paths else self.spark.createDataFrame([], _SCHEMAS[layer])
-
-    def _read_paths(self, layer: str, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(_SCHEMAS[layer]).option("basePath", self.path(layer))
-        return reader.parquet(*paths).select(*[f.name for f in _SCHEMAS[layer].fields])
-
-    def partitions(self, layer: str) -> dict[datetime.datetime, str]:
-        """Load times of this store's finished loads of a load-stamped layer, with their folder names."""
-        names = set(files.finished_dirs(self.spark, self.path(layer)))
-        if layer == DUPLICATE_LOG:
-            # The log is written before raw, so a load that failed in between leaves one that no load stands behind.
-            names &= set(files.finished_dirs(self.spark, self.path(RAW)))
-        return {datetime.datetime.fromisoformat(unquote(n.partition("=")[2])): n for n in names}
+    def partitions(self, layer: str) -> list[datetime.datetime]:
+        """Load times of this store's loads of a load-stamped layer."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.table(layer)}").collect()
+        return [datetime.datetime.fromisoformat(unquote(r[0].partition("=")[2])) for r in rows]
 
     def mark(self, layer: str, floor: datetime.datetime) -> datetime.datetime:
         """High-water mark of a load-stamped layer: its newest load, or ``floor``.
 
-        This store's loads are known from their folder names; a given table
-        is asked once for its greatest stamp.
+        This store's loads are known to the catalog; a given table is asked
+        once for its greatest stamp.
         """
         if layer in self.given and layer not in self._given_marks:
             self._given_marks[layer] = self.given[layer].agg(F.max(TS)).first()[0]
@@ -238,9 +236,46 @@ class LayerStore:
         )
 
     def write_load(self, layer: str, df: DataFrame, load_ts: datetime.datetime) -> None:
-        """Write one load's rows as its ``create_ts`` folder, replacing what an earlier attempt left there."""
-        folder = f"{TS}={quote(load_ts.isoformat(sep=' '), safe=' ')}"
-        df.select(*[f.name for f in _SCHEMAS[layer].fields if f.name != TS]).write.mode("overwrite").parquet(f"{self.path(layer)}/{folder}")
+        """Write the files of one load, replacing what an earlier attempt left there. ``add_loads`` makes them readable."""
+        names = [n for n in _SCHEMAS[layer].fieldNames() if n != TS]
+        df.select(*names).write.mode("overwrite").parquet(f"{self.path(layer)}/{TS}={quote(_stamp(load_ts), safe=' ')}")
+
+    def write_loads(self, layer: str, df: DataFrame) -> None:
+        """The same for the rows of several loads, each with its load time as ``create_ts``."""
+        rows = clustered(df.select(*_SCHEMAS[layer].fieldNames()), TS)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(TS).parquet(self.path(layer))
+
+    def add_loads(self, layer: str, load_times: Iterable[datetime.datetime]) -> None:
+        """Let readers see these loads, all at once."""
+        parts = " ".join(f"PARTITION ({TS} = '{_stamp(t)}')" for t in load_times)
+        if parts:
+            self.spark.sql(f"ALTER TABLE {self.table(layer)} ADD IF NOT EXISTS {parts}")
+            self.spark.catalog.refreshTable(self.table(layer))
+
+    def drop_loads(self, layer: str, after: datetime.datetime) -> None:
+        """Take this store's loads after a time out of a layer."""
+        parts = ", ".join(f"PARTITION ({TS} = '{_stamp(t)}')" for t in self.partitions(layer) if t > after)
+        if parts:
+            self.spark.sql(f"ALTER TABLE {self.table(layer)} DROP IF EXISTS {parts}")
+
+    # ---- taking loads back -------------------------------------------------
+    @property
+    def reload_log_path(self) -> str:
+        return f"{self.root}/reloads"
+
+    def reload_log(self) -> DataFrame:
+        return self.spark.read.schema("since timestamp_ntz, upto timestamp_ntz, finished boolean").parquet(self.reload_log_path)
+
+    def record_reload(self, since: datetime.datetime, upto: datetime.datetime | None, finished: bool) -> None:
+        row = self.spark.createDataFrame([(since, upto, finished)], "since timestamp_ntz, upto timestamp_ntz, finished boolean")
+        row.coalesce(1).write.mode("append").parquet(self.reload_log_path)
+        self._cut_given(since)
+
+    def _cut_given(self, since: datetime.datetime) -> None:
+        """Leave out given loads after ``since``: they were taken back."""
+        for layer in set(LOADED) & set(self.given):
+            self.given[layer] = self.given[layer].where(F.col(TS) <= ts_literal(since))
+        self._given_marks = {}
 
     def write_copy(self, version: int, rows: DataFrame) -> None:
         """Write a copy of production; readers see it once the publish log accepts it."""

@@ -19,10 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.functions.time import ts_literal
 from tierflow.operators.decisions import present
-from tierflow.operators.duplicates import duplicate_groups, log_rows
 from tierflow.operators.increments import restamp
 from tierflow.plans import files
-from tierflow.plans.store import DUPLICATE_LOG, PRESENTATION, RAW, LayerStore
+from tierflow.plans.loads import log_duplicates
+from tierflow.plans.store import PRESENTATION, RAW, LayerStore
 from tierflow.schema import FLOOR, TS
 from tierflow.streaming.common import with_trigger
 
@@ -93,8 +93,9 @@ def stream_load_raw(
             return
         load_ts = clock.load_ts(batch_id)
         rows = restamp(batch, ts_literal(load_ts))
-        store.write_load(DUPLICATE_LOG, log_rows(duplicate_groups(rows)), load_ts)
+        log_duplicates(store, rows, load_ts)
         store.write_load(RAW, rows, load_ts)
+        store.add_loads(RAW, [load_ts])
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
@@ -118,6 +119,7 @@ def stream_load_presentation(
             return
         load_ts = clock.load_ts(batch_id)
         store.write_load(PRESENTATION, present(restamp(batch, ts_literal(load_ts), cols=("uid", "decision"))), load_ts)
+        store.add_loads(PRESENTATION, [load_ts])
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
