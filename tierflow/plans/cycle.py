@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import dataclasses
 import datetime
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import types as T
 from tierflow.functions.time import ts_literal
 from tierflow.operators.counts import layer_counts
 from tierflow.plans import files
-from tierflow.plans.loads import LoadMetrics, load_presentation, load_raw, load_schedule
+from tierflow.plans.loads import LoadMetrics, finish_raw, load_presentation, load_raw, load_schedule, write_next_raw
 from tierflow.plans.publish import Reconciliation, publish_production
 from tierflow.plans.store import DUPLICATE_LOG, PRESENTATION, RAW, STAGING, LayerStore
 from tierflow.schema import FLOOR
@@ -39,10 +41,21 @@ class CycleResult:
     publish: Reconciliation
 
 
-def run_cycle(store: LayerStore, load_ts: datetime.datetime, floor: datetime.datetime = FLOOR) -> CycleResult:
-    """Raw load, presentation load, publish: one load time, in that order, stopping at the first failure."""
+def run_cycle(
+    store: LayerStore,
+    load_ts: datetime.datetime,
+    floor: datetime.datetime = FLOOR,
+    written: Future[LoadMetrics] | None = None,
+    after_raw: Callable[[LoadMetrics], None] | None = None,
+) -> CycleResult:
+    """Raw load, presentation load, publish: one load time, in that order, stopping at the first failure.
+
+    The raw load may have been ``written`` ahead; ``after_raw`` is called once it is finished.
+    """
     try:
-        raw = load_raw(store, load_ts, floor)
+        raw = load_raw(store, load_ts, floor) if written is None else finish_raw(store, written.result())
+        if after_raw:
+            after_raw(raw)
         presentation = load_presentation(store, load_ts, floor)
         published = publish_production(store)
     except Exception as err:
@@ -100,18 +113,20 @@ def replay_cycles(store: LayerStore, cycles: DataFrame, floor: datetime.datetime
     if not due and _unfinished(store, mark, floor):
         due = [(cycles.where(F.col("load_ts") == ts_literal(mark)).agg(F.max("cycle_id")).first()[0], mark)]
     report = []
-    for cycle_id, load_ts in due:
-        result = run_cycle(store, load_ts, floor)
-        report.append(
-            (
-                cycle_id,
-                load_ts,
-                result.raw.written,
-                result.raw.duplicate_groups,
-                result.presentation.written,
-                result.publish.target_count,
-            )
-        )
+    # While a cycle fills presentation and publishes, the next one's raw load is written, unseen until its turn.
+    with ThreadPoolExecutor(1) as ahead:
+        written = ahead.submit(write_next_raw, store, due[0][1], mark) if due else None
+        for (cycle_id, load_ts), following in zip(due, [*due[1:], None]):
+            upcoming: list[Future[LoadMetrics]] = []
+
+            def write_ahead(raw: LoadMetrics, following=following, upcoming=upcoming) -> None:
+                if following:
+                    upcoming.append(ahead.submit(write_next_raw, store, following[1], raw.load_ts if raw.written else raw.mark))
+
+            result = run_cycle(store, load_ts, floor, written, write_ahead)
+            written = upcoming[0] if upcoming else None
+            loaded = (result.raw.written, result.raw.duplicate_groups, result.presentation.written, result.publish.target_count)
+            report.append((cycle_id, load_ts, *loaded))
     return spark.createDataFrame(report, CYCLE_REPORT_SCHEMA)
 
 

@@ -59,44 +59,53 @@ def staging_window(store: LayerStore, mark: datetime.datetime, load_ts: datetime
     return increment(store.read_window(STAGING, mark, load_ts), mark, load_ts)
 
 
-def log_duplicates(store: LayerStore, batch: DataFrame, load_ts: datetime.datetime) -> tuple[int, int]:
-    """Log the groups of equal rows in one load's batch; gives its rows and groups. One job counts and logs."""
+def write_duplicates(store: LayerStore, batch: DataFrame, load_ts: datetime.datetime) -> tuple[int, int]:
+    """Write the log of the groups of equal rows in one load's batch; gives its rows and groups. One job counts and writes."""
     read, logged = Observation("batch"), Observation("groups")
     sizes = batch.groupBy(*PAYLOAD, TS).agg(F.count(F.lit(1)).alias("count")).observe(read, F.sum("count").alias("rows"))
     store.write_load(DUPLICATE_LOG, log_rows(sizes.where("count > 1").observe(logged, F.count(F.lit(1)).alias("rows"))), load_ts)
-    groups = _count(logged)
-    if groups:
-        store.add_loads(DUPLICATE_LOG, [load_ts])
-    return _count(read), groups
+    return _count(read), _count(logged)
 
 
-def _append_to_raw(store: LayerStore, rows: DataFrame, load_ts: datetime.datetime, mark: datetime.datetime) -> LoadMetrics:
-    # The log of a load that broke off before raw had it.
-    store.drop_loads(DUPLICATE_LOG, after=mark)
+def write_raw(store: LayerStore, rows: DataFrame, load_ts: datetime.datetime, mark: datetime.datetime) -> LoadMetrics:
+    """Write the duplicate log and the rows of a raw load. Readers see neither before ``finish_raw``."""
     # Both jobs read the increment, so it is kept until the load is over.
     batch = restamp(rows, load_ts).persist()
     try:
-        fetched, groups = log_duplicates(store, batch, load_ts)
+        fetched, groups = write_duplicates(store, batch, load_ts)
         if not fetched:
             return LoadMetrics("raw", load_ts, mark, 0, 0, 0)
         written = Observation("written")
         store.write_load(RAW, batch.observe(written, F.count(F.lit(1)).alias("rows")), load_ts)
-        store.add_loads(RAW, [load_ts])
         return LoadMetrics("raw", load_ts, mark, fetched, _count(written), groups)
     finally:
         batch.unpersist()
 
 
+def finish_raw(store: LayerStore, load: LoadMetrics) -> LoadMetrics:
+    """Let readers see a written raw load, its log first."""
+    if load.written:
+        # A load that broke off between log and raw may have left its log.
+        store.drop_loads(DUPLICATE_LOG, after=load.mark)
+        store.add_loads(DUPLICATE_LOG, [load.load_ts] if load.duplicate_groups else [])
+        store.add_loads(RAW, [load.load_ts])
+    return load
+
+
+def write_next_raw(store: LayerStore, load_ts: datetime.datetime, mark: datetime.datetime) -> LoadMetrics:
+    """Write the raw load of the staging rows after ``mark``, up to ``load_ts``."""
+    if load_ts <= mark:
+        return LoadMetrics("raw", load_ts, mark, 0, 0, 0)
+    return write_raw(store, staging_window(store, mark, load_ts), load_ts, mark)
+
+
 def load_raw(store: LayerStore, load_ts: datetime.datetime, floor: datetime.datetime = FLOOR) -> LoadMetrics:
     """Load new staging rows into raw, logging the increment's duplicate groups first.
 
     Duplicates are logged and still loaded. Both writes replace what an
     earlier attempt at the same load left, so a retry never doubles rows.
     """
-    mark = store.mark(RAW, floor)
-    if load_ts <= mark:
-        return LoadMetrics("raw", load_ts, mark, 0, 0, 0)
-    return _append_to_raw(store, staging_window(store, mark, load_ts), load_ts, mark)
+    return finish_raw(store, write_next_raw(store, load_ts, store.mark(RAW, floor)))
 
 
 def load_raw_with_missed(store: LayerStore, load_ts: datetime.datetime, floor: datetime.datetime = FLOOR) -> LoadMetrics:
@@ -113,7 +122,7 @@ def load_raw_with_missed(store: LayerStore, load_ts: datetime.datetime, floor: d
     earlier = store.read_records(STAGING).where(F.col(TS) <= ts_literal(mark))
     rows = missed_rows(earlier, store.read_records(RAW)).observe(missed, F.count(F.lit(1)).alias("rows"))
     both = staging_window(store, mark, load_ts).select(*PAYLOAD).unionByName(rows)
-    return dataclasses.replace(_append_to_raw(store, both, load_ts, mark), recovered=_count(missed))
+    return dataclasses.replace(finish_raw(store, write_raw(store, both, load_ts, mark)), recovered=_count(missed))
 
 
 def load_presentation(store: LayerStore, load_ts: datetime.datetime, floor: datetime.datetime = FLOOR) -> LoadMetrics:

@@ -21,8 +21,8 @@ from tierflow.functions.time import ts_literal
 from tierflow.operators.decisions import present
 from tierflow.operators.increments import restamp
 from tierflow.plans import files
-from tierflow.plans.loads import log_duplicates
-from tierflow.plans.store import PRESENTATION, RAW, LayerStore
+from tierflow.plans.loads import write_duplicates
+from tierflow.plans.store import DUPLICATE_LOG, PRESENTATION, RAW, LayerStore
 from tierflow.schema import FLOOR, TS
 from tierflow.streaming.common import with_trigger
 
@@ -93,8 +93,9 @@ def stream_load_raw(
             return
         load_ts = clock.load_ts(batch_id)
         rows = restamp(batch, ts_literal(load_ts))
-        log_duplicates(store, rows, load_ts)
+        _, groups = write_duplicates(store, rows, load_ts)
         store.write_load(RAW, rows, load_ts)
+        store.add_loads(DUPLICATE_LOG, [load_ts] if groups else [])
         store.add_loads(RAW, [load_ts])
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
