@@ -280,6 +280,23 @@ def test_curve_shards(spark, docs):
     assert (sizes["min"] == 0).all() and (sizes["max"] == sizes["count"] - 1).all() and (sizes["nunique"] == sizes["count"]).all()
 
 
+def test_shards_take_dates_and_times(spark):
+    days = spark.range(80).selectExpr("id", "date_add(date'2024-01-01', cast(id as int)) as day", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(cast(id as int)) as at")
+    for column in ("day", "at"):
+        spans = sharding.curve_shards(days, "id", [column], 4).join(days, "id").groupBy("shard").agg(F.datediff(F.max(column), F.min(column)))
+        assert sorted(r[1] for r in spans.collect()) == [19] * 4
+
+
+def test_special_tokens_in_texts():
+    vocabulary = tokens.read_vocabulary()
+    for plain in (False, True):
+        library = tokens.Tokenizer.from_str(vocabulary)
+        library.encode_special_tokens = plain
+        encoder = tokens.TextEncoder(vocabulary, plain)
+        for text in ("a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y  <|endoftext|>  z\n<|endoftext|>\n w", "a <|endoftext|> <|endoftext|> b"):
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_shards_tell_long_texts_apart(spark):
     rows = spark.range(400).selectExpr("id", "concat('https://example.org/', id % 8) as source")
     shards = sharding.curve_shards(rows, "id", ["source"], 4).join(rows, "id")

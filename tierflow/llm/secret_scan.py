@@ -185,7 +185,8 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *[F.expr(f"cast(size(filter(found, s -> s.kind = '{kind}')) as bigint)").alias(f"n_{kind}") for kind in KINDS],
+        *[F.expr(f"cast(size(filter(found, s -> s.kind = '{kind}')) as bigint)").alias(f"n_{kind}") for kind in KINDS[:3]],
         F.sha2(written("filter(found, s -> s.kind <> 'random')"), 256).alias("base_sha256"),
         written("found").alias("spans"),
+        F.expr("cast(size(filter(found, s -> s.kind = 'random')) as bigint)").alias("n_random"),
     )

@@ -38,7 +38,10 @@ def _with_numbers(rows: DataFrame, id_col: str, columns: Sequence[str]) -> DataF
             values = stored(values.select(f"v{i}", F.monotonically_increasing_id().cast("double").alias(f"c{i}")), "values")
             data = data.join(values, f"v{i}", "left").withColumn(f"c{i}", F.coalesce(f"c{i}", F.lit(-1.0)))
         else:
-            data = data.withColumn(f"c{i}", F.coalesce(F.col(f"v{i}").cast("double"), F.lit(float("-inf"))))
+            value = F.col(f"v{i}")
+            if isinstance(data.schema[f"v{i}"].dataType, (T.DateType, T.TimestampNTZType)):
+                value = F.timestamp_diff("MICROSECOND", F.expr("timestamp_ntz'1970-01-01 00:00:00'"), value.cast("timestamp_ntz"))
+            data = data.withColumn(f"c{i}", F.coalesce(value.cast("double"), F.lit(float("-inf"))))
     return data.select("id", *[f"c{i}" for i in range(len(columns))])
 
 

@@ -36,11 +36,11 @@ def read_vocabulary(path: str | None = None) -> str:
 class TextEncoder(dict):
     """Encodes texts; as a dictionary, the ids of each word that follows a space."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, plain: bool = False):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
         # A token is written with one character for each of its bytes.
         self.sizes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
 
@@ -68,7 +68,7 @@ class TextEncoder(dict):
         self.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(words, cuts, cuts[1:]))
 
     def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers. Text that names a special token is plain text."""
+        """The text's ids as little-endian unsigned 32-bit integers. The name of a special token is that token, or text if the encoder is ``plain``."""
         first, *words = text.split(" ")
         ids = list(map(self.get, words))
         if None in ids:
@@ -90,6 +90,6 @@ class TextEncoder(dict):
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(vocabulary: str) -> TextEncoder:
+def encoder(vocabulary: str, plain: bool = False) -> TextEncoder:
     """One encoder per worker process, kept from task to task."""
-    return TextEncoder(vocabulary)
+    return TextEncoder(vocabulary, plain)
