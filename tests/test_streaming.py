@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, data_folder
@@ -172,3 +173,18 @@ def test_stopping_during_a_write_skips_nothing(spark):
     query.stop()
     wait(ingest_with_skips(stream, append_batch_to(f"{run}/staging"), f"{run}/failures", f"{run}/checkpoint", DRAIN_TRIGGER))
     assert spark.read.parquet(f"{run}/staging").count() == _feed(spark).count()
+
+
+def test_a_restart_from_latest_offsets_takes_what_came_in_between(spark):
+    from tierflow.sources.envelopes import read_envelope_files
+    from tierflow.streaming.ingest import after_positions, first_positions, ingest_to_staging, read_staging
+
+    run, feed = new_run_dir(spark, "latest-restart"), _feed(spark).dropDuplicates(["topic", "partition", "offset"])
+    third = F.ntile(3).over(Window.partitionBy("topic", "partition").orderBy("offset"))
+    parts = feed.withColumn("third", third).persist()
+    for part in (1, 2, 3):
+        parts.where(F.col("third") == part).drop("third").coalesce(1).write.mode("append").parquet(f"{run}/source")
+        start = first_positions(read_envelope_files(spark, f"{run}/source"), f"{run}/checkpoint")
+        stream = after_positions(read_envelope_stream(spark, f"{run}/source"), start)
+        wait(ingest_to_staging(stream, f"{run}/staging", f"{run}/checkpoint", DRAIN_TRIGGER))
+    assert read_staging(spark, f"{run}/staging").count() == parts.where("third > 1").count()

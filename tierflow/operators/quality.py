@@ -26,7 +26,7 @@ def value_profile(staging: DataFrame, cols: Sequence[str] = PAYLOAD) -> DataFram
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     pad = rf"\A[{PADDING}]|[{PADDING}]\z".replace("\t", "\\t").replace("\n", "\\n")
     v = F.col("value")
-    return per_value.groupBy("column_name").agg(
+    profile = per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.coalesce(F.sum(F.when(v == "", F.col("n"))), F.lit(0)).cast("bigint").alias("empties"),
@@ -34,6 +34,9 @@ def value_profile(staging: DataFrame, cols: Sequence[str] = PAYLOAD) -> DataFram
         F.count(v).alias("distinct_values"),
         F.max(F.char_length(v)).cast("bigint").alias("max_chars"),
     )
+    # An empty table has a row for each column too.
+    names = staging.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+    return names.join(profile, "column_name", "left").fillna(0, ["rows", "nulls", "empties", "padded", "distinct_values"])
 
 
 def record_problems(decision_codes: Sequence[str] = ("A", "B", "C", "a", "b", "c"), floor: datetime.datetime = FLOOR):

@@ -18,7 +18,8 @@ def read_query(spark: SparkSession, url: str, sql: str, options: Mapping[str, st
     ``options`` to read a large result in parallel; a single query reads
     through one connection.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("query", sql)
+    # As a table expression, since Spark refuses to divide what is given as a query.
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", f"({sql}) query_result")
     return reader.options(**dict(options or {})).load()
 
 
