@@ -32,7 +32,7 @@ from tierflow.sources.tables import read_table
 
 LEAST = 10
 LONGEST = 3
-SHARDS = 4
+SHARDS = 3
 #: Hash values that the table of active phrases tells apart, a power of two: 32 MB in each task.
 SLOTS = 1 << 25
 #: Longer texts are scanned in parts of about this many bytes.
@@ -163,7 +163,7 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
 
         def count(batches: Iterator[pa.RecordBatch], step: int = step, sent=sent) -> Iterator[pa.RecordBatch]:
             joined = np.frombuffer(zlib.decompress(sent.value), np.uint8)
-            for block in blocks(batches, "text", 2 << 20):
+            for block in blocks(batches, "text"):
                 langs = block.column("lang")
                 for lang in langs.unique().to_pylist():
                     yield from _count(block.filter(pc.equal(langs, lang)), lang, joined, step)
