@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -77,29 +77,59 @@ def stream_load_raw(
     checkpoint: str,
     floor: datetime.datetime = FLOOR,
     trigger: Mapping[str, object] | None = None,
+    metrics_path: str | None = None,
 ) -> StreamingQuery:
     """Run the staging -> raw load continuously.
 
     Rows with ``create_ts`` after raw's mark at start are loaded; each
-    micro-batch's duplicate groups are logged before its rows go to raw.
+    micro-batch's duplicate groups are logged before its rows go to raw. With
+    ``metrics_path``, a table there gets one row for each micro-batch, also
+    for those without a row to load (see ``read_load_metrics``).
     """
     spark = staging.sparkSession
     mark, started = _first_start(spark, checkpoint, store.mark(RAW, floor))
     clock = BatchClock(spark, f"{checkpoint}/load_times", started)
-    source = staging.where(F.col(TS) > ts_literal(mark))
+    new = F.col(TS) > ts_literal(mark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        load_ts = clock.load_ts(batch_id)
-        rows = restamp(batch, ts_literal(load_ts))
-        _, groups = write_duplicates(store, rows, load_ts)
-        store.write_load(RAW, rows, load_ts)
-        store.add_loads(DUPLICATE_LOG, [load_ts] if groups else [])
-        store.add_loads(RAW, [load_ts])
-
-    writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+        # The counts and both writes read the batch.
+        batch = batch.persist()
+        try:
+            seen = batch.agg(F.count(F.lit(1)), F.count_if(new), F.min(TS), F.max(TS)).first()
+            load = _load_batch(store, batch.where(new), clock.load_ts(batch_id)) if seen[1] else (0, 0, None)
+            if metrics_path:
+                row = spark.createDataFrame([(seen[0], *load, seen[2], seen[3])], LOAD_METRICS_SCHEMA)
+                # A batch that runs again replaces its row.
+                row.coalesce(1).write.mode("overwrite").parquet(f"{metrics_path}/batch_id={int(batch_id)}")
+        finally:
+            batch.unpersist()
+
+    writer = (staging if metrics_path else staging.where(new)).writeStream.foreachBatch(handle)
+    return with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
+
+
+def _load_batch(store: LayerStore, batch: DataFrame, load_ts: datetime.datetime) -> tuple[int, int, datetime.datetime]:
+    """Load a micro-batch into raw; gives the rows written, the duplicate groups logged and the load time."""
+    rows, written = restamp(batch, ts_literal(load_ts)), Observation("written")
+    _, groups = write_duplicates(store, rows, load_ts)
+    store.write_load(RAW, rows.observe(written, F.count(F.lit(1)).alias("rows")), load_ts)
+    store.add_loads(DUPLICATE_LOG, [load_ts] if groups else [])
+    store.add_loads(RAW, [load_ts])
+    return int(written.get["rows"]), groups, load_ts
+
+
+LOAD_METRICS_SCHEMA = (
+    "received bigint, written bigint, duplicate_groups bigint, load_ts timestamp_ntz, first_message timestamp_ntz, last_message timestamp_ntz"
+)
+
+
+def read_load_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
+    """One row for each micro-batch of a continuous raw load.
+
+    It has the rows received and written, the duplicate groups logged, the load
+    time (NULL if nothing was written) and the earliest and latest message time.
+    """
+    return spark.read.schema(f"batch_id bigint, {LOAD_METRICS_SCHEMA}").parquet(metrics_path)
 
 
 def stream_load_presentation(
