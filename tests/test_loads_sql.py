@@ -12,6 +12,7 @@ CASES = [
     (loads.reload_since, loads.RELOAD_SINCE_SQL),
     (loads.load_metrics, loads.LOAD_METRICS_SQL),
     (loads.publish_production, loads.PUBLISH_PRODUCTION_SQL),
+    (loads.publish_without_duplicates, loads.PUBLISH_WITHOUT_DUPLICATES_SQL),
     (loads.snapshot_production, loads.SNAPSHOT_PRODUCTION_SQL),
     (loads.truncate_production, loads.TRUNCATE_PRODUCTION_SQL),
     (loads.run_load_cycle, loads.RUN_LOAD_CYCLE_SQL),

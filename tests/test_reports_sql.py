@@ -39,6 +39,7 @@ CASES = [
     (decisions.good_rate_by_message_day, decisions.GOOD_RATE_BY_MESSAGE_DAY_SQL),
     (decisions.flag_consistency_check, decisions.FLAG_CONSISTENCY_CHECK_SQL),
     (decisions.latest_flag_per_uid, decisions.LATEST_FLAG_PER_UID_SQL),
+    (decisions.decision_history, decisions.DECISION_HISTORY_SQL),
     (decisions.staging_value_profile, decisions.STAGING_VALUE_PROFILE_SQL),
     (decisions.validate_staging_records, decisions.VALIDATE_STAGING_RECORDS_SQL),
 ]

@@ -7,12 +7,12 @@ message that is not a JSON object still gives one row, with five NULLs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierflow.schema import PAYLOAD, RECORD_SCHEMA
+from tierflow.schema import FIELD_NAMES, PAYLOAD, RECORD_SCHEMA
 
 
 def _col(c: Column | str) -> Column:
@@ -49,6 +49,18 @@ def parse_record(text: Column | str) -> Column:
     return F.when(whole, parsed.getItem(0))
 
 
+def parse_renamed(text: Column | str, names: Mapping[str, Sequence[str]] = FIELD_NAMES) -> Column:
+    """The same for messages that name their fields in different ways.
+
+    Each field takes the first of its ``names`` that the message has with a
+    value other than JSON null.
+    """
+    parsed = _as_list(text, "map<string,string>")
+    whole = (F.size(parsed) == 2) & parsed.getItem(1)["uid"].eqNullSafe(END_UID)
+    fields = [F.coalesce(*[parsed.getItem(0)[k] for k in keys]).alias(field) for field, keys in names.items()]
+    return F.when(whole, F.struct(*fields))
+
+
 def _is_json(text: Column | str) -> Column:
     """Whether the text is exactly one valid JSON value."""
     parsed = _as_list(text, "string")

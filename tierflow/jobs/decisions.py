@@ -174,3 +174,19 @@ FROM r WHERE address <> '' AND city <> '' GROUP BY address, city HAVING bool_or(
 def contradictory_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses that raw holds both good and other decisions for, to be reviewed."""
     return decisions.contradictory_addresses(TableFolder(spark, folder).raw)
+
+
+DECISION_HISTORY_SQL = """
+WITH c AS (SELECT uid, create_ts, upper(decision) AS decision, count(*) AS n FROM decision_staging
+           WHERE uid IS NOT NULL AND decision IS NOT NULL AND create_ts IS NOT NULL GROUP BY ALL),
+f AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY uid, create_ts ORDER BY decision) = 1),
+s AS (SELECT *, decision IS DISTINCT FROM lag(decision) OVER w AS starts FROM f WINDOW w AS (PARTITION BY uid ORDER BY create_ts)),
+p AS (SELECT *, sum(starts::INT) OVER (PARTITION BY uid ORDER BY create_ts) AS period FROM s),
+g AS (SELECT uid, decision, min(create_ts) AS valid_from, sum(n)::BIGINT AS messages FROM p GROUP BY uid, period, decision)
+SELECT uid, decision, valid_from, lead(valid_from) OVER (PARTITION BY uid ORDER BY valid_from) AS valid_to, messages FROM g
+"""
+
+
+def decision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How the decision for each uid changed over time, as periods in which it stayed the same."""
+    return decisions.decision_history(TableFolder(spark, folder).staging)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tierflow.functions.time import read_stamp, ts_literal
 from tierflow.jobs.layers import FLOOR_SQL, LOAD_TS_SQL, STAGING_INCREMENT_SQL
 from tierflow.plans import cycle as cycles
-from tierflow.plans.loads import LoadMetrics, load_presentation, load_raw, load_raw_with_missed
+from tierflow.plans.loads import LoadMetrics, load_presentation, load_raw, load_raw_with_missed, present_without_duplicates
 from tierflow.plans.publish import publish_production as publish, read_backup, snapshot_production as snapshot, truncate_production as truncate
 from tierflow.plans.store import DUPLICATE_LOG, PRESENTATION, PRODUCTION, RAW, STAGING, LayerStore
 from tierflow.schema import PRESENTATION_SCHEMA, RECORD_TABLE_SCHEMA, TS
@@ -126,6 +126,17 @@ def publish_production(spark: SparkSession, folder: str) -> DataFrame:
     return store.production()
 
 
+PUBLISH_WITHOUT_DUPLICATES_SQL = f"SELECT uid, decision, {_FLAG} AS is_good_decision, create_ts FROM (SELECT DISTINCT * FROM decision_raw)"
+
+
+def publish_without_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild presentation from raw without the duplicates that loads log but pass on, and publish; returns production."""
+    store = store_over(spark, folder, "without-duplicates", ("raw", "production"))
+    present_without_duplicates(store)
+    publish(store)
+    return store.production()
+
+
 SNAPSHOT_PRODUCTION_SQL = "SELECT uid, decision, is_good_decision, create_ts FROM decision_production"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,6 +98,50 @@ def latest_flag_per_uid(presentation: DataFrame, ts: str = TS) -> DataFrame:
     )
 
 
+def _neighbour(rows: DataFrame, names: dict[str, str], ts: str, unit: str, back: bool) -> DataFrame:
+    """Add columns of the same uid's previous (``back``) or next row in order of ``ts``, named by ``names``.
+
+    A uid's rows are ordered only within one ``unit`` of time. The rows at the
+    edges look to the nearest other unit, through a table with one row for each
+    uid and unit, so one task never orders all rows of a frequent uid.
+    """
+    shift, edge = (F.lag, F.max_by) if back else (F.lead, F.min_by)
+    values, block = F.struct(*names), F.date_trunc(unit, ts)
+    rows = rows.withColumn("block", block)
+    units = rows.groupBy("uid", "block").agg(edge(values, F.col(ts)).alias("edge"))
+    beyond = units.select("uid", "block", shift("edge").over(Window.partitionBy("uid").orderBy("block")).alias("beyond"))
+    within = rows.withColumn("near", shift(values).over(Window.partitionBy("uid", "block").orderBy(ts)))
+    near = F.coalesce("near", "beyond")
+    added = {new: near[old] for old, new in names.items()}
+    return within.join(beyond, ["uid", "block"]).withColumns(added).drop("block", "near", "beyond")
+
+
+def decision_history(staging: DataFrame, ts: str = TS, unit: str = "day") -> DataFrame:
+    """Per uid, the periods in which its decision stayed the same, with their number of messages.
+
+    Letter case is ignored. Of different decisions at the same time only the
+    first in code point order counts. ``valid_to`` is NULL for a uid's last
+    period. Rows without uid, decision or time are left out. ``unit`` is the
+    span of time that one task orders for a uid.
+    """
+    known = staging.where(F.col("uid").isNotNull() & F.col("decision").isNotNull() & F.col(ts).isNotNull())
+    counts = known.groupBy("uid", ts, F.upper("decision").alias("decision")).agg(F.count(F.lit(1)).alias("n"))
+    rows = counts.groupBy("uid", ts).agg(F.min(F.struct("decision", "n")).alias("first")).select("uid", ts, "first.*")
+    # With its running number of messages, a period's size follows from where it and the next one begin.
+    block = F.date_trunc(unit, ts)
+    daily = rows.groupBy("uid", block.alias("block")).agg(F.sum("n").alias("n"))
+    earlier = Window.partitionBy("uid").orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = daily.select("uid", "block", F.sum("n").over(earlier).alias("upto"), F.sum("n").over(Window.partitionBy("uid")).alias("total"))
+    rest = Window.partitionBy("uid", "block").orderBy(ts).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    placed = rows.withColumn("block", block).withColumn("rest", F.sum("n").over(rest)).join(upto, ["uid", "block"])
+    placed = placed.select("uid", ts, "decision", (F.col("upto") - F.col("rest")).alias("before"), "total")
+    starts = _neighbour(placed, {"decision": "previous"}, ts, unit, back=True).where(~F.col("decision").eqNullSafe(F.col("previous")))
+    periods = _neighbour(starts.drop("previous"), {ts: "valid_to", "before": "next"}, ts, unit, back=False)
+    return periods.select(
+        "uid", "decision", F.col(ts).alias("valid_from"), "valid_to", (F.coalesce("next", "total") - F.col("before")).alias("messages")
+    )
+
+
 @F.pandas_udf(T.StringType())
 def _composed(text: pd.Series) -> pd.Series:
     """Unicode NFC, for which Spark has no function."""

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.codec import all_payload_null, decode_value, encode_record, is_json_object, parse_record, unparsed_reason
@@ -17,15 +17,16 @@ def decode(envelopes: DataFrame) -> DataFrame:
     return envelopes.select(decode_value("value").alias("value_text"), "timestamp")
 
 
-def parse(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def parse(envelopes: DataFrame, keep: Sequence[str] = (), record: Callable[[Column], Column] = parse_record) -> DataFrame:
     """Envelopes -> ``keep`` columns, the five payload fields and the UTC message time.
 
     One row per envelope: repeated envelopes give repeated rows, and a
-    message that cannot be parsed gives five NULLs.
+    message that cannot be parsed gives five NULLs. ``record`` makes the
+    fields of a message's text.
     """
     return envelopes.select(
         *keep,
-        parse_record(decode_value("value")).alias("record"),
+        record(decode_value("value")).alias("record"),
         utc_wall_clock("timestamp").alias(TS),
     ).select(*keep, *[F.col(f"record.{c}").alias(c) for c in PAYLOAD], TS)
 

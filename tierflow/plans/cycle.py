@@ -6,6 +6,7 @@ import dataclasses
 import datetime
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from tierflow.operators.counts import layer_counts
 from tierflow.plans import files
 from tierflow.plans.loads import LoadMetrics, finish_raw, load_presentation, load_raw, load_schedule, write_next_raw
 from tierflow.plans.publish import Reconciliation, publish_production
-from tierflow.plans.store import DUPLICATE_LOG, PRESENTATION, RAW, STAGING, LayerStore
-from tierflow.schema import FLOOR
+from tierflow.plans.store import DUPLICATE_LOG, PRESENTATION, PRODUCTION, RAW, STAGING, LayerStore
+from tierflow.schema import FLOOR, TS
 
 # Messages younger than this may still be in flight when a live cycle starts.
 SETTLE_DELAY = datetime.timedelta(seconds=60)
@@ -75,6 +76,17 @@ def count_report(store: LayerStore) -> DataFrame:
     )
 
 
+def named_layers(spark: SparkSession, database: str) -> DataFrame:
+    """The five layers of a database read by name: one row each with its rows, greatest stamp and columns."""
+    reports = []
+    for layer in (STAGING, RAW, DUPLICATE_LOG, PRESENTATION, PRODUCTION):
+        table = spark.sql(f"SELECT * FROM {database}.{layer}")
+        columns = F.array(*[F.lit(c) for c in table.columns])
+        counts = table.agg(F.count(F.lit(1)).alias("rows"), F.max(TS).alias("latest_ts"))
+        reports.append(counts.select(F.lit(layer).alias("layer"), "rows", "latest_ts", columns.alias("columns")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 CYCLE_REPORT_SCHEMA = T.StructType(
     [
         T.StructField("cycle_id", T.LongType()),

@@ -145,6 +145,14 @@ def load_presentation(store: LayerStore, load_ts: datetime.datetime, floor: date
     return LoadMetrics("presentation", load_ts, mark, _count(fetched), _count(written), None)
 
 
+def present_without_duplicates(store: LayerStore) -> None:
+    """Rebuild presentation from all of raw, taking each group of equal raw rows once.
+
+    Rows keep raw's load times, so later presentation loads go on from there.
+    """
+    store.replace_rows(PRESENTATION, present(store.read_records(RAW).distinct()))
+
+
 def _stamped(store: LayerStore, rows: DataFrame, due: list[datetime.datetime]) -> DataFrame:
     """Each row with the first load time that takes it."""
     times = store.spark.createDataFrame(list(enumerate(due)), "cycle_id long, load_ts timestamp_ntz")

@@ -88,6 +88,11 @@ def publish_production(store: LayerStore, copy_rows: DataFrame | None = None) ->
     return _publish_copy(store, "publish", store.read(PRESENTATION), copy_rows)
 
 
+def replace_production(store: LayerStore, rows: DataFrame) -> Reconciliation:
+    """Put other rows in production, such as those of an existing table, checked and switched like any copy."""
+    return _publish_copy(store, "replace", rows, None)
+
+
 def publish_history(store: LayerStore) -> DataFrame:
     """Every attempt to publish, oldest first: version, row counts of source and copy, and whether production was switched.
 

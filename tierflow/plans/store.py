@@ -17,6 +17,11 @@ what a broken load leaves behind is never read, and its retry replaces it. A
 query lists only the partitions that its window allows. The catalog has to
 outlive the session where several sessions use a store, as a Hive metastore does.
 
+With a ``database`` of the caller's choice, all five layers can be read by name
+with SQL in any session: ``staging`` and ``production`` are then views, the latter
+of the newest accepted copy. ``staging_by_date`` is the table that streams fill; a
+session that has read it before needs ``REFRESH TABLE`` to see what came since.
+
 A store may be laid over given tables. They are read in place and never
 changed; the tables above then hold only what was written since.
 """
@@ -72,6 +77,9 @@ PUBLISH_LOG_SCHEMA = T.StructType(
 )
 
 
+#: The table of staging in a database that the caller names.
+STAGING_BY_DATE = "staging_by_date"
+
 #: The layers that loads write, one partition each time.
 LOADED = (RAW, DUPLICATE_LOG, PRESENTATION)
 
@@ -101,11 +109,14 @@ def with_create_date(df: DataFrame) -> DataFrame:
 class LayerStore:
     """Read and write the layer tables of one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, given: Mapping[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, given: Mapping[str, DataFrame] | None = None, database: str | None = None):
+        if given and database:
+            raise ValueError("given tables are no part of named layers: add their rows with add_rows and replace_production")
         self.spark = spark
         self.root = root.rstrip("/")
         self.given = dict(given or {})
-        self.database = f"layers_{hashlib.md5(self.root.encode()).hexdigest()}"
+        self.named = database is not None
+        self.database = database or f"layers_{hashlib.md5(self.root.encode()).hexdigest()}"
         self._given_marks: dict[str, datetime.datetime | None] = {}
         if files.exists(spark, self.reload_log_path):
             self._cut_given(self.reload_log().agg(F.min("since")).first()[0])
@@ -138,10 +149,21 @@ class LayerStore:
             files.make_dirs(self.spark, path)
         self.spark.sql(f"CREATE DATABASE {self.database}")
         for layer in LOADED:
-            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in _SCHEMAS[layer].fields)
-            self.spark.sql(f"CREATE TABLE {self.table(layer)} ({columns}) USING parquet PARTITIONED BY ({TS}) LOCATION '{self.path(layer)}'")
+            self._create_table(layer, layer, TS)
+        if self.named:
+            self._create_table(STAGING_BY_DATE, STAGING, "create_date")
+            self.spark.sql(f"CREATE VIEW {self.table(STAGING)} AS SELECT {', '.join((*PAYLOAD, TS))} FROM {self.table(STAGING_BY_DATE)}")
+            self._name_production(f"{self.table(PRESENTATION)} WHERE false")
         return self
 
+    def _create_table(self, name: str, layer: str, partition: str) -> None:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in _SCHEMAS[layer].fields)
+        self.spark.sql(f"CREATE TABLE {self.table(name)} ({columns}) USING parquet PARTITIONED BY ({partition}) LOCATION '{self.path(layer)}'")
+
+    def _name_production(self, source: str) -> None:
+        """Let the name of production stand for other rows."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table(PRODUCTION)} AS SELECT {', '.join(PRESENTATION_COLUMNS)} FROM {source}")
+
     # ---- reads -----------------------------------------------------------
     def read(self, layer: str) -> DataFrame:
         """The whole table."""
@@ -252,9 +274,27 @@ class LayerStore:
             self.spark.sql(f"ALTER TABLE {self.table(layer)} ADD IF NOT EXISTS {parts}")
             self.spark.catalog.refreshTable(self.table(layer))
 
+    def add_rows(self, layer: str, df: DataFrame) -> None:
+        """Write rows of finished loads, such as those of an existing table, and let readers see them."""
+        self.write_loads(layer, df)
+        self.add_loads(layer, [r[0] for r in df.select(TS).distinct().collect()])
+
+    def replace_rows(self, layer: str, df: DataFrame) -> None:
+        """Put other rows in place of all of a layer's loads. Run it again if it breaks off."""
+        if layer in self.given:
+            raise ValueError(f"{layer} is a given table, which is never changed")
+        self.write_loads(layer, df)
+        times = {r[0] for r in df.select(TS).distinct().collect()}
+        self.add_loads(layer, times)
+        self._drop_partitions(layer, [t for t in self.partitions(layer) if t not in times])
+        self.spark.catalog.refreshTable(self.table(layer))
+
     def drop_loads(self, layer: str, after: datetime.datetime) -> None:
         """Take this store's loads after a time out of a layer."""
-        parts = ", ".join(f"PARTITION ({TS} = '{_stamp(t)}')" for t in self.partitions(layer) if t > after)
+        self._drop_partitions(layer, [t for t in self.partitions(layer) if t > after])
+
+    def _drop_partitions(self, layer: str, load_times: Iterable[datetime.datetime]) -> None:
+        parts = ", ".join(f"PARTITION ({TS} = '{_stamp(t)}')" for t in load_times)
         if parts:
             self.spark.sql(f"ALTER TABLE {self.table(layer)} DROP IF EXISTS {parts}")
 
@@ -288,8 +328,7 @@ class LayerStore:
         """Append one row to the publish log. An accepted row is the switch readers see."""
         row = (int(version), action, source_count, target_count, bool(matches), detail, _utc_now())
         self.spark.createDataFrame([row], PUBLISH_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.publish_log_path)
-        current, following = self.versions()
-        self._versions = (version if matches else current, max(following, version + 1))
+        self._published(version, matches)
 
     def record_reconciled(self, version: int, action: str, source_count: int) -> tuple[int, bool]:
         """Count copy ``version`` and append its publish-log row in one job.
@@ -316,9 +355,14 @@ class LayerStore:
         row.coalesce(1).write.mode("append").parquet(self.publish_log_path)
         target_count = int(observed.get["target_count"])
         matches = target_count == source_count
+        self._published(version, matches)
+        return target_count, matches
+
+    def _published(self, version: int, matches: bool) -> None:
         current, following = self.versions()
         self._versions = (version if matches else current, max(following, version + 1))
-        return target_count, matches
+        if matches and self.named:
+            self._name_production(f"parquet.`{self.copy_path(version)}`")
 
     # ---- housekeeping of folders the store wrote -----------------------------
     def discard_copy(self, version: int) -> None:

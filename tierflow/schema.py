@@ -22,6 +22,15 @@ GOOD_DECISION = "A"
 # numeric uid arrive as their literal text, so leading zeros are kept.
 RECORD_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in PAYLOAD])
 
+# Every name under which producers send each field, the usual one first.
+FIELD_NAMES = {
+    "uid": ("uid", "UID"),
+    "address": ("address", "Address"),
+    "city": ("city", "City"),
+    "zipcode": ("zipcode", "postcode", "Postcode"),
+    "decision": ("decision", "Decision"),
+}
+
 # staging and raw: the payload plus a stamp (message time in staging, load time in raw).
 RECORD_TABLE_SCHEMA = T.StructType(
     list(RECORD_SCHEMA.fields) + [T.StructField(TS, T.TimestampNTZType(), True)]
