@@ -128,8 +128,8 @@ def test_blind_trie_sorts_and_measures():
         assert x[:n] == y[:n] and (n == 12 or x[n] != y[n])
 
 
-@pytest.mark.parametrize("team", [None, 2])
-def test_repeated_lines(spark, monkeypatch, team):
+@pytest.mark.parametrize("team,least", [(None, line_dedup.LEAST), (2, line_dedup.LEAST), (None, 0)])
+def test_repeated_lines(spark, monkeypatch, team, least):
     if team:
         monkeypatch.setattr(line_dedup, "TEAM", team)
     base = ["the quick brown fox jumps over it", "a line that nobody else has written", "short"]
@@ -139,6 +139,8 @@ def test_repeated_lines(spark, monkeypatch, team):
     # A chain of lines two edits apart, each with copies, so that not all of a class are linked.
     texts += ["\n".join(f"a chain of lines {'x' * k}{'y' * (9 - k)} that goes on" for k in range(10) for _ in range(1 + k % 3))]
     texts += ["这一行文字在文档里出现\nLe caféé est trèès chaud ce matin\nпривет это строкa"]
+    if not least:
+        texts += ["a\nab\n二\nshot\n}", "abcd\nbcd\n二二二\nshorter", "shirt\nabcdef\nacdefg\n{}"]
     lines = [(i, k, line) for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n")) if line]
 
     def distance(a, b):
@@ -151,7 +153,7 @@ def test_repeated_lines(spark, monkeypatch, team):
 
     links = [(a[:2], b[:2]) for a in lines for b in lines if a < b and distance(a[2], b[2]) <= 2]
     expected = classes(links, [x[:2] for x in lines])
-    found = by_id(line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    found = by_id(line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), least=least))
     assert {(i, x["line"]): (x["first_id"], x["first_line"]) for i, r in found.items() for x in r["lines"]} == expected
     linked = Counter(i for link in links for i, _ in link)
     assert {i: r["n_links"] for i, r in found.items()} == {i: linked[i] for i in found}
@@ -314,6 +316,8 @@ def test_secrets(spark):
         3: "some_ordinary_identifier_number_2 stays",
         4: None,
         5: "",
+        6: "no digit zXaHYcGbZdFyeExDfCgBhA there",
+        7: "-" * 40 + " " + "7" * 30,
     }
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     samples = [("".join(rnd.choice("ABCDEFGHabcdefgh0123456789XYZxyz") for _ in range(30)), True) for _ in range(200)]
@@ -324,7 +328,8 @@ def test_secrets(spark):
     assert found[0] == [("assign", 2, 2 + len("API_KEY: '") + 40)]
     assert found[1] == [("access", 0, 20), ("hex", 26, 62)]
     assert found[2] == [("random", 11, 51)]
-    assert found[3] == found[4] == found[5] == []
+    assert found[6] == [("random", 9, 31)]
+    assert found[3] == found[4] == found[5] == found[7] == []
 
 
 def test_secrets_that_fill_their_texts(spark):

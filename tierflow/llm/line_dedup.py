@@ -8,9 +8,9 @@ or a little shorter. Lines meet where these are equal, and an edit distance
 kept to a band of bits around the diagonal decides. Edits change characters,
 however many bytes these take.
 
-Two edits turn a very short line into almost any other, so lines shorter than
-LEAST bytes repeat only where they are equal. Blank lines give structure to a
-text and never count as repeats.
+Two edits turn a very short line into almost any other, so lines of fewer
+characters than a given number repeat only where they are equal. Blank lines
+give structure to a text and never count as repeats.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ from tierflow.llm.textbytes import BYTE_CODES, RADIX, SPACE_BYTES, blocks, mix,
 from tierflow.sources.tables import read_table
 
 EDITS = 2
-LEAST = 20
+#: Characters from which on lines repeat with edits too: two edits in ten leave four fifths of a line.
+LEAST = 10
 #: Lines compared in one task at most; larger meetings are split so that every two members still meet.
 TEAM = 5_000
 
@@ -92,10 +93,16 @@ def _hashed_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return row, start, end, name.view(np.int64), found
 
 
-def _different_long_lines(start: np.ndarray, end: np.ndarray, name: np.ndarray) -> np.ndarray:
+def _characters(data: np.ndarray) -> np.ndarray:
+    """Where each character begins, and the end."""
+    # Bytes 10xxxxxx continue a character.
+    return np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+
+
+def _different_long_lines(start: np.ndarray, end: np.ndarray, name: np.ndarray, characters: np.ndarray, least: int) -> np.ndarray:
     """One place of each different line that is long enough for edits."""
-    long = np.flatnonzero(end - start >= LEAST)
-    return long[np.unique(name[long], return_index=True)[1]]
+    once = np.unique(name, return_index=True)[1]
+    return once[np.searchsorted(characters, end[once]) - np.searchsorted(characters, start[once]) >= least]
 
 
 def line_keys(start: np.ndarray, end: np.ndarray, found: SubstringHashes) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
@@ -112,7 +119,7 @@ def line_keys(start: np.ndarray, end: np.ndarray, found: SubstringHashes) -> Ite
             # A segment moves by the edits before it, which leaves those after it to make up the rest.
             for move in range(max(-k, fewer - (EDITS - k)), min(k, fewer + (EDITS - k)) + 1):
                 at = begin + move
-                line = np.flatnonzero((at >= 0) & (at + width <= length))
+                line = np.flatnonzero((size >= 0) & (at >= 0) & (at + width <= length))
                 a = start[line] + at[line]
                 key = mix(found.of(a, a + width[line]) + (size[line] * (EDITS + 1) + k).astype(np.uint64))
                 yield line, key, fewer == 0 and move == 0
@@ -182,8 +189,8 @@ def _close_lines(team: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return linked, group[linked], near_copies[linked]
 
 
-def line_links(docs: DataFrame) -> DataFrame:
-    """Links (a, b) between hashes of lines that join every class of lines of LEAST bytes or more. ``docs`` has id and text.
+def line_links(docs: DataFrame, least: int = LEAST) -> DataFrame:
+    """Links (a, b) between hashes of lines that join every class of lines of ``least`` characters or more. ``docs`` has id and text.
 
     The sum of ``copies`` over the links of ``a`` is the number of lines, copies
     included, that differ from it by EDITS edits at most.
@@ -191,11 +198,9 @@ def line_links(docs: DataFrame) -> DataFrame:
 
     def keys(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         _, start, end, name, found = _hashed_lines(block.column("text"))
-        once = _different_long_lines(start, end, name)
+        characters = _characters(text_buffer(block.column("text"))[0])
+        once = _different_long_lines(start, end, name, characters, least)
         name = name[once]
-        # Bytes 10xxxxxx continue a character.
-        data, _ = text_buffer(block.column("text"))
-        characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         start, end, found = np.searchsorted(characters, start[once]), np.searchsorted(characters, end[once]), found.at(characters)
         parts = [(name[line] | own, key) for line, key, own in line_keys(start, end, found)]
         return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
@@ -216,8 +221,8 @@ def line_links(docs: DataFrame) -> DataFrame:
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             _, start, end, name, _ = _hashed_lines(block.column("text"))
-            raw = text_buffer(block.column("text"))[0].tobytes()
-            once = _different_long_lines(start, end, name)
+            data, _ = text_buffer(block.column("text"))
+            raw, once = data.tobytes(), _different_long_lines(start, end, name, _characters(data), least)
             names, copies = np.unique(name, return_counts=True)
             text = [raw[a:b] for a, b in zip(start[once].tolist(), end[once].tolist())]
             yield pa.record_batch([name[once], pa.array(text, pa.binary()), copies[np.searchsorted(names, name[once])]], names=["id", "line", "copies"])
@@ -237,16 +242,18 @@ def line_links(docs: DataFrame) -> DataFrame:
     return teams.repartition("team").sortWithinPartitions("team").mapInArrow(compare, "a long, b long, copies long")
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = LEAST) -> DataFrame:
     """Per document: id, n_lines, n_repeated, n_links and lines, where each line's class first stands.
 
     ``lines`` has an entry for every line that is not blank: its number (from
     0), first_id and first_line. Lines are one class if they are equal or, from
-    LEAST bytes on, if a chain of lines that are EDITS edits apart at most joins
-    them; all but the first of a class are repeats. ``n_links`` adds up, over the
-    document's lines, how many other lines of all documents each is equal to or
-    EDITS edits apart from, so all documents together have every link twice. A null or empty text is one empty line. Ids must be unique
-    integers; other columns are not read.
+    ``least`` characters on, if a chain of lines that are EDITS edits apart at most
+    joins them; all but the first of a class are repeats. With 0, edits count in
+    lines of any length, and all the shortest are compared with each other.
+    ``n_links`` adds up, over the document's lines, how many other lines of all
+    documents each is equal to or EDITS edits apart from, so all documents
+    together have every link twice. A null or empty text is one empty line. Ids
+    must be unique integers; other columns are not read.
     """
     docs = docs.selectExpr(f"cast(`{id_col}` as bigint) as id", f"coalesce(`{text_col}`, '') as text")
 
@@ -259,7 +266,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.record_batch([block.column("id").take(pa.array(row)), line, name], names=["id", "line", "name"])
 
     found = stored(docs.mapInArrow(number, "id long, line long, name long"), "lines")
-    links = stored(line_links(docs), "line-links")
+    links = stored(line_links(docs, least), "line-links")
     classes = components(links.select("a", "b")).withColumnRenamed("id", "name")
     near = links.groupBy(F.col("a").alias("name")).agg(F.sum("copies").alias("near"))
     firsts = found.groupBy("name").agg(F.min(F.struct("id", "line")).alias("first"), (F.count("*") - 1).alias("equal"))
