@@ -29,11 +29,13 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 LEAST_VALUE, LEAST_ACCESS_KEY = 8, 16
 KINDS = ("assign", "access", "hex", "random")
 
-#: The models judge runs of these characters, if they are this long and hold both a letter and a digit.
+#: The models judge runs of these characters, if they are this long and hold a letter (so no rules or rows of digits).
 RUN = re.compile(r"[A-Za-z0-9+/_=-]+")
 LEAST_RUN = 20
 #: A secret is e ** LEAST_RATIO times likelier as a random string, per character.
 LEAST_RATIO = 0.5
+#: Steps that the frequencies of all secrets' characters count for, beside those seen after a character.
+PRIOR = 70
 
 _RUN_BYTES = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", np.uint8)
 _SYMBOL = np.zeros(256, np.int64)
@@ -88,8 +90,9 @@ def train(samples: DataFrame) -> np.ndarray:
     table = np.full((2, SYMBOLS, SYMBOLS), 0.5)
     for label, step, n in counts:
         table[label, step // SYMBOLS, step % SYMBOLS] += n
-    # Random strings have no habits from one character to the next, so all their steps share one row of frequencies.
-    table[1] = table[1].sum(axis=0)
+    # Few secrets are known, so what follows a symbol in them leans on what stands in them at all.
+    pool = table[1].sum(axis=0)
+    table[1] += PRIOR * pool / pool.sum()
     chance = np.log(table / table.sum(axis=2, keepdims=True))
     return (chance[1] - chance[0]).ravel()
 
@@ -145,7 +148,7 @@ def random_spans(ratios: np.ndarray, text: str, known: list[Span]) -> list[Span]
     runs = [
         m
         for m in RUN.finditer(text)
-        if len(m[0]) >= LEAST_RUN and re.search(r"\d", m[0], re.ASCII) and re.search("[A-Za-z]", m[0]) and not any(a < m.end() and m.start() < b for a, _, b in known)
+        if len(m[0]) >= LEAST_RUN and re.search("[A-Za-z]", m[0]) and not any(a < m.end() and m.start() < b for a, _, b in known)
     ]
     if not runs:
         return []
