@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tierflow.llm import decontaminate, exact_dedup, line_dedup, ngram_join, packing, secret_scan, sharding, suffix_dedup, token_files, tokens, toxicity
+from tierflow.llm import decontaminate, exact_dedup, line_dedup, meeting, ngram_join, packing, secret_scan, sharding, suffix_dedup, token_files, tokens, toxicity
 from tierflow.session import new_run_dir
 
 
@@ -118,6 +118,32 @@ def test_repeated_bytes(docs, monkeypatch, team):
         assert tuple(found[i]) == (i, len(raw), sum(gone), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_texts_that_repeat_themselves(spark):
+    """Long runs of few characters, which would otherwise give a string to sort for every byte."""
+    texts = ["x" + " " * 3_000_000, " " * 150 + "y", "=-" * 90_000 + "end", "z" + "=-" * 70, "one two three four five six " * 9_000]
+    found = by_id(suffix_dedup.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    # Of each text, what stays is its first window and what no window that stands earlier covers.
+    assert [(found[i]["n_removed"], found[i]["n_spans"]) for i in range(5)] == [(2_999_999, 1), (150, 1), (179_998, 1), (140, 1), (28 * 9_000 - 28, 1)]
+    data = np.full(4_000_000, 32, np.uint8)
+    assert len(suffix_dedup.anchored_runs(data, np.array([0, len(data)]))[0][0]) < 10
+
+
+def test_an_ngram_in_every_document(spark, monkeypatch):
+    """Where all documents share a hash, its place gets a few entries for each block, not one for each document."""
+    rows = spark.range(20_000).select("id", F.concat(F.lit("these words stand in all texts "), F.col("id") % 19_990).alias("text")).repartition(8)
+
+    def hashes(block):
+        ids = block.column("id").to_numpy()
+        return np.tile(ids, 2), np.concatenate([np.full(len(ids), 7 << 32, np.uint64), (ids % 19_990).astype(np.uint64) << np.uint64(33)])
+
+    sizes = lambda owner, value: {"n": np.array([len(owner)]), "hot": np.array([np.count_nonzero(value == 7 << 32)])}
+    places = meeting.meet_shared(rows, "text", hashes, sizes, "n long, hot long").collect()
+    assert sum(r["hot"] for r in places) == 20_000 and max(r["hot"] for r in places) < 5_000
+    assert sum(r["n"] for r in places) == 20_020
+    shared = by_id(meeting.count_shared(rows, "text", hashes))
+    assert len(shared) == 20_000 and Counter(r["shared"] for r in shared.values()) == {1: 19_980, 2: 20}
+
+
 def test_blind_trie_sorts_and_measures():
     rnd = random.Random(2)
     strings = ["".join(rnd.choice("ab") for _ in range(12)).encode() for _ in range(300)]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.llm.tables import stored
-from tierflow.llm.textbytes import blocks
+from tierflow.llm.textbytes import blocks, mix
 
 _PACK = "destination int, owners binary, hashes binary"
 
@@ -34,13 +34,21 @@ def _pack(to: np.ndarray, owner: np.ndarray, value: np.ndarray) -> dict[str, pa.
     return {"destination": pa.array(there, pa.int32()), "owners": pa.array(packs[0], pa.binary()), "hashes": pa.array(packs[1], pa.binary())}
 
 
-def _arrive(packs: DataFrame, found: Callable[[np.ndarray, np.ndarray], dict], schema: str) -> DataFrame:
+def _arrive(packs: DataFrame, found: Callable[[np.ndarray, np.ndarray], dict], schema: str, shared: bool = False) -> DataFrame:
+    """``shared``: packs without owners name hashes known to be shared, and all pairs at destinations below 0 are settled."""
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part in groups(batches, "destination"):
-            owner = np.frombuffer(b"".join(part.column("owners").to_pylist()), np.int64)
-            value = np.frombuffer(b"".join(part.column("hashes").to_pylist()), np.uint64)
+        for destination, part in groups(batches, "destination"):
+            owners, hashes = part.column("owners").to_pylist(), part.column("hashes").to_pylist()
+            owner = np.frombuffer(b"".join(owners), np.int64)
+            value = np.frombuffer(b"".join(h for o, h in zip(owners, hashes) if o), np.uint64)
             order = np.argsort(value)
-            out = found(owner[order], value[order])
+            owner, value = owner[order], value[order]
+            if shared and destination >= 0:
+                known = np.unique(np.frombuffer(b"".join(h for o, h in zip(owners, hashes) if not o), np.uint64))
+                keep = _of_several(owner, value) | np.isin(value, known)
+                owner, value = owner[keep], value[keep]
+            out = found(owner, value)
             yield pa.record_batch(list(out.values()), names=list(out))
 
     return packs.repartition(_destinations(packs), "destination").sortWithinPartitions("destination").mapInArrow(unpack, schema)
@@ -68,6 +76,51 @@ def meet(
     return _arrive(rows.mapInArrow(send, _PACK), found, schema)
 
 
+def _of_several(owner: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Of pairs sorted by hash, those whose hash has more than one owner."""
+    if not len(value):
+        return np.zeros(0, bool)
+    new = np.concatenate([[True], value[1:] != value[:-1]])
+    heads = np.flatnonzero(new)
+    other = np.concatenate([[False], owner[1:] != owner[:-1]]) & ~new
+    return np.repeat(np.logical_or.reduceat(other, heads), np.diff(np.append(heads, len(value))))
+
+
+def meet_shared(
+    rows: DataFrame,
+    text_col: str,
+    hashes: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+    found: Callable[[np.ndarray, np.ndarray], dict],
+    schema: str,
+) -> DataFrame:
+    """As ``meet``, but ``found`` gets only pairs whose hash has several owners, and those of one hash in any number of parts.
+
+    Where a block already has several owners of a hash, their pairs are settled
+    and spread by owner. The block sends the hash alone, once, to where its other
+    owners come, so a hash that all documents have costs that place 8 bytes a block.
+    """
+    destinations = _destinations(rows)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, text_col):
+            owner, value = hashes(block)
+            order = np.argsort(value)
+            owner, value = owner[order], value[order]
+            several = _of_several(owner, value)
+            known = np.unique(value[several])
+            home = lambda hashed: ((hashed >> np.uint64(32)) % np.uint64(destinations)).astype(np.int64)
+            spread = -1 - (mix(owner[several].view(np.uint64)) % np.uint64(destinations)).astype(np.int64)
+            to = np.concatenate([home(value[~several]), spread])
+            out = _pack(to, np.concatenate([owner[~several], owner[several]]), np.concatenate([value[~several], value[several]]))
+            yield pa.record_batch(list(out.values()), names=list(out))
+            if len(known):
+                out = _pack(home(known), np.zeros(len(known), np.int64), known)
+                out["owners"] = pa.array([b""] * len(out["owners"]), pa.binary())
+                yield pa.record_batch(list(out.values()), names=list(out))
+
+    return _arrive(rows.mapInArrow(send, _PACK), found, schema, shared=True)
+
+
 def count_shared(rows: DataFrame, text_col: str, hashes: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """How many of its hashes each owner has in common with others: id and shared, for those that have any.
 
@@ -76,15 +129,14 @@ def count_shared(rows: DataFrame, text_col: str, hashes: Callable[[pa.RecordBatc
     destinations = _destinations(rows)
 
     def shared(owner: np.ndarray, value: np.ndarray) -> dict[str, pa.Array]:
-        same = np.concatenate([[False], value[1:] == value[:-1], [False]])
-        ids, n = np.unique(owner[same[1:] | same[:-1]], return_counts=True)
+        ids, n = np.unique(owner, return_counts=True)
         return _pack(ids % destinations, ids, n)
 
     def add_up(owner: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
         ids, place_in = np.unique(owner, return_inverse=True)
         return {"id": ids, "shared": np.bincount(place_in, n.astype(np.int64), len(ids)).astype(np.int64)}
 
-    return _arrive(meet(rows, text_col, hashes, shared, _PACK), add_up, "id long, shared long")
+    return _arrive(meet_shared(rows, text_col, hashes, shared, _PACK), add_up, "id long, shared long")
 
 
 def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[object, pa.Table]]:

@@ -6,6 +6,10 @@ it is enough to sort the suffixes that begin at anchors, about one in forty,
 and to sort together only those whose anchors are equal. An anchor that occurs
 once in the corpus is in no repeated window and goes no further.
 
+Inside a text that repeats itself at short distance, such as a long run of one
+character, nearly every window equals one a period before it. That shows on the
+spot, so such windows are reported at once and only the first period is sorted.
+
 Suffixes are put in order by deep-shallow sorting. A multikey quicksort takes
 eight bytes at a time as one character and stops at a shallow depth. Groups
 that still agree there, which repeated passages always do, go into a blind
@@ -23,10 +27,11 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm.meeting import groups, meet
+from tierflow.llm.meeting import groups, meet_shared
 from tierflow.llm.tables import bit_filter, place, stored, with_likely
 from tierflow.llm.textbytes import BYTE_CODES, RADIX, blocks, mix, text_buffer
 from tierflow.sources.tables import read_table
@@ -40,16 +45,46 @@ SHALLOW = 3
 #: Suffixes sorted at a time, and of one anchor in one task at most; larger groups are split so that every two still meet.
 TOGETHER, TEAM = 60_000, 200_000
 
+#: Runs of windows on their way to be sorted.
+RUN_COLUMNS = ["anchor", "id", "at", "lead", "size", "text"]
+
 _PLACE_BITS = np.uint64(22)
 _PLACE = np.uint64((1 << 22) - 1)
 
 
-def anchored_runs(data: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def periodic_runs(data: np.ndarray, begins: np.ndarray, start: np.ndarray, size: np.ndarray, anchor: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """Which runs of windows also stand one period earlier in their row, and the bytes these cover: start, end and an anchor's hash.
+
+    The period is the distance to an equal anchor just before. ``begins`` has the places where rows begin.
+    """
+    again, spans = np.zeros(len(start), bool), []
+    run = np.flatnonzero((key[1:] == key[:-1]) & (anchor[1:] > anchor[:-1])) + 1
+    period = anchor[run] - anchor[run - 1]
+    inside = start[run] - period >= np.maximum(begins[np.searchsorted(begins, start[run], "right") - 1], 0)
+    run, period = run[inside], period[inside]
+    if not len(run):
+        return again, spans
+    cuts = np.flatnonzero((np.diff(run) != 1) | (np.diff(period) != 0)) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(run)]):
+        some, back = run[a:b], int(period[a])
+        first, end = start[some], start[some] + size[some] + LENGTH - 1
+        low, high = int(first[0]), int(end[-1])
+        differs = np.concatenate([[0], np.cumsum(data[low:high] != data[low - back : high - back])])
+        same = differs[end - low] == differs[first - low]
+        again[some] = same
+        edge = np.flatnonzero(np.diff(np.concatenate([[False], same, [False]])))
+        spans += [(int(first[i]), int(end[j - 1]), int(key[some[i]])) for i, j in zip(edge[::2].tolist(), edge[1::2].tolist())]
+    return again, spans
+
+
+def anchored_runs(data: np.ndarray, offs: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
     """Runs of neighbouring windows with one anchor: first window, number of windows, place and hash of the anchor.
 
     Windows lie within one row of the buffer; a run may be cut in two anywhere.
+    Runs that repeat what stands a period before them are left out; second come
+    the spans that they cover: start, end and an anchor's hash.
     """
-    parts = []
+    parts, spans = [], []
     step = 1 << 21
     for at in range(0, max(len(data) - LENGTH + 1, 0), step):
         part = data[at : at + step + LENGTH - 1]
@@ -79,10 +114,13 @@ def anchored_runs(data: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.nd
         heads = np.flatnonzero(edge)
         size = np.diff(np.append(heads, len(anchor)))
         heads, size = heads[good[heads]], size[good[heads]]
+        again, inner = periodic_runs(part, offs - at, heads, size, anchor[heads], code[anchor[heads]])
+        spans += [(a + at, b + at, key) for a, b, key in inner]
+        heads, size = heads[~again], size[~again]
         parts.append((heads + at, size, anchor[heads] + at, code[anchor[heads]]))
-    if not parts:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return tuple(np.concatenate(x) for x in zip(*parts))
+    kinds = (np.int64, np.int64, np.int64, np.uint64)
+    runs = tuple(np.concatenate(x) for x in zip(*parts)) if parts else tuple(np.zeros(0, kind) for kind in kinds)
+    return runs, tuple(np.array(x, kind) for x, kind in zip(zip(*spans) if spans else ((), (), ()), kinds[1:]))
 
 
 def blind_trie_order(strings: list[bytes]) -> tuple[list[int], list[int]]:
@@ -212,7 +250,9 @@ def repeated_spans(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 
     def anchors(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         data, offs = text_buffer(block.column("text"))
-        start, _, _, key = anchored_runs(data, offs)
+        (start, _, _, key), (inner, _, inner_key) = anchored_runs(data, offs)
+        # A text that repeats itself at short distance shows the anchor there twice, so that it is looked at again.
+        start, key = np.concatenate([start, inner, inner]), np.concatenate([key, inner_key, inner_key])
         owner = block.column("digest").to_numpy(zero_copy_only=False)[np.searchsorted(offs, start, "right") - 1]
         # A text that holds an anchor twice counts as two owners, while copies of a text count as one.
         order = np.lexsort((key, owner))
@@ -222,15 +262,9 @@ def repeated_spans(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         return (owner ^ same)[~third], key[~third]
 
     def shared(owner: np.ndarray, key: np.ndarray) -> dict[str, np.ndarray]:
-        order = np.lexsort((owner, key))
-        owner, key = owner[order], key[order]
-        new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (key[1:] != key[:-1])])
-        owner, key = owner[new], key[new]
-        same = np.concatenate([[False], key[1:] == key[:-1], [False]])
-        several = same[1:] | same[:-1]
-        return {"digest": owner[several] & ~np.int64(1), "anchor": key[several].view(np.int64)}
+        return {"digest": owner & ~np.int64(1), "anchor": key.view(np.int64)}
 
-    found = stored(meet(docs, "text", anchors, shared, "digest long, anchor long").distinct(), "shared-anchors")
+    found = stored(meet_shared(docs, "text", anchors, shared, "digest long, anchor long").distinct(), "shared-anchors")
     by_text = found.groupBy("digest").agg(F.collect_list("anchor").alias("anchors"))
     likely = with_likely(docs.withColumn("place", place("digest")), bit_filter(found.select(place("digest").alias("place"))))
     with_anchors = likely.where("likely").select("id", "digest", "text").join(firsts, "id", "left_semi").join(by_text, "digest")
@@ -238,7 +272,7 @@ def repeated_spans(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", 1 << 20):
             data, offs = text_buffer(block.column("text"))
-            start, size, anchor, key = anchored_runs(data, offs)
+            (start, size, anchor, key), (inner, inner_end, inner_key) = anchored_runs(data, offs)
             row = np.searchsorted(offs, start, "right") - 1
             lists = block.column("anchors")
             wanted = np.unique(mix(lists.flatten().to_numpy().view(np.uint64)) ^ np.repeat(np.arange(block.num_rows), lists.value_lengths()).astype(np.uint64))
@@ -249,8 +283,13 @@ def repeated_spans(docs: DataFrame, firsts: DataFrame) -> DataFrame:
             ids = block.column("id").to_numpy()[row]
             yield pa.record_batch(
                 [key.view(np.int64), ids, anchor - offs[row], anchor - start, size, pa.array(text, pa.binary())],
-                names=["anchor", "id", "at", "lead", "size", "text"],
+                names=RUN_COLUMNS,
             )
+            if len(inner):
+                # Settled already: a span's start and length, without text.
+                row = np.searchsorted(offs, inner, "right") - 1
+                ids, none = block.column("id").to_numpy()[row], np.zeros(len(inner), np.int64)
+                yield pa.record_batch([inner_key.view(np.int64), ids, inner - offs[row], none, inner_end - inner, pa.nulls(len(inner), pa.binary())], names=RUN_COLUMNS)
 
     runs = with_anchors.select("id", "text", "anchors").mapInArrow(cut_out, "anchor long, id long, at long, lead long, size long, text binary")
     hot = found.groupBy("anchor").agg(F.ceil(F.count("*") / TEAM).alias("parts")).where("parts > 1")
@@ -265,14 +304,28 @@ def repeated_spans(docs: DataFrame, firsts: DataFrame) -> DataFrame:
             numbers = [rows.column(c).to_numpy() for c in ("team", "id", "at", "lead", "size")]
             return pa.record_batch(list(repeated_parts(*numbers, rows.column("text").to_pylist())), names=["id", "start", "end"])
 
+        settled: list[pa.RecordBatch] = []
+
+        def unsettled() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                done = batch.filter(pc.is_null(batch.column("text")))
+                if done.num_rows:
+                    at, length = done.column("at"), done.column("size")
+                    settled.append(pa.record_batch([done.column("id"), at, pc.add(at, length)], names=["id", "start", "end"]))
+                    batch = batch.filter(pc.is_valid(batch.column("text")))
+                yield batch
+
         waiting, size = [], 0
-        for _, rows in groups(batches, "team"):
+        for _, rows in groups(unsettled(), "team"):
             if rows.num_rows > 1:
                 waiting.append(rows)
                 size += rows.num_rows
+            while settled:
+                yield settled.pop()
             if size >= TOGETHER:
                 yield spans(waiting)
                 waiting, size = [], 0
+        yield from settled
         if waiting:
             yield spans(waiting)
 
