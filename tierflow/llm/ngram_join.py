@@ -16,8 +16,10 @@ compared.
 
 Documents with the same set are compared as one. In a large group of near
 copies, a document is compared only with those it isn't yet known to be in one
-class with, so a group doesn't cost the square of its size unless its members
-are alike but not similar enough.
+class with. A group too large for one task is first compared with one of its
+members; those similar to it need no comparison with each other. So a group
+doesn't cost the square of its size unless its members are alike but not
+similar enough.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm.meeting import components, count_shared, groups, split_groups
+from tierflow.llm.meeting import components, count_shared, groups
 from tierflow.llm.tables import bit_filter, place, stored, with_likely
 from tierflow.llm.textbytes import SPACED, blocks, mix, text_buffer, windows, words
 from tierflow.sources.tables import read_table
@@ -127,6 +129,44 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
                 group[group == group[j]] = group[i]
 
 
+def _similar_to_center(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of meetings of more than TEAM members, those (id, center) whose set is similar to that of the center, which is a member too."""
+    large = members.groupBy("center").agg(F.count("*").alias("n")).where(F.col("n") > TEAM).select("center")
+    asked = stored(members.join(large, "center").select("id", "center"), "large-meetings")
+    needed = with_likely(sets.withColumn("place", place("id")), bit_filter(asked.select(place("id").alias("place")))).where("likely").select("id", "grams")
+    centers = needed.select(F.col("id").alias("center"), F.col("grams").alias("others")).join(large, "center", "left_semi")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            similar = []
+            for mine, others in zip(batch.column("grams").to_pylist(), batch.column("others").to_pylist()):
+                a, b = np.frombuffer(mine, np.uint64), np.frombuffer(others, np.uint64)
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                similar.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield batch.select(["id", "center"]).filter(pa.array(similar, pa.bool_()))
+
+    pairs = asked.join(needed, "id").join(centers, "center").select("id", "center", "grams", "others")
+    return stored(pairs.mapInArrow(compare, "id long, center long"), "similar-to-center")
+
+
+def _teams(members: DataFrame, settled: DataFrame) -> DataFrame:
+    """(id, team): any two members of a center are in one team, unless both are ``settled``, that is, known to be in one class.
+
+    Each kind is cut into parts of about TEAM members, and parts are paired.
+    """
+    marked = members.join(settled.withColumn("settled", F.lit(True)), ["id", "center"], "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
+    parts = marked.groupBy("center").agg(
+        F.ceil(F.count_if(~F.col("settled")) / TEAM).alias("open_parts"), F.ceil(F.count_if("settled") / TEAM).alias("settled_parts")
+    )
+    placed = marked.join(parts, "center").withColumn("part", F.pmod(F.xxhash64("id"), F.when(F.col("settled"), F.col("settled_parts")).otherwise(F.col("open_parts"))))
+    open_ones = "slice(sequence(0L, open_parts), 1, cast(open_parts as int))"
+    settled_ones = "slice(sequence(0L, settled_parts), 1, cast(settled_parts as int))"
+    with_open = f"transform({open_ones}, x -> xxhash64(center, 'open', least(part, x), greatest(part, x)))"
+    with_settled = f"transform({settled_ones}, x -> xxhash64(center, 'mixed', part, x))"
+    of_settled = f"transform({open_ones}, x -> xxhash64(center, 'mixed', x, part))"
+    return placed.select("id", F.explode(F.expr(f"if(settled, {of_settled}, concat({with_open}, {with_settled}))")).alias("team"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: id, n_ngrams (of its set) and component, the smallest id it is linked with, itself included.
 
@@ -192,9 +232,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 a, b = ids[np.array(links)].T
                 yield pa.record_batch([a, b], names=["a", "b"])
 
-    teams = split_groups(members, TEAM).join(sets, "id")
+    settled = _similar_to_center(members, sets, percent)
+    teams = _teams(members, settled).join(sets, "id")
     links = teams.repartition("team").sortWithinPartitions("team").mapInArrow(compare, "a long, b long")
-    classes = components(links)
+    classes = components(links.union(settled))
     firsts = same.join(classes, F.col("first") == F.col("id"), "left").select("set1", "set2", "n", F.coalesce("component", "first").alias("component"))
     none = facts.where("n = 0").select("id", "n", F.col("id").alias("component"))
     placed = facts.join(firsts, ["set1", "set2", "n"]).select("id", "n", "component")
