@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm.textbytes import ALPHANUMERIC, blocks, in_blocks, mix, powers, text_buffer, words
@@ -26,6 +26,8 @@ from tierflow.sources.tables import read_table
 
 #: Labelled documents to learn from, at most. Those whose ids have the smallest hashes are taken.
 FIT_DOCUMENTS = 8_000
+#: Bytes of text to learn from, at most, and of one text; longer ones are scored but not learnt from.
+FIT_BYTES, FIT_TEXT_BYTES = 128 << 20, 2 << 20
 #: Bytes of a word's beginning; the whole word comes besides.
 BEGINNINGS = (4, 5, 6)
 #: Weighed are features in at least so many documents, whose counts by label differ with at least this chi-squared value.
@@ -159,11 +161,15 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text", limit: int = FIT_DOCUMENTS) -> ToxicityModel:
-    """Learn from the labelled documents, ``limit`` at most; null labels and unlabelled documents are left out."""
+    """Learn from the labelled documents, ``limit`` and FIT_BYTES at most; null labels and unlabelled documents are left out."""
     chosen = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(limit)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    table = texts.join(F.broadcast(chosen), "id").select("text", "label").toArrow().combine_chunks()
+    texts = texts.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= FIT_TEXT_BYTES)
+    # One task adds up the sizes of at most ``limit`` texts; the driver takes only those within the bound.
+    upto = F.sum(F.octet_length("text")).over(Window.orderBy(F.xxhash64("id"), "id"))
+    found = texts.join(F.broadcast(chosen), "id").withColumn("upto", F.coalesce(upto, F.lit(0))).where(F.col("upto") <= FIT_BYTES)
+    table = found.select("text", "label").toArrow().combine_chunks()
     if not table.num_rows:
         return fit(pa.array([], pa.string()), np.zeros(0))
     return fit(table.column("text").chunk(0), table.column("label").to_numpy())
