@@ -1,6 +1,7 @@
 """Layers read by name, fields with other names, and histories, over small rows made up for the tests."""
 
 import datetime as dt
+import random
 import uuid
 
 import pytest
@@ -75,3 +76,26 @@ def test_history_crosses_the_spans_that_tasks_order(spark, unit):
         ("7", "C", at[2], at[3], 1),
         ("7", "B", at[3], None, 3),
     ]
+
+
+def test_history_equals_a_plain_loop_and_orders_each_row_once(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice("123"), None, None, None, rnd.choice("aABbC"), DAY + dt.timedelta(hours=rnd.randint(0, 200))) for _ in range(600)]
+    wanted = []
+    for uid in "123":
+        last = None
+        for at in sorted({r[5] for r in rows if r[0] == uid}):
+            here = [r[4].upper() for r in rows if r[0] == uid and r[5] == at]
+            if last and last[1] == min(here):
+                last[4] += here.count(last[1])
+                continue
+            if last:
+                last[3] = at
+            last = [uid, min(here), at, None, here.count(min(here))]
+            wanted.append(last)
+    for unit in ("day", "hour"):
+        history = decision_history(spark.createDataFrame(rows, RECORD_TABLE_SCHEMA), unit=unit)
+        assert [list(r) for r in history.orderBy("uid", "valid_from").collect()] == wanted
+        # A sum from each row to the last one takes the square of a frequent uid's rows, and a join reads them again.
+        plan = history._jdf.queryExecution().optimizedPlan().toString()
+        assert "currentrow$(), unboundedfollowing$()" not in plan and "Join" not in plan

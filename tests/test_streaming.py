@@ -13,8 +13,10 @@ from tierflow.operators.messages import parse, with_parse_status
 from tierflow.schema import PAYLOAD, POSITION, TS
 from tierflow.session import new_run_dir
 from tierflow.sources.envelopes import read_envelope_stream
+from tierflow.sources.tables import stream_path
 from tierflow.streaming.common import DRAIN_TRIGGER, wait
 from tierflow.streaming.ingest import POSITIONED_SCHEMA, ingest_by_position
+from tierflow.streaming.monitor import start_partition_monitor
 
 FOLDER = "sf0.001"
 
@@ -80,6 +82,15 @@ def test_stream_partition_progress(spark):
     assert_same_rows(got.collect(), want.collect(), "progress")
 
 
+def test_monitor_updates_each_part_of_its_state_in_a_task_of_its_own(spark):
+    run = new_run_dir(spark, "monitor-tasks")
+    envelopes = read_envelope_stream(spark, stream_path(data_folder(FOLDER), "decision_feed"))
+    query = wait(start_partition_monitor(envelopes, f"{run}/progress", f"{run}/checkpoint", DRAIN_TRIGGER))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in [tracker.getStageInfo(s).numTasks for s in stages]
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 def test_ingest_odd_rows_kept(spark, folder):
     got = streams.ingest_feed_to_staging(spark, data_folder(folder))

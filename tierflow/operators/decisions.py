@@ -98,22 +98,29 @@ def latest_flag_per_uid(presentation: DataFrame, ts: str = TS) -> DataFrame:
     )
 
 
-def _neighbour(rows: DataFrame, names: dict[str, str], ts: str, unit: str, back: bool) -> DataFrame:
-    """Add columns of the same uid's previous (``back``) or next row in order of ``ts``, named by ``names``.
+def _joined(rows: DataFrame, keys: tuple[str, ...], ts: str) -> DataFrame:
+    """Join neighbouring rows of the same keys and decision into one, with the sum of their ``messages``.
 
-    A uid's rows are ordered only within one ``unit`` of time. The rows at the
-    edges look to the nearest other unit, through a table with one row for each
-    uid and unit, so one task never orders all rows of a frequent uid.
+    ``valid_to`` is where the row after it begins, which may be known before.
+    A row joins the one before it only if it ``joins``. Each window runs once
+    over its rows, however many a key has.
     """
-    shift, edge = (F.lag, F.max_by) if back else (F.lead, F.min_by)
-    values, block = F.struct(*names), F.date_trunc(unit, ts)
-    rows = rows.withColumn("block", block)
-    units = rows.groupBy("uid", "block").agg(edge(values, F.col(ts)).alias("edge"))
-    beyond = units.select("uid", "block", shift("edge").over(Window.partitionBy("uid").orderBy("block")).alias("beyond"))
-    within = rows.withColumn("near", shift(values).over(Window.partitionBy("uid", "block").orderBy(ts)))
-    near = F.coalesce("near", "beyond")
-    added = {new: near[old] for old, new in names.items()}
-    return within.join(beyond, ["uid", "block"]).withColumns(added).drop("block", "near", "beyond")
+    order = Window.partitionBy(*keys).orderBy(ts)
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = rows.select(
+        "*",
+        F.lag("decision").over(order).alias("previous"),
+        F.lag("valid_to").over(order).alias("ended"),
+        (F.sum("messages").over(upto) - F.col("messages")).alias("before"),
+        F.sum("messages").over(whole).alias("total"),
+    )
+    starts = placed.where(~F.col("joins") | ~F.col("decision").eqNullSafe(F.col("previous")))
+    return starts.select(
+        *keys, ts, "decision", F.col("previous").isNull().alias("first"),
+        F.coalesce(F.lead("ended").over(order), F.lead(ts).over(order), "valid_to").alias("valid_to"),
+        (F.coalesce(F.lead("before").over(order), "total") - F.col("before")).alias("messages"),
+    )
 
 
 def decision_history(staging: DataFrame, ts: str = TS, unit: str = "day") -> DataFrame:
@@ -125,21 +132,15 @@ def decision_history(staging: DataFrame, ts: str = TS, unit: str = "day") -> Dat
     span of time that one task orders for a uid.
     """
     known = staging.where(F.col("uid").isNotNull() & F.col("decision").isNotNull() & F.col(ts).isNotNull())
-    counts = known.groupBy("uid", ts, F.upper("decision").alias("decision")).agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.groupBy("uid", ts).agg(F.min(F.struct("decision", "n")).alias("first")).select("uid", ts, "first.*")
-    # With its running number of messages, a period's size follows from where it and the next one begin.
-    block = F.date_trunc(unit, ts)
-    daily = rows.groupBy("uid", block.alias("block")).agg(F.sum("n").alias("n"))
-    earlier = Window.partitionBy("uid").orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    upto = daily.select("uid", "block", F.sum("n").over(earlier).alias("upto"), F.sum("n").over(Window.partitionBy("uid")).alias("total"))
-    rest = Window.partitionBy("uid", "block").orderBy(ts).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    placed = rows.withColumn("block", block).withColumn("rest", F.sum("n").over(rest)).join(upto, ["uid", "block"])
-    placed = placed.select("uid", ts, "decision", (F.col("upto") - F.col("rest")).alias("before"), "total")
-    starts = _neighbour(placed, {"decision": "previous"}, ts, unit, back=True).where(~F.col("decision").eqNullSafe(F.col("previous")))
-    periods = _neighbour(starts.drop("previous"), {ts: "valid_to", "before": "next"}, ts, unit, back=False)
-    return periods.select(
-        "uid", "decision", F.col(ts).alias("valid_from"), "valid_to", (F.coalesce("next", "total") - F.col("before")).alias("messages")
-    )
+    counts = known.groupBy("uid", ts, F.upper("decision").alias("decision")).agg(F.count(F.lit(1)).alias("messages"))
+    blocks = counts.withColumn("block", F.date_trunc(unit, ts)).repartition("uid", "block")
+    rows = blocks.groupBy("uid", "block", ts).agg(F.min(F.struct("decision", "messages")).alias("kept")).select("uid", "block", ts, "kept.*")
+    runs = _joined(rows.select("*", F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(True).alias("joins")), ("uid", "block"), ts)
+    # Only the first and last run of a block can go on in another one. They meet in one place for each uid; the rest
+    # stay apart, so that no task orders all runs of a frequent uid.
+    edge = F.col("first") | F.col("valid_to").isNull()
+    runs = runs.withColumn("place", F.when(~edge, F.col("block"))).withColumnRenamed("first", "joins")
+    return _joined(runs, ("uid", "place"), ts).select("uid", "decision", F.col(ts).alias("valid_from"), "valid_to", "messages")
 
 
 @F.pandas_udf(T.StringType())

@@ -31,7 +31,7 @@ def start_partition_monitor(
     """Keep ``output_path`` holding the current per-partition progress, rewritten after each micro-batch."""
 
     def write(snapshot: DataFrame, batch_id: int) -> None:
-        snapshot.coalesce(1).write.mode("overwrite").parquet(output_path)
+        snapshot.repartition(1).write.mode("overwrite").parquet(output_path)
 
     writer = (
         partition_progress(envelopes)
