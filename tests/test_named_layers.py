@@ -78,11 +78,9 @@ def test_history_crosses_the_spans_that_tasks_order(spark, unit):
     ]
 
 
-def test_history_equals_a_plain_loop_and_orders_each_row_once(spark):
-    rnd = random.Random(5)
-    rows = [(rnd.choice("123"), None, None, None, rnd.choice("aABbC"), DAY + dt.timedelta(hours=rnd.randint(0, 200))) for _ in range(600)]
+def _plain_history(rows):
     wanted = []
-    for uid in "123":
+    for uid in sorted({r[0] for r in rows}):
         last = None
         for at in sorted({r[5] for r in rows if r[0] == uid}):
             here = [r[4].upper() for r in rows if r[0] == uid and r[5] == at]
@@ -93,9 +91,33 @@ def test_history_equals_a_plain_loop_and_orders_each_row_once(spark):
                 last[3] = at
             last = [uid, min(here), at, None, here.count(min(here))]
             wanted.append(last)
+    return wanted
+
+
+def test_history_equals_a_plain_loop_and_orders_each_row_once(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice("123"), None, None, None, rnd.choice("aABbC"), DAY + dt.timedelta(hours=rnd.randint(0, 200))) for _ in range(600)]
+    wanted = _plain_history(rows)
     for unit in ("day", "hour"):
         history = decision_history(spark.createDataFrame(rows, RECORD_TABLE_SCHEMA), unit=unit)
         assert [list(r) for r in history.orderBy("uid", "valid_from").collect()] == wanted
         # A sum from each row to the last one takes the square of a frequent uid's rows, and a join reads them again.
         plan = history._jdf.queryExecution().optimizedPlan().toString()
         assert "currentrow$(), unboundedfollowing$()" not in plan and "Join" not in plan
+
+
+def test_history_of_uids_cut_between_tasks(spark):
+    rnd = random.Random(6)
+    rows = [(str(rnd.randint(10, 40)), None, None, None, rnd.choice("AAAb"), DAY + dt.timedelta(hours=rnd.randint(0, 99))) for _ in range(900)]
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions", "spark.sql.execution.arrow.maxRecordsPerBatch")}
+    try:
+        for tasks, batch in ((60, 3), (7, 10_000)):
+            for key, value in zip(kept, ("false", str(tasks), str(batch))):
+                spark.conf.set(key, value)
+            history = decision_history(spark.createDataFrame(rows, RECORD_TABLE_SCHEMA), unit="hour")
+            assert [list(r) for r in history.orderBy("uid", "valid_from").collect()] == _plain_history(rows)
+            # All rows are sorted once, when periods are found; no second sort or aggregate takes them again.
+            assert "Aggregate" not in history._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        for key, value in kept.items():
+            spark.conf.set(key, value)

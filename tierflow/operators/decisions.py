@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierflow.functions.flags import good_decision_flag, is_good_decision
 from tierflow.schema import TS
+from tierflow.session import new_run_dir
 
 
 def present(df: DataFrame, ts: str = TS) -> DataFrame:
@@ -98,27 +103,80 @@ def latest_flag_per_uid(presentation: DataFrame, ts: str = TS) -> DataFrame:
     )
 
 
-def _joined(rows: DataFrame, keys: tuple[str, ...], ts: str) -> DataFrame:
-    """Join neighbouring rows of the same keys and decision into one, with the sum of their ``messages``.
+_RUNS = "uid string, decision string, valid_from timestamp_ntz, valid_to timestamp_ntz, messages bigint, opens boolean, closes boolean"
+_RUN_COLUMNS = [column.split()[0] for column in _RUNS.split(", ")]
 
-    ``valid_to`` is where the row after it begins, which may be known before.
-    A row joins the one before it only if it ``joins``. Each window runs once
-    over its rows, however many a key has.
+
+def _differ(values: pa.Array) -> np.ndarray:
+    """Whether each value differs from the one before it; the first does not."""
+    return np.append(False, pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The periods among the rows of one task, which come by uid, time and decision.
+
+    The first period ``opens`` the task and the last one ``closes`` it: these
+    may go on in the tasks beside it. A batch leaves its last period to the next.
+    """
+    last, opens = None, True
+
+    def out(uids: pa.Array, decisions: pa.Array, begins: pa.Array, ends: pa.Array, messages: np.ndarray, closes: bool) -> pa.RecordBatch:
+        nonlocal opens
+        edges = (np.arange(len(uids)) == 0) & opens, np.full(len(uids), closes)
+        opens = False
+        return pa.RecordBatch.from_arrays([uids, decisions, begins, ends, pa.array(messages), *map(pa.array, edges)], names=_RUN_COLUMNS)
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        uids, times, decisions = batch.column(0), batch.column(1), batch.column(2)
+        weights = np.ones(batch.num_rows, np.int64)
+        if last:
+            # The period so far stands before the batch as one row, at the time of its last message.
+            uids, times, decisions = (pa.concat_arrays(pair) for pair in zip((last[0], last[3], last[1]), (uids, times, decisions)))
+            weights = np.append(last[4], weights)
+        # Of different decisions at the same time only the first counts.
+        moments = _differ(uids) | _differ(times)
+        moments[0] = True
+        codes = decisions.dictionary_encode().indices.to_numpy()
+        kept = np.flatnonzero(codes == codes[np.flatnonzero(moments)[np.cumsum(moments) - 1]])
+        uids, times, decisions, codes = *(x.take(pa.array(kept)) for x in (uids, times, decisions)), codes[kept]
+        others = _differ(uids)
+        starts = np.flatnonzero(others | np.append(True, codes[1:] != codes[:-1]))
+        messages = np.add.reduceat(weights[kept], starts)
+        owners, values, begins = (x.take(pa.array(starts)) for x in (uids, decisions, times))
+        if last:
+            begins = pa.concat_arrays([last[2], begins[1:]])
+        if len(starts) > 1:
+            ends = pc.if_else(pa.array(others[starts[1:]]), pa.scalar(None, times.type), begins[1:])
+            yield out(owners[:-1], values[:-1], begins[:-1], ends, messages[:-1], False)
+        last = owners[-1:], values[-1:], begins[-1:], times[-1:], messages[-1:]
+    if last:
+        yield out(*last[:3], pa.nulls(1, last[2].type), last[4], True)
+
+
+def _joined(runs: DataFrame) -> DataFrame:
+    """Join periods that tasks have cut: at most two rows for each task.
+
+    A row that ``opens`` its task goes on with the one before it if that has
+    the same uid and decision. ``valid_to`` is where the row after it begins,
+    which may be known before.
     """
-    order = Window.partitionBy(*keys).orderBy(ts)
+    order = Window.partitionBy("uid").orderBy("valid_from")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = rows.select(
+    placed = runs.select(
         "*",
         F.lag("decision").over(order).alias("previous"),
         F.lag("valid_to").over(order).alias("ended"),
         (F.sum("messages").over(upto) - F.col("messages")).alias("before"),
         F.sum("messages").over(whole).alias("total"),
+        F.last("valid_to").over(whole).alias("end"),
     )
-    starts = placed.where(~F.col("joins") | ~F.col("decision").eqNullSafe(F.col("previous")))
+    starts = placed.where(~F.col("opens") | ~F.col("decision").eqNullSafe(F.col("previous")))
     return starts.select(
-        *keys, ts, "decision", F.col("previous").isNull().alias("first"),
-        F.coalesce(F.lead("ended").over(order), F.lead(ts).over(order), "valid_to").alias("valid_to"),
+        "uid", "decision", "valid_from",
+        F.coalesce(F.lead("ended").over(order), F.lead("valid_from").over(order), "end").alias("valid_to"),
         (F.coalesce(F.lead("before").over(order), "total") - F.col("before")).alias("messages"),
     )
 
@@ -129,18 +187,16 @@ def decision_history(staging: DataFrame, ts: str = TS, unit: str = "day") -> Dat
     Letter case is ignored. Of different decisions at the same time only the
     first in code point order counts. ``valid_to`` is NULL for a uid's last
     period. Rows without uid, decision or time are left out. ``unit`` is the
-    span of time that one task orders for a uid.
+    span of time of a uid that stays in one task; a frequent uid is cut between
+    such spans. Each task's periods are written to the shared folder, and only
+    those at its two ends are compared with those of other tasks.
     """
     known = staging.where(F.col("uid").isNotNull() & F.col("decision").isNotNull() & F.col(ts).isNotNull())
-    counts = known.groupBy("uid", ts, F.upper("decision").alias("decision")).agg(F.count(F.lit(1)).alias("messages"))
-    blocks = counts.withColumn("block", F.date_trunc(unit, ts)).repartition("uid", "block")
-    rows = blocks.groupBy("uid", "block", ts).agg(F.min(F.struct("decision", "messages")).alias("kept")).select("uid", "block", ts, "kept.*")
-    runs = _joined(rows.select("*", F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(True).alias("joins")), ("uid", "block"), ts)
-    # Only the first and last run of a block can go on in another one. They meet in one place for each uid; the rest
-    # stay apart, so that no task orders all runs of a frequent uid.
-    edge = F.col("first") | F.col("valid_to").isNull()
-    runs = runs.withColumn("place", F.when(~edge, F.col("block"))).withColumnRenamed("first", "joins")
-    return _joined(runs, ("uid", "place"), ts).select("uid", "decision", F.col(ts).alias("valid_from"), "valid_to", "messages")
+    rows = known.select("uid", ts, F.upper("decision").alias("decision")).repartitionByRange("uid", F.date_trunc(unit, ts))
+    path = new_run_dir(staging.sparkSession, "decision-periods")
+    rows.sortWithinPartitions("uid", ts, "decision").mapInArrow(_runs, _RUNS).write.parquet(path)
+    runs, cut = staging.sparkSession.read.schema(_RUNS).parquet(path), F.col("opens") | F.col("closes")
+    return runs.where(~cut).drop("opens", "closes").unionByName(_joined(runs.where(cut)))
 
 
 @F.pandas_udf(T.StringType())
