@@ -62,6 +62,30 @@ def test_trees_find_phone_numbers_written_otherwise(spark):
     assert len(wrong) <= 0.02 * len(rows)
 
 
+def test_trees_and_thresholds_use_every_candidate(spark, monkeypatch):
+    seen = {}
+
+    class Trees(personal_data.GBTClassifier):
+        def fit(self, rows):
+            seen["learnt"] = rows.count()
+            return super().fit(rows)
+
+    limits = personal_data._limits
+
+    def counted(tried):
+        seen["tried"] = tried.count()
+        return limits(tried)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Trees)
+    monkeypatch.setattr(personal_data, "_limits", counted)
+    # Each text has one number that is a phone number and 49 that are not.
+    text = "call +1 (555) 010-2000 " + " ".join(f"no 1.0.{k}" for k in range(49))
+    docs = spark.range(600).selectExpr("id as doc_id", f"'{text}' as text")
+    found = docs.select("doc_id", personal_data.scan(docs.text).alias("f")).selectExpr("sum(size(f.candidates))").first()[0]
+    personal_data.personal_data(docs).collect()
+    assert found > 25_000 and sum(seen.values()) == found
+
+
 def test_redaction(spark):
     docs = spark.createDataFrame([(1, "mail é a@b.cd or 1.2.3.4!"), (2, None), (3, "plain")], "doc_id long, text string")
     found = personal_data.personal_data(docs)

@@ -46,8 +46,8 @@ GENERATORS = {
 HINTS = (("tel", "phone", "call", "fax", "mobil", "appel", "llam"), ("mail", "contact", "kontakt", "write"), ("card", "visa", "iban", "account", "konto", "pay"), ("host", "server", "ip"))
 _NEAR = 30
 
-#: At most so many candidates are learnt from, taken by the hash of their place.
-SAMPLE = 20_000
+#: Thresholds lie on so many steps of the chance, so that the counts they are set by stay few for any number of candidates.
+STEPS = 10_000
 #: The share of candidates above a threshold that the patterns must confirm, and how many there must be at least.
 CONFIRMED, LEAST_ABOVE = 0.98, 20
 
@@ -143,28 +143,35 @@ def scan(text: Column) -> Column:
     return run(text)
 
 
-def _judged(proposed: DataFrame) -> DataFrame | None:
-    """The unconfirmed candidates that pass the threshold of their generator; None if there is nothing to learn from."""
-    place = F.xxhash64("doc_id", "start", "generator")
-    sample = proposed.select(array_to_vector("features").alias("features"), "generator", F.col("confirmed").cast("double").alias("label"), place.alias("place"))
-    sample = stored(sample.orderBy("place").limit(SAMPLE).coalesce(4), "pii-sample")
-    if sample.select("label").distinct().count() < 2:
-        return None
-    held_out = F.pmod("place", F.lit(3)) == 0
-    model = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, subsamplingRate=0.8, seed=1).fit(sample.where(~held_out))
-    chance = vector_to_array("probability")[1].alias("chance")
-    tried = model.transform(sample.where(held_out)).select("generator", "label", chance).toPandas()
+def _limits(tried: DataFrame) -> dict[int, int]:
+    """For each generator, the lowest step above which nearly all candidates are confirmed, if there is one."""
+    counts = tried.groupBy("generator", "step").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("confirmed")).toPandas()
     limits = {}
-    for generator, rows in tried.sort_values("chance", ascending=False).groupby("generator"):
-        share = rows["label"].cumsum().to_numpy() / np.arange(1, len(rows) + 1)
-        # Equal chances pass together, so a threshold lies only where the chance changes.
-        edge = np.append(np.diff(rows["chance"].to_numpy()) != 0, True)
-        good = np.flatnonzero((share >= CONFIRMED) & edge & (np.arange(1, len(rows) + 1) >= LEAST_ABOVE))
+    for generator, rows in counts.sort_values("step", ascending=False).groupby("generator"):
+        above = rows["n"].cumsum()
+        good = rows["step"][(rows["confirmed"].cumsum() >= CONFIRMED * above) & (above >= LEAST_ABOVE)]
         if len(good):
-            limits[generator] = float(rows["chance"].iloc[good[-1]])
-    limit = F.coalesce(*[F.when(F.col("generator") == g, F.lit(x)) for g, x in limits.items()], F.lit(2.0))
+            limits[int(generator)] = int(good.iloc[-1])
+    return limits
+
+
+def _judged(proposed: DataFrame) -> DataFrame | None:
+    """The unconfirmed candidates that pass the threshold of their generator; None if there is nothing to learn from.
+
+    Two thirds of all candidates are learnt from, the others set the thresholds.
+    """
+    held_out = F.pmod(F.xxhash64("doc_id", "start", "generator"), F.lit(3)) == 0
+    known = proposed.select("generator", array_to_vector("features").alias("features"), F.col("confirmed").cast("double").alias("label"), held_out.alias("held_out"))
+    learnt = known.where("not held_out")
+    if learnt.select("label").distinct().count() < 2:
+        return None
+    model = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=1).fit(learnt)
+    chance = vector_to_array("probability")[1]
+    step = F.floor(chance * STEPS).alias("step")
+    limits = _limits(model.transform(known.where("held_out")).select("generator", "label", step))
+    limit = F.coalesce(*[F.when(F.col("generator") == g, F.lit(x)) for g, x in limits.items()], F.lit(STEPS + 1))
     rest = proposed.where("not confirmed").select("doc_id", "generator", "start", "end", array_to_vector("features").alias("features"))
-    return model.transform(rest).select("doc_id", "generator", "start", "end", chance).where(F.col("chance") >= limit)
+    return model.transform(rest).where(step >= limit).select("doc_id", "generator", "start", "end", chance.alias("chance"))
 
 
 _ADDED = "array<struct<kind:string,start:bigint,end:bigint>>"
