@@ -6,12 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, data_folder, duckdb_rows
+from tests.test_plans import formatted
 from tierflow.jobs import loads, streams
 from tierflow.operators.cycles import assign_cycles
 from tierflow.operators.decisions import present
 from tierflow.operators.messages import parse
-from tierflow.plans import LayerStore, load_presentation, load_raw, load_schedule, reload_since
-from tierflow.plans.store import DUPLICATE_LOG, PRESENTATION, RAW
+from tierflow.plans import LayerStore, load_presentation, load_raw, load_schedule, publish_production, reload_since, replay_cycles
+from tierflow.plans.files import child_dirs
+from tierflow.plans.loads import staging_window
+from tierflow.plans.store import DUPLICATE_LOG, PRESENTATION, RAW, STAGING
+from tierflow.schema import RECORD_TABLE_SCHEMA
+from tierflow.session import new_run_dir
 from tierflow.sources.tables import TableFolder
 
 SINCE = dt.datetime(2024, 1, 12)
@@ -56,3 +61,21 @@ def test_topic_to_production(spark):
     records = parse(tables.feed).where(F.col("create_ts") > dt.datetime(2001, 1, 1))
     want = present(assign_cycles(records, tables.load_cycles).drop("create_ts").withColumnRenamed("load_ts", "create_ts"))
     assert_same_rows(streams.topic_to_production(spark, folder).collect(), want.collect())
+
+
+def test_a_replay_reads_and_copies_each_row_once(spark, monkeypatch):
+    monkeypatch.setattr("tierflow.plans.publish.MAX_PARTS", 3)
+    days = [dt.datetime(2024, 1, d) for d in range(1, 6)]
+    staging = spark.createDataFrame([("1", "Hill 1", "Bari", "1", "A", d) for d in days for _ in range(2)], RECORD_TABLE_SCHEMA)
+    cycles = spark.createDataFrame(list(enumerate(days)), "cycle_id long, load_ts timestamp_ntz")
+    store = LayerStore(spark, new_run_dir(spark, "replay-once"), {STAGING: staging}).create()
+    assert [r["production_rows"] for r in replay_cycles(store, cycles).orderBy("load_ts").collect()] == [2, 4, 6, 8, 10]
+    assert "PartitionFilters: [isnotnull(create_date" in formatted(staging_window(store, days[1], days[2]))
+    # The fourth copy was written whole, since the third had three parts.
+    assert {v: spark.read.parquet(store.copy_path(v)).count() for v in store.copy_parts(5)} == {5: 2, 4: 8}
+    assert sorted(child_dirs(spark, f"{store.root}/production")) == ["v=4", "v=5"]
+    again = LayerStore(spark, store.root, {STAGING: staging})
+    assert_same_rows(again.production().collect(), store.read(PRESENTATION).collect(), "production")
+    assert again.read(STAGING).count() == store.read(STAGING).count() == 10
+    publish_production(store)
+    assert child_dirs(spark, f"{store.root}/production") == ["v=6"] and store.production().count() == 10

@@ -48,20 +48,22 @@ def run_cycle(
     floor: datetime.datetime = FLOOR,
     written: Future[LoadMetrics] | None = None,
     after_raw: Callable[[LoadMetrics], None] | None = None,
+    published: bool = False,
 ) -> CycleResult:
     """Raw load, presentation load, publish: one load time, in that order, stopping at the first failure.
 
     The raw load may have been ``written`` ahead; ``after_raw`` is called once it is finished.
+    If the cycle before has just ``published``, production keeps its rows and gets the new load.
     """
     try:
         raw = load_raw(store, load_ts, floor) if written is None else finish_raw(store, written.result())
         if after_raw:
             after_raw(raw)
         presentation = load_presentation(store, load_ts, floor)
-        published = publish_production(store)
+        publish = publish_production(store, since=presentation.mark if published else None)
     except Exception as err:
         raise CycleFailed(f"load cycle for {load_ts} failed: {err}") from err
-    return CycleResult(load_ts, raw, presentation, published)
+    return CycleResult(load_ts, raw, presentation, publish)
 
 
 def count_report(store: LayerStore) -> DataFrame:
@@ -113,7 +115,8 @@ def _unfinished(store: LayerStore, raw_mark: datetime.datetime, floor: datetime.
 def replay_cycles(store: LayerStore, cycles: DataFrame, floor: datetime.datetime = FLOOR) -> DataFrame:
     """Run the cycle for every scheduled load time after raw's mark, in order (a backfill).
 
-    Layers are written after every cycle, and a rerun resumes from the
+    Given staging rows are first laid out by date, so that no cycle reads all
+    of them. Layers are written after every cycle, and a rerun resumes from the
     layers' own marks. A cycle that stopped after its raw load is finished by
     the next one, or by itself if it was the last. Stops at the first failed
     cycle. Returns one row per cycle run: what it added and production's size
@@ -124,6 +127,8 @@ def replay_cycles(store: LayerStore, cycles: DataFrame, floor: datetime.datetime
     due = scheduled_after(cycles, mark)
     if not due and _unfinished(store, mark, floor):
         due = [(cycles.where(F.col("load_ts") == ts_literal(mark)).agg(F.max("cycle_id")).first()[0], mark)]
+    if len(due) > 1:
+        store.date_given_staging()
     report = []
     # While a cycle fills presentation and publishes, the next one's raw load is written, unseen until its turn.
     with ThreadPoolExecutor(1) as ahead:
@@ -135,7 +140,7 @@ def replay_cycles(store: LayerStore, cycles: DataFrame, floor: datetime.datetime
                 if following:
                     upcoming.append(ahead.submit(write_next_raw, store, following[1], raw.load_ts if raw.written else raw.mark))
 
-            result = run_cycle(store, load_ts, floor, written, write_ahead)
+            result = run_cycle(store, load_ts, floor, written, write_ahead, published=bool(report))
             written = upcoming[0] if upcoming else None
             loaded = (result.raw.written, result.raw.duplicate_groups, result.presentation.written, result.publish.target_count)
             report.append((cycle_id, load_ts, *loaded))

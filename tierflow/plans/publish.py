@@ -5,19 +5,28 @@ new copy, counts the source and the copy independently, and only when they
 agree appends an accepted row to the publish log, which is the atomic
 switch readers follow. Until then readers keep seeing the previous copy; a
 failed or short copy is removed and production is left exactly as it was.
+
+Loads never change once they are in presentation. So a publish that follows
+another one directly, as in a replay, may take over the rows of that copy and
+write only the loads added since. The whole of both tables is still counted.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import datetime
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tierflow.functions.time import ts_literal
 from tierflow.plans import files
 from tierflow.plans.store import PRESENTATION, LayerStore
-from tierflow.schema import PRESENTATION_COLUMNS, PRESENTATION_SCHEMA
+from tierflow.schema import PRESENTATION_COLUMNS, PRESENTATION_SCHEMA, TS
+
+#: A copy in so many folders is followed by one that is written whole, so that readers never list many.
+MAX_PARTS = 32
 
 
 @dataclasses.dataclass(frozen=True)
@@ -47,20 +56,26 @@ def _count_if_readable(source: DataFrame) -> int | None:
         return None
 
 
-def _publish_copy(store: LayerStore, action: str, source: DataFrame, rows: DataFrame | None) -> Reconciliation:
+def _publish_copy(
+    store: LayerStore, action: str, source: DataFrame, rows: DataFrame | None, continues: int | None = None
+) -> Reconciliation:
     """Copy ``rows`` (``source`` itself when None) to a new version, reconcile, then switch.
 
     When copying the source itself, its row count is observed while it is
     read for the copy; otherwise the source is counted on its own. The copy
     is counted from its written files by the same job that appends its
     publish-log row, so the reconciliation and the switch are one step.
+    With ``continues``, ``rows`` are what the copy has more than that version.
     """
     previous, version = store.versions()
     observed = Observation("source") if rows is None else None
     if observed is not None:
         rows = source.observe(observed, F.count(F.lit(1)).alias("rows"))
     try:
-        store.write_copy(version, rows)
+        if continues is None:
+            store.write_copy(version, rows)
+        else:
+            store.extend_copy(version, rows, continues)
     except Exception as err:
         store.discard_copy(version)
         result = Reconciliation(version, _count_if_readable(source), None, False, f"copy failed: {type(err).__name__}")
@@ -72,20 +87,29 @@ def _publish_copy(store: LayerStore, action: str, source: DataFrame, rows: DataF
     if not matches:
         store.discard_copy(version)
         raise PublishError(Reconciliation(version, source_count, target_count, False, "row counts differ"))
-    if previous is not None and previous != version:
-        store.discard_copy(previous)
+    if previous is not None and previous != version and continues is None:
+        for part in store.copy_parts(previous):
+            store.discard_copy(part)
     return Reconciliation(version, source_count, target_count, True)
 
 
-def publish_production(store: LayerStore, copy_rows: DataFrame | None = None) -> Reconciliation:
+def publish_production(
+    store: LayerStore, copy_rows: DataFrame | None = None, since: datetime.datetime | None = None
+) -> Reconciliation:
     """Replace production with a full copy of presentation, checked by row count.
 
     ``copy_rows`` is what gets written as the copy (presentation unless
     given, e.g. rows that went through another connector); the check always
     counts presentation itself, so a copy that lost or gained rows is refused.
     Raises ``PublishError`` when refused.
+
+    Pass ``since`` only if production is a copy of presentation's loads up to
+    that time: then just the later ones are written, beside that copy.
     """
-    return _publish_copy(store, "publish", store.read(PRESENTATION), copy_rows)
+    source, current = store.read(PRESENTATION), store.versions()[0]
+    if copy_rows is None and since is not None and current is not None and len(store.copy_parts(current)) < MAX_PARTS:
+        return _publish_copy(store, "publish", source, source.where(F.col(TS) > ts_literal(since)), current)
+    return _publish_copy(store, "publish", source, copy_rows)
 
 
 def replace_production(store: LayerStore, rows: DataFrame) -> Reconciliation:
