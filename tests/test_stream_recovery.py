@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
-from tierflow.operators.messages import encode
+from tierflow.operators.messages import encode, parse
 from tierflow.plans import LayerStore, files
 from tierflow.schema import ENVELOPE_SCHEMA, POSITION, RECORD_TABLE_SCHEMA
 from tierflow.session import new_run_dir
@@ -71,6 +71,18 @@ def test_reload_into_staging_that_does_not_exist_yet(spark):
     assert ingest.read_positions(spark, f"{run}/staging").where("reloaded").count() == 2
 
 
+def test_positions_are_kept_with_their_dates_and_compared_without(spark):
+    staging = f"{new_run_dir(spark, 'dated-positions')}/staging"
+    append = ingest.append_new_positions(staging)
+    rows = parse(_messages(spark, [0, 1]), keep=POSITION)
+    rows.where("offset = 0").write.parquet(staging)  # as a staging table that has no dates yet
+    for batch_id in range(2):
+        append(rows, batch_id)
+    dates = {r["offset"]: r["create_date"] for r in spark.read.option("mergeSchema", True).parquet(staging).collect()}
+    assert dates == {0: None, 1: dt.date(2024, 1, 1)}
+    assert ingest.read_positions(spark, staging).count() == 2
+
+
 def test_load_metrics_hold_one_row_a_batch_also_when_it_runs_again(spark):
     run = new_run_dir(spark, "load-metrics")
     store = LayerStore(spark, f"{run}/store").create()
